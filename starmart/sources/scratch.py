@@ -1,0 +1,58 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources import storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that the cluster names for checkpoints.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="starmart-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty shared folder that lasts as long as the application."""
+    return storage.make_temporary_folder(spark, shared_folder(spark), f"starmart-{label}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` now and fix its rows and partitions for every later use."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute `df` now, as a scratch Parquet table.
+
+    Unlike a checkpoint, it can be read column by column, and the planner sees its true size when
+    it decides whether to broadcast it.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache `df` for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

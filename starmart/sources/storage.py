@@ -1,0 +1,101 @@
+"""Folder operations on any Hadoop file system that renames folders atomically.
+
+Output is written under a hidden name and renamed when complete. A folder that has its real name
+is therefore whole, however the job that wrote it ended.
+"""
+
+import posixpath
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SUCCESS_MARKER = "_SUCCESS"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in a folder; a folder that does not exist has none."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new folder under `parent` that is removed when the application ends."""
+    folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(f"{target} already exists")
+    if not file_system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+@contextmanager
+def creating(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which becomes `folder` if the block succeeds."""
+    draft = _hidden_sibling(folder, "draft")
+    yield draft
+    rename(spark, draft, folder)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like `creating`, but take the place of an earlier output.
+
+    The earlier output stays readable until the new one is complete, and is then kept beside it
+    under a hidden name. A folder that holds anything but a finished output is refused, so a
+    mistyped path does no harm.
+    """
+    names = list_names(spark, folder)
+    if names and _SUCCESS_MARKER not in names:
+        raise FileExistsError(f"{folder} exists and is not the output of an earlier run")
+    draft = _hidden_sibling(folder, "draft")
+    yield draft
+    file_system, marker = _resolve(spark, posixpath.join(draft, _SUCCESS_MARKER))
+    file_system.createNewFile(marker)
+    if exists(spark, folder):
+        rename(spark, folder, _hidden_sibling(folder, "replaced"))
+    rename(spark, draft, folder)
+
+
+def _hidden_sibling(folder: str, state: str) -> str:
+    parent, name = posixpath.split(folder.rstrip("/"))
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    # Spark skips names that start with an underscore, unless they hold an equals sign.
+    hidden = f"_{state}-{name.replace('=', '-')}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return posixpath.join(parent, hidden)
