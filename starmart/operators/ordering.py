@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
-from starmart.operators.joins import lookup
-from starmart.sources.scratch import checkpoint
+from starmart.operators.joins import lookup, matched
+from starmart.sources.scratch import checkpoint, stage
 
 
 def top_per_group(
@@ -32,16 +32,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrNa
 
 
 def later_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Return the rows that `keep_first` drops, with the row that stays in the struct `kept`."""
-    order = F.struct(*order_by)
-    repeated = (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct("*"), order).alias("kept"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-        .drop("_copies")
-    )
-    copies = lookup(df, repeated, keys, how="inner", match_nulls=True)
-    return copies.where(order != F.struct(*[f"kept.{name}" for name in order_by]))
+    """Return the rows that `keep_first` drops, with the row that stays in the struct `kept`.
+
+    The repeated keys are found first, from the key columns alone, so that only their rows go on.
+    """
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    copies = checkpoint(matched(df, stage(counts.where("_copies > 1")), keys, match_nulls=True))
+    kept = keep_first(copies, keys, order_by).select(*keys, F.struct("*").alias("kept"))
+    is_kept = F.struct(*order_by) == F.struct(*[f"kept.{name}" for name in order_by])
+    return lookup(copies, kept, keys, match_nulls=True).where(~is_kept)
 
 
 def head(df: DataFrame, order_by: Sequence[ColumnOrName], count: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import quoted
 from starmart.functions.numbers import is_finite, total
 from starmart.operators.joins import lookup
-from starmart.operators.quantiles import interpolated, ranked_values
+from starmart.operators.quantiles import interpolated, narrowed, ranked_values
 from starmart.operators.reshape import (
     aggregate_rows,
     long_form,
@@ -20,7 +20,14 @@ from starmart.operators.reshape import (
 from starmart.operators.windows import RowNumber, over_groups
 from starmart.sources.scratch import checkpoint
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_MOMENTS = {
+    "value_count": F.count,
+    "min_value": F.min,
+    "max_value": F.max,
+    "mean_value": F.avg,
+    "std_dev": F.stddev_samp,
+}
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -126,25 +133,19 @@ def ranked_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range, mean, sample deviation and exact quartiles of each column's finite values."""
-    rows = checkpoint(select_columns(df, columns))
-    cells = long_form(rows, columns, "double").where(is_finite("value"))
-    moments = (
-        with_blank_rows(cells, "column_name", columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_dev"),
-        )
-    )
+    values = {name: F.col(quoted(name)).cast("double") for name in columns}
+    finite = checkpoint(df.select(*[F.when(is_finite(v), v).alias(n) for n, v in values.items()]))
+    moments = [
+        {"column_name": name, **{label: measure(quoted(name)) for label, measure in _MOMENTS.items()}}
+        for name in columns
+    ]
+    cells = long_form(narrowed(finite, list(_QUARTILES.values())), columns, "double")
     quartiles = (
         ranked_values(cells, ["column_name"], "value")
         .groupBy("column_name")
-        .agg(*[interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()])
+        .agg(*[interpolated(fraction).alias(name) for name, fraction in _QUARTILES.items()])
     )
-    return lookup(moments, quartiles, ["column_name"])
+    return lookup(aggregate_rows(finite, moments), quartiles, ["column_name"])
 
 
 def drift(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

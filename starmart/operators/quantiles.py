@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.operators.windows import GroupSum, RunningSum, over_groups
 
+_SKETCH_ERROR = 0.001
+
 
 def ranked_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct non-null `value`, for the aggregates below.
@@ -27,6 +30,21 @@ def ranked_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
+def narrowed(df: DataFrame, fractions: Sequence[float]) -> DataFrame:
+    """Leave columns of finite doubles few distinct values, and the same quantiles at `fractions`.
+
+    A sketch with a guaranteed rank error brackets each quantile. Values outside the brackets move
+    to a bracket's edge, which keeps their order and so every rank inside.
+    """
+    sizes = df.agg(*[F.count(quoted(name)) for name in df.columns]).first()
+    margin = 3 * _SKETCH_ERROR + 2 / min(filter(None, sizes), default=1)
+    edges = [min(max(f + side, 0.0), 1.0) for f in sorted(fractions) for side in (-margin, margin)]
+    estimates = df.approxQuantile([*map(quoted, df.columns)], edges, _SKETCH_ERROR)
+    return df.withColumns(
+        {name: _into_brackets(name, bounds) for name, bounds in zip(df.columns, estimates) if bounds}
+    )
+
+
 def nearest_rank(fraction: float) -> Column:
     """The smallest value with at least `fraction` of the group at or below it."""
     return _value_at(F.ceil(F.col("group_size") * fraction))
@@ -42,3 +60,10 @@ def interpolated(fraction: float) -> Column:
 
 def _value_at(rank: Column) -> Column:
     return F.min(F.when(F.col("last_rank") >= rank, F.col("value")))
+
+
+def _into_brackets(name: str, bounds: Sequence[float]) -> Column:
+    value = F.col(quoted(name))
+    brackets = zip(bounds[::2], bounds[1::2])
+    raised = [F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in brackets]
+    return F.coalesce(*raised, F.when(F.isnotnull(value), bounds[-1]))

@@ -135,8 +135,10 @@ def over_groups(
     ranged = df.repartitionByRange(*keys, *order_by)
     rows = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
+    # One task per slice. Hashing could send several slices of a large group to the same task.
+    placed = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
     piece = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    windowed = rows.withColumns({name: f.within(piece) for name, f in functions.items()})
+    windowed = placed.withColumns({name: f.within(piece) for name, f in functions.items()})
     # Only the first and last group of a slice can reach into another: two rows per slice at most.
     carried = F.broadcast(_carried_over(rows, keys, order_by, functions))
     joined = lookup(

@@ -1,7 +1,7 @@
 """Patterns in the sequence of each card's transactions.
 
-One card can hold a large part of all rows, so nothing here windows over a whole card. Rows without
-a card or a time take no part, and equal times are in input order.
+One card can hold a large part of all rows, so no job here sends a busy card to a single task.
+Rows without a card or a time take no part, and equal times are in input order.
 """
 
 from datetime import timedelta
@@ -16,6 +16,7 @@ from starmart.functions.numbers import MONEY_TOTAL, cents, is_finite, money_tota
 from starmart.model import ADDRESS_COLUMNS, INPUT_ORDER, TIME
 from starmart.operators.joins import lookup
 from starmart.operators.sessions import number_sessions, slot
+from starmart.operators.trailing import TrailingSum, trailing_sums
 from starmart.operators.windows import (
     Following,
     GroupSum,
@@ -25,45 +26,24 @@ from starmart.operators.windows import (
     RunningSum,
     over_groups,
 )
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import checkpoint, stage
 
 _TIME_ORDER = (TIME, *INPUT_ORDER)
 _HOUR, _DAY = timedelta(hours=1), timedelta(hours=24)
 
 
 def velocity(cleaned: DataFrame) -> DataFrame:
-    """Each transaction's card activity in the hour and the day up to and including its time.
-
-    A row enters both windows at its time and leaves them an hour and a day later. Running sums of
-    these events give every window in linear time, where a sliding frame would add up each again.
-    """
-    rows = _on_a_card(cleaned).select(
-        "trans_num",
-        "cc_num",
-        to_micros(TIME).alias("at"),
-        F.coalesce(cents("amt"), F.lit(0)).alias("amt"),
-    )
-    events = rows.selectExpr(
-        "cc_num",
-        "hash(trans_num) AS tie",
-        f"""stack(4,
-            at,                   false, NULL,       1,  1,  amt,
-            at + {micros(_HOUR)}, false, NULL,      -1,  0,  NULL,
-            at + {micros(_DAY)},  false, NULL,       0, -1, -amt,
-            at,                   true,  trans_num,  0,  0,  NULL
-        ) AS (at, is_reading, trans_num, hour_step, day_step, amt_step)""",
-    )
-    swept = over_groups(
-        events,
+    """Each transaction's card activity in the hour and the day up to and including its time."""
+    amount = F.coalesce(cents("amt"), F.lit(0)).alias("amt")
+    activity = trailing_sums(
+        _on_a_card(cleaned).select("trans_num", "cc_num", TIME, amount),
         ["cc_num"],
-        ["at", "is_reading", "tie"],
-        count_1h=RunningSum("hour_step"),
-        count_24h=RunningSum("day_step"),
-        amt_24h=RunningSum("amt_step"),
-    )
-    return swept.where("is_reading").select(
-        "trans_num", "cc_num", "count_1h", "count_24h", F.col("amt_24h").cast(MONEY_TOTAL)
+        TIME,
+        count_1h=TrailingSum(F.lit(1), _HOUR),
+        count_24h=TrailingSum(F.lit(1), _DAY),
+        amt_24h=TrailingSum(F.col("amt"), _DAY),
     )
+    return activity.drop(TIME, "amt").withColumn("amt_24h", F.col("amt_24h").cast(MONEY_TOTAL))
 
 
 def impossible_travel(
@@ -89,17 +69,18 @@ def impossible_travel(
 
 def repeat_charges(cleaned: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Charges that closely follow one of the same amount, on the same card at the same merchant."""
-    charge = ["cc_num", "merchant", "amt"]
     rows = _on_a_card(cleaned).where(F.expr("merchant IS NOT NULL AND amt > 0") & is_finite("amt"))
-    runs = over_groups(
-        rows.select("trans_num", *charge, *_TIME_ORDER),
-        charge,
-        _TIME_ORDER,
-        previous=Previous("trans_num", TIME),
+    neighbours = over_groups(
+        rows.select("trans_num", "cc_num", "merchant", "amt", *_TIME_ORDER),
+        ["cc_num"],
+        ["amt", "merchant", *_TIME_ORDER],
+        previous=Previous("trans_num", "merchant", "amt", TIME),
     )
     earlier = F.col("previous.trans_num").alias("previous_trans_num")
-    return runs.select("trans_num", *charge, earlier, _gap_seconds()).where(
-        F.col("gap_seconds") <= within.total_seconds()
+    return (
+        neighbours.where("previous.amt = amt AND previous.merchant = merchant")
+        .select("trans_num", "cc_num", "merchant", "amt", earlier, _gap_seconds())
+        .where(F.col("gap_seconds") <= within.total_seconds())
     )
 
 
@@ -115,7 +96,7 @@ def address_history(cleaned: DataFrame) -> DataFrame:
     )
     moves = rows.where(~F.equal_null("previous", F.struct(*ADDRESS_COLUMNS)))
     versions = over_groups(
-        moves.drop("previous", *INPUT_ORDER),
+        checkpoint(moves.drop("previous", *INPUT_ORDER)),
         ["cc_num"],
         ["position"],
         version_no=RowNumber(),
@@ -141,9 +122,10 @@ def fraud_episodes(cleaned: DataFrame, gap: timedelta = _DAY) -> DataFrame:
         .groupBy("cc_num", slot(TIME, gap).alias("slot"), "merchant")
         .agg(*span, F.count("*").alias("transactions"), F.sum(cents("amt")).alias("amt"))
     )
-    slots = number_sessions(visits.groupBy("cc_num", "slot").agg(*span), ["cc_num"], gap, "episode_no")
+    slots = visits.groupBy("cc_num", "slot").agg(*span)
+    episodes = number_sessions(slots, ["cc_num"], gap, "episode_no")
     return (
-        lookup(visits, slots.select("cc_num", "slot", "episode_no"), ["cc_num", "slot"])
+        lookup(visits, episodes.select("cc_num", "slot", "episode_no"), ["cc_num", "slot"])
         .groupBy("cc_num", "episode_no")
         .agg(
             *span,
@@ -159,7 +141,7 @@ def common_purchase_points(
 ) -> DataFrame:
     """Merchants that several cards visited honestly shortly before their first fraud."""
     rows = checkpoint(_on_a_card(cleaned).select("cc_num", "merchant", "is_fraud", TIME))
-    onsets = rows.where("is_fraud = 1").groupBy("cc_num").agg(F.min(TIME).alias("onset"))
+    onsets = stage(rows.where("is_fraud = 1").groupBy("cc_num").agg(F.min(TIME).alias("onset")))
     lead = to_micros("onset") - to_micros(TIME)
     figures = {"cards": F.count("*"), "victim_cards": F.count_if("is_victim")}
     return (

@@ -18,6 +18,7 @@ from starmart.operators.ordering import top_per_group, with_ordinal
 from starmart.operators.quantiles import nearest_rank, ranked_values
 from starmart.operators.sketches import decimal_percentiles
 from starmart.plans.star import with_dimensions
+from starmart.sources.scratch import stage
 
 TOTALS = ("transactions", "fraud_transactions", "total_amt", "fraud_amt")
 
@@ -209,7 +210,7 @@ def amount_outliers(transactions: DataFrame, min_rows: int = 10, fence: int = 3)
         .agg(nearest_rank(0.25).alias("q1"), nearest_rank(0.75).alias("q3"))
     )
     rows = transactions.select("transaction_id", "customer_id", "amt", "is_fraud")
-    compared = lookup(rows, quartiles, ["customer_id"], how="inner")
+    compared = lookup(rows, stage(quartiles), ["customer_id"], how="inner")
     return compared.where(f"amt > q3 + {fence} * (q3 - q1)")
 
 

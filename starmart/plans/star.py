@@ -25,7 +25,7 @@ from starmart.operators.ordering import later_copies
 from starmart.operators.reshape import select_columns, union_all
 from starmart.session import concurrently
 from starmart.sources import storage
-from starmart.sources.csv_files import read_written_csv, write_csv
+from starmart.sources.csv_files import read_csv, read_written_csv, write_csv
 from starmart.sources.scratch import checkpoint, stage
 
 FACT_COLUMNS = ("trans_num", "customer_id", "merchant_id", "date_id", "trans_time", *MEASURE_COLUMNS)
@@ -93,6 +93,13 @@ def export_star(spark: SparkSession, cleaned_path: str, output_path: str) -> Sta
     )
 
 
+def read_export(spark: SparkSession, folder: str) -> Star:
+    """Read anyone's CSV export, `<table>` or `<table>.csv`, as text for the checks to judge."""
+    names = storage.list_names(spark, folder)
+    paths = [f"{folder}/{name if name in names else name + '.csv'}" for name in Star._fields]
+    return Star(*[read_csv(spark, path, infer=False, multiline=True) for path in paths])
+
+
 def with_dimensions(rows: DataFrame, star: Star, **attributes: Sequence[str]) -> DataFrame:
     """Add attributes by id, as in `date=["year"]`. A null or unknown id gives nulls."""
     for id_column, name in TRANSACTIONS_TABLE.foreign_keys.items():

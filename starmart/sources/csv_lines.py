@@ -124,17 +124,21 @@ def parse_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     `bad_columns` names the culprits. Missing values and columns that the file lacks are null.
     `header` holds the file's column names, and `extra_columns` maps the unknown ones to their text.
     """
-    places = {f"_at_{i}": F.array_position("header", name) for i, name in enumerate(types)}
-    layouts = file_headers(lines).withColumns({**places, "_unknown": _unknown_names(types)})
+    places = {
+        f"_at_{i}": (F.array_position("header", name) - 1).cast("int")
+        for i, name in enumerate(types)
+    }
+    # Staged, the headers have a known size, and the lines are not shuffled while that is small.
+    layouts = stage(file_headers(lines).withColumns({**places, "_unknown": _unknown_names(types)}))
     carried = [*map(quoted, lines.columns), "header"]
     texts = _data_lines(lines, layouts).selectExpr(
         *carried,
         """CASE WHEN fields IS NULL THEN 'quoting'
                 WHEN size(fields) != size(header) THEN 'field_count' END AS _shape""",
-        f"""map_from_arrays(
-                _unknown, transform(_unknown, name -> {_value_at("array_position(header, name)")})
-            ) AS extra_columns""",
-        *[f"{_value_at(place)} AS _text_{i}" for i, place in enumerate(places)],
+        """map_from_arrays(
+               _unknown, transform(_unknown, name -> get(fields, array_position(header, name) - 1))
+           ) AS extra_columns""",
+        *[f"get(fields, {place}) AS _text_{i}" for i, place in enumerate(places)],
     )
     typed = texts.withColumns(
         {name: parse_as(f"_text_{i}", kind) for i, (name, kind) in enumerate(types.items())}
@@ -170,11 +174,11 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Give each column of each file the narrowest type whose form all its values have."""
-    headers = file_headers(lines)
+    headers = stage(file_headers(lines))
     values = (
         _data_lines(lines, headers)
         .selectExpr("file_name", "posexplode(IF(size(fields) = size(header), fields, NULL))")
-        .where(~F.col("col").isin(*MISSING_MARKERS))
+        .where("col IS NOT NULL")
     )
     names = headers.selectExpr("file_name", "posexplode(header) AS (pos, column_name)")
     present = F.count("col")
@@ -194,15 +198,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line with its file's header, and with `fields` in which missing values are null."""
+    fields = F.transform(
+        split_fields("raw_line"), lambda field: F.when(~field.isin(*MISSING_MARKERS), field)
+    )
     joined = lookup(lines.where("raw_line != ''"), headers, ["file_name"])
-    return joined.where("line_id > header_id").withColumn("fields", split_fields("raw_line"))
-
-
-def _value_at(place: str) -> str:
-    """SQL for the field at a position from 1; null if it is missing or the position is 0."""
-    field = f"get(fields, int({place}) - 1)"
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"IF({field} IN ({markers}), NULL, {field})"
+    return joined.where("line_id > header_id").withColumn("fields", fields)
 
 
 def _names(names: Iterable[str]) -> Column:

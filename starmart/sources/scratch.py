@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from starmart.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -28,8 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty shared folder that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), f"starmart-{label}")
+    """Create an empty shared folder that lasts as long as the application, or `scratch_scope`."""
+    folder = storage.TemporaryFolder(spark, shared_folder(spark), f"starmart-{label}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes at its end, so that a stream leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

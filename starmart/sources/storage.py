@@ -31,7 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined in the JVM, the paths cross to Python in one call rather than several each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -46,13 +49,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new folder under `parent` that is removed when the application ends."""
-    folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder with a unique name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -17,6 +17,8 @@ from starmart.operators.ordering import keep_first
 from starmart.sources import storage
 
 _PREFIX = "commit="
+# The labels of commits that hold a whole table.
+_WHOLE = ("snapshot", "compacted")
 
 
 class Commit(NamedTuple):
@@ -100,16 +102,26 @@ class Table:
             return changed
         return unmatched(rows, changes, self.key, match_nulls=True).unionByName(changed)
 
+    def follow(self) -> DataFrame:
+        """Stream the appended rows of a table that has a `schema`."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.path}/{_PREFIX}*-append")
+
     def compact(self) -> str:
-        """Fold any changes into one snapshot, and return that plain Parquet folder."""
-        if [commit.label for commit in self._current_commits()] != ["snapshot"]:
-            self.replace(self.read())
+        """Fold any changes into one plain Parquet folder, and return its path.
+
+        The folder shares the number of the last commit in it, which leaves batch ids free.
+        """
+        current = self._current_commits()
+        if len(current) != 1 or current[0].label not in _WHOLE:
+            self._write(self.read(), "compacted", current[-1].number)
         return self._current_commits()[0].path
 
     def _current_commits(self) -> list[Commit]:
         found = commits(self.spark, self.path)
-        snapshots = [index for index, commit in enumerate(found) if commit.label == "snapshot"]
-        return found[max(snapshots, default=0) :]
+        found.sort(key=lambda commit: (commit.number, commit.label == "compacted"))
+        wholes = [index for index, commit in enumerate(found) if commit.label in _WHOLE]
+        return found[max(wholes, default=0) :]
 
     def _write(self, rows: DataFrame, label: str, batch_id: int | None) -> DataFrame:
         path = _commit_path(self.spark, self.path, label, batch_id)

@@ -18,11 +18,10 @@ from starmart.model import TIME
 from starmart.operators.joins import lookup, matched
 from starmart.operators.sessions import number_sessions, slot
 from starmart.plans.card_activity import charges_after_fraud
-from starmart.sources import storage
 from starmart.sources.tables import Table
 from starmart.streaming.arrivals import count_arrivals, first_arrivals
 from starmart.streaming.feed import FEED_SCHEMA
-from starmart.streaming.jobs import StreamJob, watch_parquet
+from starmart.streaming.jobs import StreamJob
 
 # A message is timely if it arrives within this time of its transaction, before or after.
 TIMELY = timedelta(hours=24)
@@ -83,11 +82,10 @@ class AlertJob(StreamJob):
             F.expr("is_fraud <=> 1 AS is_fraud"),
         )
         counted = count_arrivals(eligible, "trans_num")
-        storage.make_folder(self.spark, self.admitted.path)
         return [
             self.run("admit", counted, self.admitted.append, first_arrivals),
             self.run("set_aside", judged.where("reason IS NOT NULL"), self.set_aside.append),
-            self.follow(watch_parquet(self.spark, self.admitted.path, _ADMITTED_SCHEMA)),
+            self.follow(self.admitted.follow()),
         ]
 
     def result(self) -> DataFrame:

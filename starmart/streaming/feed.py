@@ -54,6 +54,12 @@ class StarLoad(StreamJob):
         super().__init__(star.transactions.sparkSession, folder, interval)
         self.star = star
 
+    @property
+    def received(self) -> Table:
+        """The first message of each transaction with its natural keys, to settle null ids later."""
+        columns = ("feed_no", *FACT_INPUTS)
+        return self.table("received", schema_of({name: FEED_TYPES[name] for name in columns}))
+
     @property
     def facts(self) -> Table:
         """The fact rows."""
@@ -77,7 +83,10 @@ class StarLoad(StreamJob):
         merchants = stage(MERCHANTS.lowest_ids(self.star.merchant))
 
         def load(firsts: DataFrame, batch_id: int) -> None:
-            new = not_yet_in(firsts, self.star.transactions, {"trans_num": "transaction_id"})
+            # A stateful query runs without adaptive execution. Read back from their table, the rows
+            # are joined with it, and with their size known.
+            saved = self.received.append(firsts, batch_id)
+            new = not_yet_in(saved, self.star.transactions, {"trans_num": "transaction_id"})
             with persisted(split_time(attach_ids(new, customers, merchants))) as rows:
                 self._write(rows, batch_id)
 

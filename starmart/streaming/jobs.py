@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.scratch import persisted
+from starmart.sources.scratch import persisted, scratch_scope
 from starmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -73,7 +73,7 @@ class StreamJob(ABC):
         """Start a query that hands each batch's new or updated rows, once prepared, to `handle`."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with persisted(prepare(batch)) as rows:
+            with scratch_scope(), persisted(prepare(batch)) as rows:
                 # Computing the batch commits its state, also where `handle` finds its work done.
                 rows.write.format("noop").mode("append").save()
                 handle(rows, batch_id)

@@ -38,7 +38,8 @@ def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
 def clock_slack(feed: DataFrame, delivery: Column) -> timedelta:
     """How far `received_at` runs backwards from one delivery of a stored feed to a later one."""
     received = to_micros("received_at")
-    spans = sorted(feed.groupBy(delivery).agg(F.min(received), F.max(received)).collect())
+    deliveries = feed.withColumn("delivery", delivery).groupBy("delivery")
+    spans = sorted(deliveries.agg(F.min(received), F.max(received)).collect())
     reached = accumulate((latest for _, _, latest in spans), max)
     setbacks = [before - earliest for before, (_, earliest, _) in zip(reached, spans[1:])]
     return timedelta(microseconds=max([0, *setbacks]))
