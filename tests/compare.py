@@ -1,11 +1,41 @@
-"""Comparing Spark results with DuckDB's and with rows written out in a test."""
+"""Building small inputs, and comparing results with DuckDB's or with rows written out."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of the rows. It is built through Arrow, so reading it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; the final one if `df` has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set otherwise unset options for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -19,7 +49,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that depends on their values alone."""
-    return _sorted_rows(df.toArrow())
+    return _sorted_rows(df.toDF(*map(str, range(len(df.columns)))).toArrow())
 
 
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
