@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.model import INPUT_ORDER
 from starmart.operators import profiling
-from starmart.operators.reshape import union_all
 from starmart.plans import cleaning, incremental, rebuild, star, validation, warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.queries import all_queries
@@ -46,13 +46,13 @@ def _spark() -> SparkSession:
 
 def _profile(args: argparse.Namespace) -> DataFrame:
     """List the columns of history files with their types and missing values."""
-    files = [cleaning.read_history_file(_spark(), path) for path in args.inputs]
-    return profiling.completeness(union_all(files).drop("row_no"))
+    combined = cleaning.read_history(_spark(), args.inputs, multiline=args.multiline)
+    return profiling.completeness(combined.drop("row_no", *INPUT_ORDER))
 
 
 def _clean(args: argparse.Namespace) -> DataFrame:
     """Save the first row of each transaction in Parquet or well-formed CSV history files."""
-    return cleaning.clean_history(_spark(), args.inputs, args.output)
+    return cleaning.clean_history(_spark(), args.inputs, args.output, multiline=args.multiline)
 
 
 def _clean_csv(args: argparse.Namespace) -> DataFrame:
@@ -78,7 +78,9 @@ def _load(args: argparse.Namespace) -> DataFrame:
 
 def _rebuild(args: argparse.Namespace) -> DataFrame:
     """Go from history files to the warehouse's next release, resuming a stopped run."""
-    return rebuild.control_totals(rebuild.rebuild_warehouse(_spark(), args.inputs, args.warehouse))
+    return rebuild.control_totals(
+        rebuild.rebuild_warehouse(_spark(), args.inputs, args.warehouse, multiline=args.multiline)
+    )
 
 
 def _update(args: argparse.Namespace) -> None:
@@ -135,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "inputs": {"nargs": "+", "help": "in order; the first copy of a transaction wins"},
         "job": {"choices": _FEED_JOBS},
         "name": {"choices": all_queries(), "metavar": "name"},
+        "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV values"},
         "--interval": {"default": "1 minute", "help": "time between batches"},
     }
 
@@ -144,13 +147,13 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             subparser.add_argument(parameter, **options.get(parameter, {}))
 
-    command("profile", _profile, "inputs")
-    command("clean", _clean, "inputs", "output")
+    command("profile", _profile, "inputs", "--multiline")
+    command("clean", _clean, "inputs", "output", "--multiline")
     command("clean-csv", _clean_csv, "inputs", "output")
     command("export", _export, "cleaned", "output")
     command("check", _check, "export")
     command("load", _load, "export", "warehouse")
-    command("rebuild", _rebuild, "inputs", "warehouse")
+    command("rebuild", _rebuild, "inputs", "warehouse", "--multiline")
     command("update", _update, "feed", "warehouse")
     command("sql", _sql, "warehouse", "statement")
     command("watch-csv", _watch_csv, "inbox", "output", "--interval")

@@ -51,12 +51,12 @@ MERCHANTS = Dimension("merchant_id", {"merchant": "merchant_name", "category": "
 
 
 class Star(NamedTuple):
-    """The four tables of a star, dimensions first."""
+    """The tables of a star, dimensions first. A job needs only those that it uses."""
 
-    date: DataFrame
-    customer: DataFrame
-    merchant: DataFrame
-    transactions: DataFrame
+    date: DataFrame | None = None
+    customer: DataFrame | None = None
+    merchant: DataFrame | None = None
+    transactions: DataFrame | None = None
 
 
 # The warehouse's declared columns, types and rules.

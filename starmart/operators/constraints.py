@@ -148,7 +148,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return convert(align(df, spec), spec)
 
 
-def judge_values(aligned: DataFrame, spec: TableSpec) -> DataFrame:
+def mark_bad_values(aligned: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `fault`: the first rule that the row breaks by itself, or null."""
     types = dict(aligned.dtypes)
     fault = F.when(any_of(F.isnull(f.name) for f in spec.fields if f.primary_key), "primary_key")
@@ -158,22 +158,22 @@ def judge_values(aligned: DataFrame, spec: TableSpec) -> DataFrame:
     return aligned.withColumn("fault", fault)
 
 
-def judge_keys(judged: DataFrame, spec: TableSpec) -> DataFrame:
+def mark_shared_keys(marked: DataFrame, spec: TableSpec) -> DataFrame:
     """Fault every row whose key another row has too. This outranks any other fault."""
-    counts = judged.groupBy(spec.key).agg(F.count("*").alias("_rows"))
-    flagged = flag_matched(judged, counts.where("_rows > 1"), [spec.key], "_shared")
+    counts = marked.groupBy(spec.key).agg(F.count("*").alias("_rows"))
+    flagged = flag_matched(marked, counts.where("_rows > 1"), [spec.key], "_shared")
     return flagged.withColumn("fault", F.expr("IF(_shared, 'primary_key', fault)")).drop("_shared")
 
 
-def judge_references(
-    judged: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+def mark_orphans(
+    marked: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Fault sound rows with a foreign key that the loaded `parents` lack. Null keys pass."""
     for column, parent in spec.foreign_keys.items():
         orphan = F.when(F.isnotnull(column) & ~F.col("_found"), "foreign_key")
-        judged = flag_matched(judged, parents[parent], [column], "_found")
-        judged = judged.withColumn("fault", F.coalesce("fault", orphan)).drop("_found")
-    return judged
+        marked = flag_matched(marked, parents[parent], [column], "_found")
+        marked = marked.withColumn("fault", F.coalesce("fault", orphan)).drop("_found")
+    return marked
 
 
 def count_value_violations(
@@ -196,7 +196,7 @@ def count_key_violations(aligned: DataFrame, spec: TableSpec) -> DataFrame:
     return aggregate_rows(aligned, [_finding(spec, spec.key, "primary_key", surplus)])
 
 
-def count_reference_violations(
+def count_orphans(
     aligned: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Count, per foreign key, the rows that point at nothing."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import checkpoint, stage
+from starmart.scratch import checkpoint, stage
 
 # Scores are saved this often, which bounds both the plan and the work lost with an executor.
 _STEPS_PER_SAVE = 3
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(checkpoint(_least_neighbours(edges, seed=len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
+        edges = stage(_merge_nodes(edges, merges[-1]))
 
     leaders = merges.pop()
     while merges:
@@ -89,7 +89,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = _follow(_follow(edges, "a", leaders), "b", leaders)
     return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -5,6 +5,8 @@ size, adaptive execution splits the partitions of hot keys, but only when both s
 from a shuffle. A right side that was just grouped by the key would reuse that partitioning and
 so prevent the split. Null-safe equality hashes differently from a plain key, which gives the
 join shuffles of its own, and it is used here whether or not nulls are meant to match.
+
+Only the left side can be split, so the right side must hold each key once, or nearly so.
 """
 
 from collections.abc import Mapping, Sequence

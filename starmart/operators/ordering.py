@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
 from starmart.operators.joins import lookup, matched
-from starmart.sources.scratch import checkpoint, stage
+from starmart.scratch import checkpoint, stage
 
 
 def top_per_group(

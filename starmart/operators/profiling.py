@@ -18,7 +18,7 @@ from starmart.operators.reshape import (
     with_blank_rows,
 )
 from starmart.operators.windows import RowNumber, over_groups
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 _MOMENTS = {
     "value_count": F.count,
@@ -136,7 +136,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = {name: F.col(quoted(name)).cast("double") for name in columns}
     finite = checkpoint(df.select(*[F.when(is_finite(v), v).alias(n) for n, v in values.items()]))
     moments = [
-        {"column_name": name, **{label: measure(quoted(name)) for label, measure in _MOMENTS.items()}}
+        {"column_name": name, **{label: of(quoted(name)) for label, of in _MOMENTS.items()}}
         for name in columns
     ]
     cells = long_form(narrowed(finite, list(_QUARTILES.values())), columns, "double")

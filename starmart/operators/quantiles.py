@@ -40,9 +40,8 @@ def narrowed(df: DataFrame, fractions: Sequence[float]) -> DataFrame:
     margin = 3 * _SKETCH_ERROR + 2 / min(filter(None, sizes), default=1)
     edges = [min(max(f + side, 0.0), 1.0) for f in sorted(fractions) for side in (-margin, margin)]
     estimates = df.approxQuantile([*map(quoted, df.columns)], edges, _SKETCH_ERROR)
-    return df.withColumns(
-        {name: _into_brackets(name, bounds) for name, bounds in zip(df.columns, estimates) if bounds}
-    )
+    found = {name: bounds for name, bounds in zip(df.columns, estimates) if bounds}
+    return df.withColumns({name: _into_brackets(name, bounds) for name, bounds in found.items()})
 
 
 def nearest_rank(fraction: float) -> Column:

@@ -9,7 +9,7 @@ from starmart.functions.columns import ColumnOrName, quoted
 from starmart.functions.numbers import total
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import long_form, nan_to_null, with_blank_rows
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 # 2^14 HyperLogLog registers: at most 16 kB, with a standard error of 0.8%.
 _REGISTER_BITS = 14

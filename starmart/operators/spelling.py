@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import normal_form
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 
 def spelling_variants(frequencies: DataFrame) -> DataFrame:

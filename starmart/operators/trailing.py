@@ -15,7 +15,7 @@ from starmart.functions.columns import named
 from starmart.functions.dates import micros, to_micros
 from starmart.operators.joins import matched, unmatched
 from starmart.operators.windows import RunningSum, over_groups
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 
 class TrailingSum(NamedTuple):

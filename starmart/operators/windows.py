@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 

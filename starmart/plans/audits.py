@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import named, names_where, quoted
+from starmart.functions.dates import to_micros
 from starmart.functions.geo import is_latitude, is_longitude
 from starmart.functions.numbers import is_finite, total
 from starmart.model import CUSTOMERS, HOLDER_COLUMNS, INPUT_ORDER, TIME, TRANSACTION_COLUMNS
@@ -64,14 +65,28 @@ def invalid_values(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(cleaned: DataFrame) -> DataFrame:
+    """Group each file's rows by the hours that the sender's `unix_time` is ahead of their time.
+
+    The star dates a transaction by its zone-less time alone. Several offsets in one file mean
+    mixed time zones or a wrong clock. The offset is null where it cannot be worked out.
+    """
+    lead = F.try_subtract("unix_time", F.floor(to_micros(TIME) / 1e6))
+    offset = F.floor(lead / 3600 + 0.5).alias("offset_hours")
+    return cleaned.groupBy("_source", offset).agg(
+        F.count("*").alias("transactions"),
+        F.min(TIME).alias("first_time"),
+        F.max(TIME).alias("last_time"),
+    )
+
+
 def customer_id_crosswalk(cleaned: DataFrame, customer: DataFrame) -> DataFrame:
     """Pair the id that a rebuild would give each card with its ids in a standing dimension."""
     rebuilt = CUSTOMERS.keys_only().build(cleaned, INPUT_ORDER).toDF("rebuilt_id", "cc_num")
     standing = customer.selectExpr("cc_num", "bigint(customer_id) AS warehouse_id")
     # Two one-sided joins, because Spark cannot split a hot key of a full outer join.
-    pairs = union_all(
-        [lookup(standing, rebuilt, ["cc_num"]), unmatched(rebuilt, standing, ["cc_num"])]
-    )
+    new_cards = unmatched(rebuilt, standing.select("cc_num").distinct(), ["cc_num"])
+    pairs = union_all([lookup(standing, rebuilt, ["cc_num"]), new_cards])
     status = (
         F.when(F.isnull("rebuilt_id"), "only_warehouse")
         .when(F.isnull("warehouse_id"), "only_rebuilt")

@@ -26,7 +26,7 @@ from starmart.operators.windows import (
     RunningSum,
     over_groups,
 )
-from starmart.sources.scratch import checkpoint, stage
+from starmart.scratch import checkpoint, stage
 
 _TIME_ORDER = (TIME, *INPUT_ORDER)
 _HOUR, _DAY = timedelta(hours=1), timedelta(hours=24)

@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.operators.joins import unmatched
 from starmart.operators.ordering import keep_first
 from starmart.plans.habits import TRAITS, Habits, measure
-from starmart.sources import storage
-from starmart.sources.scratch import stage
+from starmart.scratch import stage
 
 # Below every real trait, so that a tree can split missing values off.
 _UNKNOWN = -1000.0
@@ -19,7 +19,8 @@ _SCORE_DIGITS = 6
 def training_rows(train: DataFrame, held_out: DataFrame) -> DataFrame:
     """The first row of each training transaction, if it is labelled and not also held out."""
     firsts = keep_first(train.where("trans_num IS NOT NULL"), ["trans_num"], ["row_no"])
-    return unmatched(firsts.where("is_fraud IN (0, 1)"), held_out, ["trans_num"])
+    excluded = held_out.select("trans_num").distinct()
+    return unmatched(firsts.where("is_fraud IN (0, 1)"), excluded, ["trans_num"])
 
 
 def train_model(labelled: DataFrame, model_path: str, trees: int = 30, depth: int = 6) -> None:

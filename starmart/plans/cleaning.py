@@ -9,24 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import INPUT_ORDER, TIME, TRANSACTION_TYPES, TRANSACTIONS_TABLE
+from starmart import storage
+from starmart.model import INPUT_ORDER, TRANSACTION_TYPES, TRANSACTIONS_TABLE
 from starmart.operators.ordering import keep_first
 from starmart.operators.reshape import drop_columns, require_columns, union_all
+from starmart.scratch import stage
 from starmart.session import concurrently
-from starmart.sources import csv_lines, storage
+from starmart.sources import csv_lines
 from starmart.sources.csv_files import NAMELESS_COLUMN, read_csv
 from starmart.sources.parquet import write_parquet
-from starmart.sources.scratch import stage
 
-_DATE_TYPES = {name: TRANSACTION_TYPES[name] for name in (TIME, "dob")}
 
+def read_history(
+    spark: SparkSession, paths: Sequence[str], *, multiline: bool = False
+) -> DataFrame:
+    """Read and `combine` history files: well-formed CSV if named .csv, else Parquet with `row_no`.
 
-def read_history_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet with a `row_no` column, or well-formed CSV if the path ends in .csv."""
-    if path.rstrip("/").endswith(".csv"):
-        types = {**_DATE_TYPES, "trans_num": "string"}
-        return read_csv(spark, path, types, position="row_no").drop(NAMELESS_COLUMN)
-    return spark.read.parquet(path)
+    `multiline` allows line breaks inside CSV values, which keeps a file from being split.
+    """
+
+    def read(path: str) -> DataFrame:
+        if not path.rstrip("/").endswith(".csv"):
+            return spark.read.parquet(path)
+        types = {NAMELESS_COLUMN: "string", **TRANSACTION_TYPES}
+        rows = read_csv(spark, path, types, multiline=multiline, position="row_no")
+        return rows.drop(NAMELESS_COLUMN)
+
+    return combine(concurrently(spark, read, paths))
 
 
 def combine(files: Sequence[DataFrame]) -> DataFrame:
@@ -43,10 +52,11 @@ def clean(combined: DataFrame) -> DataFrame:
     return keep_first(drop_columns(combined, ["row_no"]), ["trans_num"], INPUT_ORDER)
 
 
-def clean_history(spark: SparkSession, input_paths: Sequence[str], output_path: str) -> DataFrame:
+def clean_history(
+    spark: SparkSession, input_paths: Sequence[str], output_path: str, *, multiline: bool = False
+) -> DataFrame:
     """Clean history files into a Parquet table, unknown columns included, and return its rows."""
-    files = [read_history_file(spark, path) for path in input_paths]
-    return write_parquet(clean(combine(files)), output_path)
+    return write_parquet(clean(read_history(spark, input_paths, multiline=multiline)), output_path)
 
 
 def clean_csv_paths(spark: SparkSession, input_paths: Sequence[str], output_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.functions.numbers import is_finite
 from starmart.model import TIME
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import long_form
-from starmart.sources.scratch import stage
+from starmart.scratch import stage
 
 # What `Habits.describe` says about a transaction. Amounts and distances are logarithms.
 TRAITS = ("log_amt", "over_category", "over_card", "hour", "log_km")
@@ -80,7 +80,7 @@ def measure(transactions: DataFrame, *keep: str) -> DataFrame:
 def anomaly_scores(history: DataFrame, rows: DataFrame, path: str, *keep: str) -> DataFrame:
     """Score how unusual `rows` are by the habits of `history`, which are saved at `path`.
 
-    A transaction is judged by its amount, given its category and card, by its hour and by its
+    A transaction is rated by its amount, given its category and card, by its hour and by its
     distance from home. Each surprise is the number of bits by which the value's bin is rarer in the
     history than the most common bin. Small amounts and short distances share the first bin, since
     they are no sign of fraud. `anomaly_score` adds the surprises and `main_reason` names the
@@ -91,7 +91,8 @@ def anomaly_scores(history: DataFrame, rows: DataFrame, path: str, *keep: str) -
     bins = {name: _bin(*histogram) for name, histogram in _HISTOGRAMS.items()}
     binned = long_form(habits.describe(past).select(*named(bins)), list(bins), "int")
     # The histograms have a few dozen bins in all.
-    counts = {(name, n): rows for name, n, rows in binned.groupBy(*binned.columns).count().collect()}
+    histograms = binned.groupBy("column_name", "value").count().collect()
+    counts = {(name, number): count for name, number, count in histograms}
 
     surprises = {}
     for name, (_, _, numbers) in _HISTOGRAMS.items():

@@ -19,14 +19,14 @@ from starmart.model import (
 )
 from starmart.operators import constraints
 from starmart.operators.constraints import TableSpec
-from starmart.operators.dimensions import calendar
+from starmart.operators.dimensions import Dimension, calendar
 from starmart.operators.joins import lookup, not_yet_in, unmatched
 from starmart.operators.ordering import keep_first, with_ordinal
 from starmart.operators.reshape import rename_columns
 from starmart.plans.star import attach_ids, split_time
 from starmart.plans.warehouse import Warehouse
+from starmart.scratch import checkpoint, stage
 from starmart.session import concurrently
-from starmart.sources.scratch import checkpoint, stage
 from starmart.sources.tables import Table
 
 _UNKEYED_TRANSACTION = TRANSACTIONS_TABLE.without("customer_id", "merchant_id")
@@ -35,13 +35,12 @@ _UNKEYED_TRANSACTION = TRANSACTIONS_TABLE.without("customer_id", "merchant_id")
 def merge_merchants(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Add the feed's unknown pairs of merchant and category, in order of arrival."""
     table = warehouse.table("merchant")
-    existing, pair = table.read(), list(MERCHANTS.keys.values())
     seen = (
         _usable(rename_columns(feed, MERCHANTS.keys), MERCHANT_TABLE.without("merchant_id"))
-        .groupBy(*pair)
+        .groupBy(*MERCHANTS.keys.values())
         .agg(F.min("feed_no").alias("feed_no"))
     )
-    return table.append(_with_next_ids(unmatched(seen, existing, pair), existing, "merchant_id"))
+    return table.append(_new_members(seen, table.read(), MERCHANTS))
 
 
 def upsert_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -59,8 +58,8 @@ def upsert_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         .where(details != F.col("sent"))
         .select("customer_id", "cc_num", "sent.*")
     )
-    unknown = unmatched(latest, existing, ["cc_num"]).select("feed_no", "cc_num", "sent.*")
-    return table.upsert(changed.unionByName(_with_next_ids(unknown, existing, "customer_id")))
+    added = _new_members(latest.select("feed_no", "cc_num", "sent.*"), existing, CUSTOMERS)
+    return table.upsert(changed.unionByName(added))
 
 
 def extend_calendar(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -120,14 +119,14 @@ def feed_quarantine(warehouse: Warehouse, feed: DataFrame) -> Table:
 def _quarantine_messages(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     messages = split_time(feed.withColumn("message", F.struct("*")))
     aligned = constraints.align(messages, _UNKEYED_TRANSACTION, ["message"])
-    faulty = constraints.judge_values(aligned, _UNKEYED_TRANSACTION).where("fault IS NOT NULL")
+    faulty = constraints.mark_bad_values(aligned, _UNKEYED_TRANSACTION).where("fault IS NOT NULL")
     return feed_quarantine(warehouse, feed).upsert(faulty.select("message.*", "fault"))
 
 
 def _usable(feed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The messages that keep the rules of `spec`, in its names and types."""
-    judged = constraints.judge_values(constraints.align(feed, spec, ["feed_no", *keep]), spec)
-    return constraints.convert(judged.where("fault IS NULL").drop("fault"), spec)
+    marked = constraints.mark_bad_values(constraints.align(feed, spec, ["feed_no", *keep]), spec)
+    return constraints.convert(marked.where("fault IS NULL").drop("fault"), spec)
 
 
 def _last_valid(feed: DataFrame, name: str) -> Column:
@@ -135,9 +134,12 @@ def _last_valid(feed: DataFrame, name: str) -> Column:
     return F.max_by(value, F.when(F.isnotnull(value), F.col("feed_no")))
 
 
-def _with_next_ids(members: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
+def _new_members(seen: DataFrame, existing: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that `existing` lacks, with its next ids in order of `feed_no`."""
+    id_column, key = dimension.id_column, list(dimension.keys.values())
+    unknown = unmatched(seen, existing.select(*key).distinct(), key)
     last_id = existing.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
-    return _shaped_like(with_ordinal(members, ["feed_no"], id_column, last_id + 1), existing)
+    return _shaped_like(with_ordinal(unknown, ["feed_no"], id_column, last_id + 1), existing)
 
 
 def _shaped_like(rows: DataFrame, existing: DataFrame) -> DataFrame:

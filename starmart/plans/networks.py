@@ -8,8 +8,7 @@ from starmart.functions.numbers import money_total
 from starmart.functions.text import folded
 from starmart.operators.graph import groups_by_shared_keys, spread_scores
 from starmart.operators.joins import flag_matched, lookup
-from starmart.operators.reshape import union_all
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 # Two customers are one person if they agree in all columns of one of these.
 IDENTITY_RULES = (

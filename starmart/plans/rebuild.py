@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.errors import ReconciliationError
 from starmart.model import CUSTOMERS, INPUT_ORDER, MERCHANTS, TIME, Star
 from starmart.operators.dimensions import calendar
 from starmart.operators.reshape import union_all
-from starmart.plans.cleaning import clean, combine, read_history_file
+from starmart.plans.cleaning import clean, read_history
 from starmart.plans.star import fact_table
 from starmart.plans.warehouse import Warehouse, load_release
 from starmart.session import concurrently
@@ -17,7 +16,9 @@ from starmart.sources.parquet import write_once
 from starmart.sources.tables import commits, committing
 
 
-def rebuild_warehouse(spark: SparkSession, input_paths: Sequence[str], root: str) -> Warehouse:
+def rebuild_warehouse(
+    spark: SparkSession, input_paths: Sequence[str], root: str, *, multiline: bool = False
+) -> Warehouse:
     """Clean the history, build its star and publish it as the warehouse's next release.
 
     Stages are saved under `root/builds`, in a folder named after the state of the input files. A
@@ -30,7 +31,7 @@ def rebuild_warehouse(spark: SparkSession, input_paths: Sequence[str], root: str
         cleaned = write_once(
             spark,
             f"{stages}/cleaned",
-            lambda: clean(combine([read_history_file(spark, path) for path in input_paths])),
+            lambda: clean(read_history(spark, input_paths, multiline=multiline)),
         )
         star = _saved_star(cleaned, stages)
         with committing(spark, root, build) as draft:

@@ -18,7 +18,7 @@ from starmart.operators.ordering import top_per_group, with_ordinal
 from starmart.operators.quantiles import nearest_rank, ranked_values
 from starmart.operators.sketches import decimal_percentiles
 from starmart.plans.star import with_dimensions
-from starmart.sources.scratch import stage
+from starmart.scratch import stage
 
 TOTALS = ("transactions", "fraud_transactions", "total_amt", "fraud_amt")
 
@@ -103,13 +103,13 @@ def location_grid(transactions: DataFrame) -> DataFrame:
         F.floor("merch_long").cast("int").alias("long_cell"),
     )
     # Each cell sends its totals to the nine cells around it; empty cells are dropped afterwards.
-    sent = cells.withColumn("north", F.explode(F.lit([-1, 0, 1]))).withColumn(
-        "east", F.explode(F.lit([-1, 0, 1]))
-    )
-    own = [F.expr(f"max({name}) FILTER (WHERE north = 0 AND east = 0) AS {name}") for name in TOTALS]
+    steps = F.explode(F.lit([-1, 0, 1]))
+    sent = cells.withColumn("north", steps).withColumn("east", steps)
+    receiver = [F.expr("lat_cell + north AS lat_cell"), F.expr("long_cell + east AS long_cell")]
+    own = [F.expr(f"max({n}) FILTER (WHERE north = 0 AND east = 0)").alias(n) for n in TOTALS]
     area_rate = F.sum("fraud_transactions") / F.sum("transactions")
     return (
-        sent.groupBy(F.expr("lat_cell + north AS lat_cell"), F.expr("long_cell + east AS long_cell"))
+        sent.groupBy(*receiver)
         .agg(*own, area_rate.alias("area_fraud_rate"))
         .where("transactions IS NOT NULL")
     )

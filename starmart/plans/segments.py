@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import checkpoint
+from starmart.scratch import checkpoint
 
 _FEATURES = ("ln(1 + transactions)", "ln(1 + mean_amt)", "merchants / transactions")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.errors import ReconciliationError
 from starmart.functions.columns import named
 from starmart.functions.dates import date_key, time_of_day
@@ -23,12 +24,11 @@ from starmart.operators.dimensions import Dimension, calendar
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import later_copies
 from starmart.operators.reshape import select_columns, union_all
+from starmart.scratch import checkpoint, stage
 from starmart.session import concurrently
-from starmart.sources import storage
 from starmart.sources.csv_files import read_csv, read_written_csv, write_csv
-from starmart.sources.scratch import checkpoint, stage
 
-FACT_COLUMNS = ("trans_num", "customer_id", "merchant_id", "date_id", "trans_time", *MEASURE_COLUMNS)
+FACT_COLUMNS = ("trans_num", *TRANSACTIONS_TABLE.foreign_keys, "trans_time", *MEASURE_COLUMNS)
 FACT_INPUTS = ("trans_num", TIME, *CUSTOMERS.keys, *MERCHANTS.keys, *MEASURE_COLUMNS)
 
 
@@ -94,7 +94,7 @@ def export_star(spark: SparkSession, cleaned_path: str, output_path: str) -> Sta
 
 
 def read_export(spark: SparkSession, folder: str) -> Star:
-    """Read anyone's CSV export, `<table>` or `<table>.csv`, as text for the checks to judge."""
+    """Read anyone's CSV export, `<table>` or `<table>.csv`, as text that is yet to be checked."""
     names = storage.list_names(spark, folder)
     paths = [f"{folder}/{name if name in names else name + '.csv'}" for name in Star._fields]
     return Star(*[read_csv(spark, path, infer=False, multiline=True) for path in paths])

@@ -29,7 +29,7 @@ def primary_key_violations(star: Star) -> DataFrame:
 
 def foreign_key_violations(star: Star) -> DataFrame:
     """Count the transactions that point at a customer, merchant or day that the star lacks."""
-    return constraints.count_reference_violations(
+    return constraints.count_orphans(
         star.transactions, TRANSACTIONS_TABLE, star._asdict()
     )
 
@@ -69,9 +69,8 @@ def calendar_faults(date: DataFrame) -> DataFrame:
         "full_date", F.lit("wrong").alias("problem"), names_where(differs).alias("wrong_columns")
     )
     absent = unmatched(days_of_years(year_span(days, "full_date")), days, ["full_date"])
-    return union_all(
-        [wrong.where("wrong_columns != ''").distinct(), absent.withColumn("problem", F.lit("absent"))]
-    )
+    misdescribed = wrong.where("wrong_columns != ''").distinct()
+    return union_all([misdescribed, absent.withColumn("problem", F.lit("absent"))])
 
 
 def _aligned(star: Star) -> list[tuple[DataFrame, TableSpec]]:

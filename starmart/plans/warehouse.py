@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import storage
+from starmart.functions.numbers import money_total
 from starmart.model import DIMENSION_TABLES, TRANSACTIONS_TABLE, WAREHOUSE_TABLES, Star
 from starmart.operators import constraints
 from starmart.operators.constraints import TableSpec
+from starmart.operators.joins import lookup, unmatched
 from starmart.operators.reshape import union_all
+from starmart.scratch import checkpoint
 from starmart.session import concurrently
-from starmart.sources import storage
-from starmart.sources.scratch import checkpoint
 from starmart.sources.tables import Table, commits, committing
 
 
@@ -104,7 +106,7 @@ def load_warehouse(star: Star, root: str) -> Warehouse:
 
 
 def load_release(star: Star, release: Warehouse, *, keys_are_unique: bool = False) -> None:
-    """Judge every row, then write the sound ones to their table and the others to quarantine.
+    """Check every row, then write the sound ones to their table and the others to quarantine.
 
     Identical rows count once, and differing rows with one key all fail. Dimensions go first, and a
     transaction fails with the member it points at. `keys_are_unique` saves the shuffles that find
@@ -113,14 +115,39 @@ def load_release(star: Star, release: Warehouse, *, keys_are_unique: bool = Fals
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         rows = constraints.align(getattr(star, spec.name), spec)
-        if keys_are_unique:
-            judged = constraints.judge_values(rows, spec)
-        else:
-            judged = constraints.judge_keys(constraints.judge_values(rows.distinct(), spec), spec)
-        judged = checkpoint(constraints.judge_references(judged, spec, parents))
-        release.quarantine(spec.name).replace(judged.where("fault IS NOT NULL"))
-        sound = judged.where("fault IS NULL").drop("fault")
+        marked = constraints.mark_bad_values(rows if keys_are_unique else rows.distinct(), spec)
+        if not keys_are_unique:
+            marked = constraints.mark_shared_keys(marked, spec)
+        marked = checkpoint(constraints.mark_orphans(marked, spec, parents))
+        release.quarantine(spec.name).replace(marked.where("fault IS NOT NULL"))
+        sound = marked.where("fault IS NULL").drop("fault")
         return release.table(spec.name).replace(constraints.convert(sound, spec))
 
     loaded = concurrently(release.spark, lambda spec: (spec.name, load(spec, {})), DIMENSION_TABLES)
     load(TRANSACTIONS_TABLE, dict(loaded))
+
+
+def rejection_impact(release: Warehouse) -> DataFrame:
+    """The transactions and money that each missing dimension member kept out of a release.
+
+    `fault` is why the member was rejected, or `absent` if the star never had it. A transaction
+    that lacks two members counts under both. Repair the members with the most transactions first.
+    """
+    orphans = release.quarantine("transactions").read().where("fault = 'foreign_key'")
+    orphans = constraints.convert(orphans.drop("fault"), TRANSACTIONS_TABLE)
+
+    def impact(id_column: str, name: str) -> DataFrame:
+        lost = orphans.groupBy(F.col(id_column).cast("bigint").alias("member_id")).agg(
+            F.count("*").alias("transactions"), money_total("amt").alias("total_amt")
+        )
+        missing = unmatched(lost.dropna(), release.table(name).read(), {"member_id": id_column})
+        faults = (
+            release.quarantine(name)
+            .read()
+            .groupBy(F.col(id_column).try_cast("bigint").alias("member_id"))
+            .agg(F.min("fault").alias("fault"))
+        )
+        explained = lookup(missing, faults, ["member_id"]).fillna({"fault": "absent"})
+        return explained.select(F.lit(name).alias("dimension"), "*")
+
+    return union_all(impact(*key) for key in TRANSACTIONS_TABLE.foreign_keys.items())

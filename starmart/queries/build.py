@@ -7,7 +7,7 @@ from starmart.operators.dimensions import calendar
 from starmart.operators.reshape import select_columns
 from starmart.plans import cleaning, rebuild, star, warehouse
 from starmart.queries.dataset import Dataset
-from starmart.sources.scratch import scratch_folder
+from starmart.scratch import scratch_folder
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.outcomes()
 
 
+def rejection_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, and show how many transactions each missing member kept out."""
+    root = scratch_folder(spark, "warehouse")
+    loaded = warehouse.load_warehouse(Dataset(spark, data_dir).export(), root)
+    return warehouse.rejection_impact(loaded)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job from history files to warehouse, and return its control totals."""
     inputs, root = Dataset(spark, data_dir).history_paths(), scratch_folder(spark, "warehouse")

@@ -54,9 +54,10 @@ class Dataset:
         """The first row of each transaction in the history, with its input order."""
         return clean(self.combined())
 
-    def warehouse(self) -> Star:
-        """The star in service."""
-        return Star(*self.tables(*[f"wh_{name}" for name in Star._fields]))
+    def warehouse(self, *dimensions: str) -> Star:
+        """The transactions of the star in service, with the named dimensions or else all."""
+        names = (*dimensions, "transactions") if dimensions else Star._fields
+        return Star(**dict(zip(names, self.tables(*[f"wh_{name}" for name in names]))))
 
     def export(self) -> Star:
         """The star export that nobody has checked."""

@@ -6,8 +6,8 @@ from starmart.model import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from starmart.operators.reshape import select_columns
 from starmart.plans import cleaning
 from starmart.queries.dataset import Dataset
+from starmart.scratch import scratch_folder
 from starmart.sources import csv_lines
-from starmart.sources.scratch import scratch_folder
 
 
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,12 @@ def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invalid_values(Dataset(spark, data_dir).cleaned())
 
 
+def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how many hours each file's two clocks differ, to find mixed zones and bad clocks."""
+    offsets = audits.clock_offsets(Dataset(spark, data_dir).cleaned())
+    return offsets.select(source_name().alias("source"), "*").drop("_source")
+
+
 def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the two history files differ in cards and categorical values."""
     test, train = Dataset(spark, data_dir).tables(*HISTORY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import card_activity, classifier, habits, networks, reports
 from starmart.queries.dataset import Dataset
-from starmart.sources.scratch import checkpoint, scratch_folder
+from starmart.scratch import checkpoint, scratch_folder
 
 _log = logging.getLogger(__name__)
 

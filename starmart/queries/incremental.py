@@ -9,7 +9,7 @@ from starmart.plans import audits, card_activity, incremental
 from starmart.plans.summaries import MonthlySummary
 from starmart.plans.warehouse import Warehouse
 from starmart.queries.dataset import Dataset
-from starmart.sources.scratch import scratch_folder
+from starmart.scratch import scratch_folder
 
 _FEED_BATCHES = 3
 
@@ -29,8 +29,8 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     written = incremental.upsert_customers(copy, feed)
     merged = flag_matched(copy.table("customer").read(), written, ["customer_id"], "written")
     merged = flag_matched(merged, customer, ["customer_id"], "existed")
-    change = "CASE WHEN NOT existed THEN 'inserted' WHEN written THEN 'updated' ELSE 'unchanged' END"
-    return merged.withColumn("change_type", F.expr(change)).drop("written", "existed")
+    change = F.expr("IF(existed, IF(written, 'updated', 'unchanged'), 'inserted')")
+    return merged.withColumn("change_type", change).drop("written", "existed")
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store totals by month and category, fold the feed into them in batches, and return them."""
     data = Dataset(spark, data_dir)
-    summary = MonthlySummary.open(data.warehouse(), scratch_folder(spark, "summary"))
-    feed = data.table("txn_feed")
+    star, feed = data.warehouse("date", "merchant"), data.table("txn_feed")
+    summary = MonthlySummary.open(star, scratch_folder(spark, "summary"))
     batch = range_bucket(feed, "feed_no", _FEED_BATCHES)
     for number in range(_FEED_BATCHES):
         summary.fold(feed.where(batch == number))

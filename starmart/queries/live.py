@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.ordering import range_bucket
 from starmart.queries.dataset import Dataset
-from starmart.sources.scratch import scratch_folder
+from starmart.scratch import scratch_folder
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest
 from starmart.streaming.feed import FEED_SCHEMA, CleanFeed, QualityMonitor, StarLoad
@@ -28,8 +28,8 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed's new transactions into fact rows, and set unknown members aside."""
-    job = StarLoad(Dataset(spark, data_dir).warehouse(), scratch_folder(spark, "stream"))
-    return replay(job, *_feed(spark, data_dir))
+    star = Dataset(spark, data_dir).warehouse("customer", "merchant")
+    return replay(StarLoad(star, scratch_folder(spark, "stream")), *_feed(spark, data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import reports, segments, summaries
 from starmart.queries.dataset import Dataset
-from starmart.sources.scratch import scratch_folder
+from starmart.scratch import scratch_folder
 
 
 def fraud_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume and fraud by month, quarter and year, and in all."""
-    return reports.calendar_rollup(Dataset(spark, data_dir).warehouse())
+    return reports.calendar_rollup(Dataset(spark, data_dir).warehouse("date"))
 
 
 def state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend, fraud and customers by state and category, with all subtotals."""
-    return reports.state_category_cube(Dataset(spark, data_dir).warehouse())
+    return reports.state_category_cube(Dataset(spark, data_dir).warehouse("customer", "merchant"))
 
 
 def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when fraud happens, by weekday and hour."""
-    return reports.by_weekday_and_hour(Dataset(spark, data_dir).warehouse())
+    return reports.by_weekday_and_hour(Dataset(spark, data_dir).warehouse("date"))
 
 
 def fraud_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend and fraud by the holder's gender and decade of age."""
-    return reports.by_age_and_gender(Dataset(spark, data_dir).warehouse())
+    return reports.by_age_and_gender(Dataset(spark, data_dir).warehouse("date", "customer"))
 
 
 def fraud_by_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +39,17 @@ def fraud_location_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten merchants with the greatest fraud losses in each category."""
-    return reports.top_fraud_merchants(Dataset(spark, data_dir).warehouse())
+    return reports.top_fraud_merchants(Dataset(spark, data_dir).warehouse("merchant"))
 
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every calendar day its totals, a seven-day fraud rate and year-to-date losses."""
-    return reports.daily_trend(Dataset(spark, data_dir).warehouse())
+    return reports.daily_trend(Dataset(spark, data_dir).warehouse("date"))
 
 
 def weekly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spend per category and ISO week, with the change from the week before."""
-    return reports.weekly_category_spend(Dataset(spark, data_dir).warehouse())
+    return reports.weekly_category_spend(Dataset(spark, data_dir).warehouse("date", "merchant"))
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +65,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate active customers per category and period, from stored monthly sketches."""
     path = f"{scratch_folder(spark, 'sketches')}/months"
-    sketches = summaries.store_customer_sketches(Dataset(spark, data_dir).warehouse(), path)
-    return summaries.active_customers(sketches)
+    star = Dataset(spark, data_dir).warehouse("date", "merchant")
+    return summaries.active_customers(summaries.store_customer_sketches(star, path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate amount percentiles per category, for honest and for fraudulent transactions."""
-    return reports.amount_percentiles(Dataset(spark, data_dir).warehouse())
+    return reports.amount_percentiles(Dataset(spark, data_dir).warehouse("merchant"))

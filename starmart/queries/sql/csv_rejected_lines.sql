@@ -1,2 +1,2 @@
--- uses: csv_judged
-SELECT line_id, file_name, raw_line, reason, bad_columns FROM csv_judged WHERE reason IS NOT NULL
+-- uses: csv_records
+SELECT line_id, file_name, raw_line, reason, bad_columns FROM csv_records WHERE reason IS NOT NULL

@@ -7,7 +7,8 @@ FROM fact_transactions
 JOIN dim_customer USING (customer_id)
 JOIN dim_merchant USING (merchant_id)
 JOIN dim_date USING (date_id)
-WHERE length(rtrim(trans_num, ' ')) <= 32 AND isfinite(amt) AND abs(amt) < 1e18 AND is_fraud IN (0, 1)
+WHERE length(rtrim(trans_num, ' ')) <= 32
+  AND isfinite(amt) AND abs(amt) < 1e18 AND is_fraud IN (0, 1)
   AND coalesce(isnan(merch_lat) OR abs(merch_lat) < 999.9999995::DOUBLE, true)
   AND coalesce(isnan(merch_long) OR abs(merch_long) < 999.9999995::DOUBLE, true)
   AND length(rtrim(merchant_name, ' ')) <= 100 AND length(rtrim(category, ' ')) <= 50

@@ -18,9 +18,9 @@ from starmart.model import (
 from starmart.operators import constraints, dimensions, ordering, profiling, reshape
 from starmart.plans import star, warehouse
 from starmart.queries.dataset import Dataset, source_name
+from starmart.scratch import scratch_folder, stage
 from starmart.sources.csv_files import read_written_csv, write_csv
 from starmart.sources.parquet import write_parquet
-from starmart.sources.scratch import scratch_folder, stage
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each raw row's time and birth date as zone-less timestamps."""
-    return _per_row(spark, data_dir, moment=dates.as_timestamp(TIME), born=dates.as_timestamp("dob"))
+    moment, born = dates.as_timestamp(TIME), dates.as_timestamp("dob")
+    return _per_row(spark, data_dir, moment=moment, born=born)
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:

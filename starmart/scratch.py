@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources import storage
+from starmart import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: CSV, Parquet, committed tables and shared scratch space."""
+"""Reading and writing: CSV files and lines, Parquet outputs, and tables that take changes."""

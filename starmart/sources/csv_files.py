@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
-from starmart.operators.reshape import nan_to_null, require_columns
+from starmart.operators.reshape import nan_to_null
 
 # Spark's name for a first column with an empty header, which usually holds row numbers.
 NAMELESS_COLUMN = "_c0"
@@ -54,14 +54,17 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, and fail on a malformed line.
 
-    `types` are matched to columns by name. The other columns are inferred from all their values,
-    which takes a second scan, or stay text without `infer`. Empty fields are null, and so are the
-    `missing` markers in text columns. `multiline` allows line breaks in values, at the price of one
-    task per file. `position` names an added column that sorts the rows into file order.
+    Columns that `types` names get those types, wherever they stand. Any others are inferred from
+    all their values, which takes a second scan, or stay text without `infer`. Empty fields are
+    null, and so are the `missing` markers in text columns. `multiline` allows line breaks in
+    values, at the price of one task per file. `position` names an added column that sorts the rows
+    into file order.
     """
     types = types or {}
     options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST"}
-    found = require_columns(spark.read.csv(path, inferSchema=infer, **options), types, path)
+    found = spark.read.csv(path, **options)
+    if infer and not set(found.columns) <= set(types):
+        found = spark.read.csv(path, inferSchema=True, **options)
     schema = ", ".join(
         f"{quoted(name)} {types.get(name) or _WIDER_TYPES.get(kind, kind)}"
         for name, kind in found.dtypes

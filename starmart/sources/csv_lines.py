@@ -1,4 +1,4 @@
-"""Untrusted CSV deliveries, judged line by line.
+"""Untrusted CSV deliveries, checked line by line.
 
 A delivery is a table of lines (file_name, line_id, raw_line). A file's lowest line_id is its
 header, and each other non-empty line is one record. A field either holds no quote, or is wholly
@@ -18,7 +18,7 @@ from starmart.functions.columns import named, names_where, quoted
 from starmart.functions.text import WRITTEN_FORMS, parse_as
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import union_all
-from starmart.sources.scratch import stage
+from starmart.scratch import stage
 
 # Field values that stand for a missing value, quoted or not.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")

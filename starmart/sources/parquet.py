@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources import storage
+from starmart import storage
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.operators.joins import unmatched
 from starmart.operators.ordering import keep_first
-from starmart.sources import storage
 
 _PREFIX = "commit="
 # The labels of commits that hold a whole table.

@@ -77,8 +77,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 @contextmanager
 def creating(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `folder` if the block succeeds."""
-    draft = _hidden_sibling(folder, "draft")
-    yield draft
+    with _draft_of(spark, folder) as draft:
+        yield draft
     rename(spark, draft, folder)
 
 
@@ -93,8 +93,8 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     names = list_names(spark, folder)
     if names and _SUCCESS_MARKER not in names:
         raise FileExistsError(f"{folder} exists and is not the output of an earlier run")
-    draft = _hidden_sibling(folder, "draft")
-    yield draft
+    with _draft_of(spark, folder) as draft:
+        yield draft
     file_system, marker = _resolve(spark, posixpath.join(draft, _SUCCESS_MARKER))
     file_system.createNewFile(marker)
     if exists(spark, folder):
@@ -102,6 +102,18 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     rename(spark, draft, folder)
 
 
+@contextmanager
+def _draft_of(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new, unique path, and remove what the block wrote there if it fails."""
+    draft = _hidden_sibling(folder, "draft")
+    try:
+        yield draft
+    except Exception:
+        file_system, own_draft = _resolve(spark, draft)
+        file_system.delete(own_draft, True)
+        raise
+
+
 def _hidden_sibling(folder: str, state: str) -> str:
     parent, name = posixpath.split(folder.rstrip("/"))
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

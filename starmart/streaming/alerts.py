@@ -70,8 +70,8 @@ class AlertJob(StreamJob):
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         timely = F.abs(to_micros("received_at") - to_micros(TIME)) <= micros(TIMELY)
         reason = F.when(timely, F.when(F.isnull("trans_num"), "unnumbered")).otherwise("untimely")
-        judged = stream.withColumn("reason", reason)
-        eligible = judged.where("reason IS NULL").select(
+        marked = stream.withColumn("reason", reason)
+        eligible = marked.where("reason IS NULL").select(
             "feed_no",
             "trans_num",
             "cc_num",
@@ -84,7 +84,7 @@ class AlertJob(StreamJob):
         counted = count_arrivals(eligible, "trans_num")
         return [
             self.run("admit", counted, self.admitted.append, first_arrivals),
-            self.run("set_aside", judged.where("reason IS NOT NULL"), self.set_aside.append),
+            self.run("set_aside", marked.where("reason IS NOT NULL"), self.set_aside.append),
             self.follow(self.admitted.follow()),
         ]
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import TIME, TRANSACTION_TYPES
 from starmart.operators.reshape import union_all
+from starmart.scratch import persisted
 from starmart.sources import csv_lines
-from starmart.sources.scratch import persisted
 from starmart.sources.tables import Table
 from starmart.streaming.jobs import StreamJob, schema_of
 

@@ -13,7 +13,7 @@ from starmart.model import CUSTOMERS, FEED_TYPES, MERCHANTS, TIME, TRANSACTION_C
 from starmart.operators.joins import not_yet_in
 from starmart.operators.reshape import nan_to_null, select_columns, union_all
 from starmart.plans.star import FACT_COLUMNS, FACT_INPUTS, attach_ids, split_time
-from starmart.sources.scratch import persisted, stage
+from starmart.scratch import persisted, stage
 from starmart.sources.tables import Table
 from starmart.streaming.arrivals import arrivals, count_arrivals, first_arrivals
 from starmart.streaming.jobs import StreamJob, schema_of, watch_parquet
@@ -56,7 +56,7 @@ class StarLoad(StreamJob):
 
     @property
     def received(self) -> Table:
-        """The first message of each transaction with its natural keys, to settle null ids later."""
+        """The first message of each transaction with the natural keys behind its ids."""
         columns = ("feed_no", *FACT_INPUTS)
         return self.table("received", schema_of({name: FEED_TYPES[name] for name in columns}))
 

@@ -7,13 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.scratch import persisted, scratch_scope
+from starmart.scratch import persisted, scratch_scope
 from starmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 # Used unless the session says otherwise. State holds a key per transaction ever seen, so it belongs
-# on disk rather than on the heap. No job waits for a watermark to emit, so none needs empty batches.
+# on disk, not on the heap. No job waits for a watermark to emit, so none needs empty batches.
 _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.functions.dates import to_micros
-from starmart.sources import storage
-from starmart.sources.scratch import scratch_folder
+from starmart.scratch import scratch_folder
 from starmart.streaming.jobs import StreamJob, watch_parquet
 
 

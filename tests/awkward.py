@@ -72,9 +72,9 @@ SCHEMAS = {
 _CARDS = [9_000_000_000_000_000_001 + n for n in range(14)]
 _MERCHANTS = ["Acme", "Acme", "Acme", "Café Zoë", "Café Zoë", "Zed, Inc", "Shop 😀", "Kiosk"]
 _ODD_TEXT = [
-    *["", " ", "acme", " Acme  ", "Acm", "Acmme", "Bcme", "Café Zoë", "CAFÉ  ZOË"],
+    *["", " ", "acme", " Acme  ", "Acm", "Acmme", "Bcme", "Cafe\u0301 Zoe\u0308", "CAFÉ  ZOË"],
     *['say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\r", "\ttab", "#1", "NA"],
-    *["￿", "😀", "x" * 3000, "x" * 2999, "pad" + " " * 120, "ZZ\n"],
+    *["\uffff", "😀", "x" * 3000, "x" * 2999, "pad" + " " * 120, "ZZ\n"],
 ]
 _ODD_DOUBLES = [NAN, INF, -INF, 0.0, -0.0, 1.005, -2.675, 90.0, -180.0, 999.9999995, 1000.0]
 _ODD_VALUES = {
@@ -240,7 +240,7 @@ def _warehouse(dice: random.Random) -> dict[str, list[dict]]:
         for n in range(60)
     ]
     merchants = [
-        [2 * n - 5, pick(_MERCHANTS[:5]), pick(["food", "food", "food", "Food", "", "😀", "￿"])]
+        [2 * n - 5, pick(_MERCHANTS[:5]), pick(["food", "food", "food", "Food", "", "😀", "\uffff"])]
         for n in range(45)
     ]
     amounts = ["5.00", "5.00", "7.25", "8.10", "-3.50", "0.00", "90.00"] * 9

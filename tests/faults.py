@@ -4,7 +4,7 @@ import re
 from contextlib import contextmanager
 from unittest import mock
 
-from starmart.sources import storage
+from starmart import storage
 
 
 class Stopped(Exception):

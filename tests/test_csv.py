@@ -13,7 +13,7 @@ from tests.compare import assert_rows, frame, session_settings
 
 def test_any_text_survives_an_export(spark, tmp_path):
     dice = random.Random(7)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "😀", "﻿", "\0"]
+    pieces = ['""', "\r\n", *'",\\\n\r \t#aé😀\ufeff\0']
     texts = [tuple("".join(dice.choices(pieces, k=k)) for k in (1, 2, 4, 7)) for _ in range(3000)]
     schema, path = "a string, b string, c string, d string", str(tmp_path / "out")
     csv_files.write_csv(frame(spark, schema, texts), path)

@@ -52,7 +52,7 @@ def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
 
 def _check_frequent(reported, values):
     counts = Counter(map(str, values))
-    assert {value for value, count in counts.items() if count >= 0.01 * len(values)} <= set(reported)
+    assert all(value in reported for value in counts if counts[value] >= 0.01 * len(values))
     for value, estimate in reported.items():
         assert counts[value] >= 0.005 * len(values)
         assert abs(estimate - counts[value]) <= max(1, 0.002 * len(values))

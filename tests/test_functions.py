@@ -31,7 +31,8 @@ def test_week_is_iso_while_year_stays_the_calendar_year(spark):
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
-    ages = {date(2010, 2, 28): 9, date(2010, 3, 1): 10, date(2012, 2, 29): 12, date(1999, 1, 1): None}
+    ages = {date(2010, 2, 28): 9, date(2010, 3, 1): 10, date(2012, 2, 29): 12}
+    ages[date(2000, 2, 28)] = None
     days = frame(spark, "d date", [(day,) for day in ages])
     assert_rows(days.select("d", dates.age_on("d", F.lit(date(2000, 2, 29)))), list(ages.items()))
 

@@ -9,8 +9,8 @@ def test_a_long_chain_and_a_hub_take_few_passes(spark, monkeypatch):
     claims = [(member, f"link{i + step}") for i, member in enumerate(chain) for step in (0, 1)]
     claims += [(member, "hub") for member in range(1000, 1300)] * 2
     claims += [(2000, "alone"), (2001, None), (2002, None)]
-    passes, contract = [], graph._contract
-    monkeypatch.setattr(graph, "_contract", lambda *args: passes.append(1) or contract(*args))
+    passes, merge = [], graph._merge_nodes
+    monkeypatch.setattr(graph, "_merge_nodes", lambda *args: passes.append(1) or merge(*args))
 
     given = frame(spark, "member bigint, key string", claims)
     groups = graph.groups_by_shared_keys(given, "member", ["key"])

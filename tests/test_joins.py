@@ -31,7 +31,7 @@ def test_nulls_match_nothing_by_default(rows, table):
 
 @pytest.mark.parametrize("join", [joins.lookup, joins.matched, joins.unmatched])
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, nothing_is_small, join):
-    facts = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "uuid() AS note")
+    facts = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "uuid() AS pad")
     totals = facts.where("key < 9000").groupBy("key").agg(F.count("*").alias("rows"))
     joined = join(facts, totals, ["key"])
     joined.collect()
@@ -45,4 +45,5 @@ def test_a_mistyped_column_is_an_error(rows):
 
 
 def test_columns_can_swap_names(rows):
-    assert reshape.rename_columns(rows, {"shop": "city", "city": "shop"}).columns == ["city", "shop"]
+    swapped = reshape.rename_columns(rows, {"shop": "city", "city": "shop"})
+    assert swapped.columns == ["city", "shop"]

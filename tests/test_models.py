@@ -1,4 +1,4 @@
-"""The learnt models, judged on rows that they did not learn from."""
+"""The learnt models, measured on rows that they did not learn from."""
 
 import numpy as np
 import pytest

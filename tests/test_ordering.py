@@ -41,6 +41,7 @@ def test_ordinals_do_not_depend_on_partitioning(spark, many_slices, partitions):
 
 def test_range_buckets_ascend_with_the_column(spark):
     rows = spark.range(900)
-    buckets = [b for _, b in sorted(rows_of(rows.select("id", ordering.range_bucket(rows, "id", 3))))]
+    bucketed = rows.select("id", ordering.range_bucket(rows, "id", 3))
+    buckets = [bucket for _, bucket in sorted(rows_of(bucketed))]
     assert buckets == sorted(buckets)
     assert all(280 <= buckets.count(number) <= 320 for number in range(3))

@@ -30,7 +30,7 @@ def test_typos_equal_brute_force_where_all_words_look_alike(spark):
 
 
 def test_variants_ignore_case_spacing_and_composition_but_not_accents(spark):
-    variants = [("c", "Café Zoe", 2), ("c", " café  zoe", 2), ("c", "CAFÉ ZOE ", 1)]
+    variants = [("c", "Café Zoe", 2), ("c", " cafe\u0301  zoe", 2), ("c", "CAFÉ ZOE ", 1)]
     others = [("c", "Cafe Zoe", 9), ("c", "Café\tZoe", 9), ("other", "café zoe", 9)]
     found = spelling.spelling_variants(frame(spark, SCHEMA, variants + others))
-    assert_rows(found, [(*row, " café  zoe") for row in variants])
+    assert_rows(found, [(*row, " cafe\u0301  zoe") for row in variants])

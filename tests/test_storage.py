@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.sources import scratch, storage
+from starmart import scratch, storage
 from starmart.sources.parquet import write_once, write_parquet
 from starmart.sources.tables import Table
 from tests.compare import assert_rows, frame

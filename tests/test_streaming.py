@@ -138,7 +138,11 @@ def test_each_delivered_file_is_ingested_once(spark, tmp_path):
 
     assert_rows(
         job.result().selectExpr("right(file_name, 5)", "* EXCEPT (file_name)"),
-        [("a.csv", 1, 1, 1, NOON, NOON), ("b.csv", 1, 0, 0, None, None), ("c.csv", 0, 0, 0, None, None)],
+        [
+            ("a.csv", 1, 1, 1, NOON, NOON),
+            ("b.csv", 1, 0, 0, None, None),
+            ("c.csv", 0, 0, 0, None, None),
+        ],
     )
     accepted = job.accepted.read().selectExpr("trans_num", "is_fraud", "extra_columns['channel']")
     assert_rows(accepted, [("t1", 1, None), ("t1", None, "web")])
