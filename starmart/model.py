@@ -111,6 +111,8 @@ TRANSACTIONS_TABLE = TableSpec(
         Field("merch_lat", "NUMERIC(9,6)"),
         Field("merch_long", "NUMERIC(9,6)"),
     ],
+    # A filter on the day then skips most files. The key lets a busy day span several.
+    cluster_by=("date_id", "transaction_id"),
 )
 DIMENSION_TABLES = (DATE_TABLE, CUSTOMER_TABLE, MERCHANT_TABLE)
 WAREHOUSE_TABLES = {spec.name: spec for spec in (*DIMENSION_TABLES, TRANSACTIONS_TABLE)}

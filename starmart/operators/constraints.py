@@ -96,10 +96,11 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table."""
+    """A declared table. Its files are cut by ranges of the `cluster_by` columns, if any."""
 
     name: str
     fields: Sequence[Field]
+    cluster_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName
+from starmart.functions.columns import ColumnOrName, quoted
 from starmart.operators.joins import lookup, matched
 from starmart.scratch import checkpoint, stage
 
@@ -31,13 +31,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrNa
     return top_per_group(df, keys, order_by, 1, "_rank").drop("_rank")
 
 
-def later_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Return the rows that `keep_first` drops, with the row that stays in the struct `kept`.
+def with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key another row has too. The keys are counted without the rest."""
+    counts = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
+    return matched(df, stage(counts.where("_copies > 1")), keys, match_nulls=True)
 
-    The repeated keys are found first, from the key columns alone, so that only their rows go on.
-    """
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    copies = checkpoint(matched(df, stage(counts.where("_copies > 1")), keys, match_nulls=True))
+
+def later_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Return the rows that `keep_first` drops, with the row that stays in the struct `kept`."""
+    copies = checkpoint(with_repeated_key(df, keys))
     kept = keep_first(copies, keys, order_by).select(*keys, F.struct("*").alias("kept"))
     is_kept = F.struct(*order_by) == F.struct(*[f"kept.{name}" for name in order_by])
     return lookup(copies, kept, keys, match_nulls=True).where(~is_kept)

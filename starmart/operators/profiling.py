@@ -1,13 +1,14 @@
-"""Exact profiles of any flat table. Each scans its input once and treats NaN as missing."""
+"""Exact profiles of any flat table. All columns share their scans, and NaN counts as missing."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.functions.numbers import is_finite, total
 from starmart.operators.joins import lookup
+from starmart.operators.ordering import with_repeated_key
 from starmart.operators.quantiles import interpolated, narrowed, ranked_values
 from starmart.operators.reshape import (
     aggregate_rows,
@@ -66,17 +67,24 @@ def uniqueness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicates(df: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Report what deduplicating on each named set of columns would remove."""
-    groups = _count_by_sets(nan_to_null(df), key_sets, "key_set").select("key_set", "_rows")
+    """Report what deduplicating on each named set of columns would remove.
+
+    Only rows that repeat in the columns common to all sets are compared in the others.
+    """
+    all_rows, suspects = F.lit(df.count()).cast("bigint"), nan_to_null(df)
+    if common := [name for name in df.columns if all(name in keys for keys in key_sets.values())]:
+        suspects = with_repeated_key(suspects, common)
+    groups = _count_by_sets(suspects, key_sets, "key_set").select("key_set", "_rows")
+    removed = total(F.col("_rows") - 1)
     return (
         with_blank_rows(groups, "key_set", list(key_sets))
         .groupBy("key_set")
         .agg(
-            total("_rows").alias("total_rows"),
-            F.count("_rows").alias("kept_rows"),
-            total(F.col("_rows") - 1).alias("removed_rows"),
+            all_rows.alias("total_rows"),
+            (all_rows - removed).alias("kept_rows"),
+            removed.alias("removed_rows"),
             F.count_if(F.col("_rows") > 1).alias("repeated_groups"),
-            _greatest("_rows").alias("largest_group"),
+            F.coalesce(F.max("_rows"), F.least(all_rows, F.lit(1))).alias("largest_group"),
         )
     )
 
@@ -113,7 +121,7 @@ def dependencies(df: DataFrame, claims: Mapping[str, Sequence[str]]) -> DataFram
         .agg(
             F.count("values").alias("key_count"),
             F.count_if(F.col("values") > 1).alias("conflicting_keys"),
-            _greatest("values").alias("most_values"),
+            F.coalesce(F.max("values"), F.lit(0)).alias("most_values"),
         )
     )
 
@@ -189,10 +197,6 @@ def _descriptions(df: DataFrame) -> list[dict]:
     ]
 
 
-def _greatest(counts: str) -> Column:
-    return F.coalesce(F.max(counts), F.lit(0))
-
-
 def _count_by_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], label: str) -> DataFrame:
     """Count `_rows` per group of each named set of columns, in one shuffle."""
     columns = list(dict.fromkeys(name for names in sets.values() for name in names))

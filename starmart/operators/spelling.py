@@ -4,12 +4,13 @@ Values meet under shared keys, and each key keeps only its most frequent value.
 ever paired otherwise, so the work is linear however many of them look alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import normal_form
 from starmart.operators.joins import lookup
-from starmart.scratch import checkpoint
+from starmart.operators.ordering import with_ordinal
+from starmart.scratch import checkpoint, stage
 
 
 def spelling_variants(frequencies: DataFrame) -> DataFrame:
@@ -18,9 +19,10 @@ def spelling_variants(frequencies: DataFrame) -> DataFrame:
     `preferred` is the most frequent spelling among them.
     """
     values = checkpoint(frequencies.withColumn("form", normal_form("value")))
+    popularity = F.struct(-F.col("row_count"), "value")
     forms = (
         values.groupBy("column_name", "form")
-        .agg(F.min(_popularity())["value"].alias("preferred"), F.count("*").alias("spellings"))
+        .agg(F.min_by("value", popularity).alias("preferred"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
     return lookup(values, forms, ["column_name", "form"], how="inner").drop("form", "spellings")
@@ -33,27 +35,26 @@ def likely_typos(frequencies: DataFrame, ratio: int = 10) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError("the ratio must be above 1")
-    values = checkpoint(frequencies)
-    pattern = ["column_name", "before", "after"]
+    # A value has two patterns per character, so they carry its rank by popularity, not its text.
+    values = with_ordinal(frequencies, [F.desc("row_count"), "value", "column_name"], "rank")
     best_per_pattern = (
         _edit_patterns(values.where(F.col("row_count") >= ratio))
-        .groupBy(*pattern)
-        .agg(F.min(_popularity()).alias("best"))
+        .groupBy("before", "after")
+        .agg(F.min("rank").alias("best"), F.max("row_count").alias("best_count"))
     )
-    return (
-        lookup(_edit_patterns(values), best_per_pattern, pattern, how="inner")
-        .where(-F.col("best.rarity") >= F.col("row_count") * ratio)
-        .where(F.levenshtein("value", "best.value", 1) == 1)
-        .groupBy("column_name", "value", "row_count")
+    best_per_value = (
+        lookup(_edit_patterns(values), stage(best_per_pattern), ["before", "after"], how="inner")
+        .where(F.col("best_count") >= F.col("row_count") * ratio)
+        .groupBy("rank")
         .agg(F.min("best").alias("best"))
-        .withColumns({"suggestion": F.col("best.value"), "suggestion_count": -F.col("best.rarity")})
-        .drop("best")
     )
-
-
-def _popularity() -> Column:
-    """Sorts the most frequent value first, ties by code point."""
-    return F.struct((-F.col("row_count")).alias("rarity"), "value")
+    suggestions = values.selectExpr("rank", "value AS suggestion", "row_count AS suggestion_count")
+    typos = lookup(values, best_per_value, ["rank"], how="inner")
+    return (
+        lookup(typos, suggestions, {"best": "rank"})
+        .where(F.levenshtein("value", "suggestion", 1) == 1)
+        .drop("rank", "best")
+    )
 
 
 def _edit_patterns(values: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def _edit_patterns(values: DataFrame) -> DataFrame:
     """
     cut = F.explode(F.sequence(F.lit(0), F.length("value") * 2))
     return values.withColumn("cut", cut).selectExpr(
-        *values.columns,
-        "xxhash64(left(value, int(cut div 2))) AS before",
-        "xxhash64(substring(value, int((cut + 1) div 2) + 1)) AS after",
+        "rank",
+        "row_count",
+        "xxhash64(column_name, left(value, int(cut div 2))) AS before",
+        "xxhash64(column_name, substring(value, int((cut + 1) div 2) + 1)) AS after",
     )

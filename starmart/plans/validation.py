@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import names_where
-from starmart.functions.dates import calendar_attributes
+from starmart.functions.dates import calendar_attributes, date_key
 from starmart.model import DATE_TABLE, TRANSACTIONS_TABLE, WAREHOUSE_TABLES, Star
 from starmart.operators import constraints
 from starmart.operators.constraints import VALUE_RULES, TableSpec
 from starmart.operators.dimensions import days_of_years, year_span
-from starmart.operators.joins import unmatched
+from starmart.operators.joins import lookup, unmatched
 from starmart.operators.reshape import union_all
 
 
@@ -54,13 +54,14 @@ def unmatched_keys(star: Star) -> DataFrame:
     )
 
 
-def calendar_faults(date: DataFrame) -> DataFrame:
-    """List the days that a calendar lacks (absent) or describes wrongly (wrong).
+def calendar_faults(star: Star) -> DataFrame:
+    """List the days that the calendar lacks (absent) or describes wrongly (wrong).
 
-    No declared rule catches either. `wrong_columns` names the attributes that do not follow from
-    `full_date`. Rows without a readable date are left to the other checks.
+    `wrong_columns` names the attributes that do not follow from `full_date`, which no declared rule
+    catches, and `transactions` counts those dated to the day. Calendar rows without a readable date
+    are left to the other checks.
     """
-    days = constraints.conform(date, DATE_TABLE).where("full_date IS NOT NULL")
+    days = constraints.conform(star.date, DATE_TABLE).where("full_date IS NOT NULL")
     differs = {
         name: ~F.equal_null(name, expected)
         for name, expected in calendar_attributes("full_date").items()
@@ -70,7 +71,10 @@ def calendar_faults(date: DataFrame) -> DataFrame:
     )
     absent = unmatched(days_of_years(year_span(days, "full_date")), days, ["full_date"])
     misdescribed = wrong.where("wrong_columns != ''").distinct()
-    return union_all([misdescribed, absent.withColumn("problem", F.lit("absent"))])
+    faults = union_all([misdescribed, absent.withColumn("problem", F.lit("absent"))])
+    per_day = star.transactions.groupBy("date_id").agg(F.count("*").alias("transactions"))
+    affected = lookup(faults.withColumn("date_id", date_key("full_date")), per_day, ["date_id"])
+    return affected.drop("date_id").fillna({"transactions": 0})
 
 
 def _aligned(star: Star) -> list[tuple[DataFrame, TableSpec]]:

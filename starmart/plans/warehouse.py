@@ -55,7 +55,8 @@ class Warehouse:
 
     def star(self) -> Star:
         """The current rows of the four tables."""
-        return Star(**{name: self.table(name).read() for name in WAREHOUSE_TABLES})
+        # Updates write dimensions first. Read last, they cover every transaction that was read.
+        return Star(**{name: self.table(name).read() for name in reversed(WAREHOUSE_TABLES)})
 
     def outcomes(self) -> DataFrame:
         """The key of every loaded or quarantined row, with `loaded` or its fault."""
@@ -121,6 +122,8 @@ def load_release(star: Star, release: Warehouse, *, keys_are_unique: bool = Fals
         marked = checkpoint(constraints.mark_orphans(marked, spec, parents))
         release.quarantine(spec.name).replace(marked.where("fault IS NOT NULL"))
         sound = marked.where("fault IS NULL").drop("fault")
+        if spec.cluster_by:
+            sound = sound.orderBy(*spec.cluster_by)
         return release.table(spec.name).replace(constraints.convert(sound, spec))
 
     loaded = concurrently(release.spark, lambda spec: (spec.name, load(spec, {})), DIMENSION_TABLES)

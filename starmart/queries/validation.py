@@ -39,8 +39,8 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days that the exported calendar lacks or describes wrongly."""
-    return validation.calendar_faults(Dataset(spark, data_dir).table("export_date"))
+    """List the days that the exported calendar lacks or gets wrong, and their transactions."""
+    return validation.calendar_faults(Dataset(spark, data_dir).export())
 
 
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

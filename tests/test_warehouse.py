@@ -1,8 +1,9 @@
 from decimal import Decimal
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.errors import MissingColumnError, ReconciliationError
 from starmart.model import TRANSACTIONS_TABLE, WAREHOUSE_TABLES
@@ -57,6 +58,14 @@ def test_what_was_loaded_loads_again_in_full_and_replaces_itself(spark, awkward_
         assert [list(row[:2]) for row in described] == [ddl.split()[:2] for ddl in declared]
 
 
+def test_each_file_of_transactions_holds_its_own_days(spark, sample_dir, tmp_path, many_slices):
+    release = load_warehouse(Dataset(spark, sample_dir).export(), str(tmp_path))
+    files = release.table("transactions").read().groupBy("_metadata.file_name")
+    spans = sorted(rows_of(files.agg(F.min("date_id"), F.max("date_id")).drop("file_name")))
+    assert len(spans) == 8
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
 def test_declared_tables_hold_every_value_of_a_sound_star(spark, sample_dir):
     with connect(sample_dir) as duck:
         expected = [
