@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import INPUT_ORDER
+from starmart.model import INPUT_ORDER, WAREHOUSE_TABLES
 from starmart.operators import profiling
 from starmart.plans import cleaning, incremental, rebuild, star, validation, warehouse
 from starmart.plans.warehouse import Warehouse
@@ -17,6 +17,7 @@ from starmart.sources.parquet import write_parquet
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest, watch_csv
 from starmart.streaming.feed import CleanFeed, QualityMonitor, StarLoad, watch_feed
+from starmart.streaming.jobs import supervise
 
 _FEED_JOBS = {
     "clean": CleanFeed,
@@ -97,24 +98,27 @@ def _sql(args: argparse.Namespace) -> DataFrame:
     return _spark().sql(args.statement)
 
 
+def _ddl(args: argparse.Namespace) -> None:
+    """Print the statements that create the four tables in a SQL database."""
+    print("\n\n".join(spec.standard_ddl for spec in WAREHOUSE_TABLES.values()))
+
+
 def _watch_csv(args: argparse.Namespace) -> None:
     """Ingest the CSV files that arrive in a folder, until stopped."""
-    CsvIngest(_spark(), args.output, args.interval).start(watch_csv(_spark(), args.inbox))
-    _spark().streams.awaitAnyTermination()
+    job = CsvIngest(_spark(), args.output, args.interval)
+    supervise(_spark(), job.start(watch_csv(_spark(), args.inbox)))
 
 
 def _watch_feed(args: argparse.Namespace) -> None:
     """Run a job on the feed files that arrive in a folder, until stopped."""
     job = _FEED_JOBS[args.job](_spark(), args.output, args.interval)
-    job.start(watch_feed(_spark(), args.inbox))
-    _spark().streams.awaitAnyTermination()
+    supervise(_spark(), job.start(watch_feed(_spark(), args.inbox)))
 
 
 def _watch_facts(args: argparse.Namespace) -> None:
     """Turn the feed files that arrive in a folder into fact rows, until stopped."""
-    standing = Warehouse.open(_spark(), args.warehouse).star()
-    StarLoad(standing, args.output, args.interval).start(watch_feed(_spark(), args.inbox))
-    _spark().streams.awaitAnyTermination()
+    job = StarLoad(Warehouse.open(_spark(), args.warehouse).star(), args.output, args.interval)
+    supervise(_spark(), job.start(watch_feed(_spark(), args.inbox)))
 
 
 def _query(args: argparse.Namespace) -> DataFrame:
@@ -156,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "inputs", "warehouse", "--multiline")
     command("update", _update, "feed", "warehouse")
     command("sql", _sql, "warehouse", "statement")
+    command("ddl", _ddl)
     command("watch-csv", _watch_csv, "inbox", "output", "--interval")
     command("watch-feed", _watch_feed, "job", "inbox", "output", "--interval")
     command("watch-facts", _watch_facts, "warehouse", "inbox", "output", "--interval")

@@ -46,5 +46,5 @@ def normal_form(text: ColumnOrName) -> Column:
     Spark has no Unicode normalisation, so that step runs in Python. Apply this to distinct values
     rather than to every row.
     """
-    composed = F.pandas_udf(lambda values: values.str.normalize("NFC"), "string")
-    return F.regexp_replace(F.trim(F.lower(composed(text))), " +", " ")
+    composed = F.pandas_udf(lambda values: values.str.normalize("NFC").str.lower(), "string")
+    return F.regexp_replace(F.trim(composed(text)), " +", " ")

@@ -61,14 +61,22 @@ class Field:
         return ["not_null", fit] if self.not_null else [fit]
 
     @property
-    def ddl(self) -> str:
-        """The column's definition in Spark SQL, which keeps times of day as text."""
-        parts = [self.name, "CHAR(8)" if self.kind == "TIME" else self.sql_type]
-        if self.not_null or self.primary_key:
-            parts.append("NOT NULL")
-        if self.default:
-            parts.append(f"DEFAULT {self.default}")
-        return " ".join(parts)
+    def spark_ddl(self) -> str:
+        """The column's definition in Spark SQL, which has no keys and keeps times as text."""
+        stored = "CHAR(8)" if self.kind == "TIME" else self.sql_type
+        required = self.not_null or self.primary_key
+        return Field(self.name, stored, not_null=required, default=self.default).standard_ddl
+
+    @property
+    def standard_ddl(self) -> str:
+        """The column's definition in standard SQL."""
+        clauses = {
+            "PRIMARY KEY": self.primary_key,
+            "NOT NULL": self.not_null,
+            f"DEFAULT {self.default}": self.default,
+            f"REFERENCES {self.references} ({self.name})": self.references,
+        }
+        return " ".join([self.name, self.sql_type, *filter(clauses.get, clauses)])
 
     def converted(self, source_type: str) -> Column:
         """The value in the declared type, or null if it does not fit. Text is never cut."""
@@ -117,6 +125,12 @@ class TableSpec:
         """The table that each foreign key points at."""
         return {field.name: field.references for field in self.fields if field.references}
 
+    @property
+    def standard_ddl(self) -> str:
+        """The statement that creates the table, with all its rules, in a SQL database."""
+        columns = ",\n".join(f"    {field.standard_ddl}" for field in self.fields)
+        return f"CREATE TABLE {self.name} (\n{columns}\n);"
+
     def field(self, name: str) -> Field:
         """The declaration of one column."""
         return self.fields[self.columns.index(name)]

@@ -89,7 +89,7 @@ class Warehouse:
         home = storage.qualified(self.spark, f"{self.path}/catalog/{database}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{home}}", home=home)
         for name, spec in WAREHOUSE_TABLES.items():
-            columns = ", ".join(field.ddl for field in spec.fields)
+            columns = ", ".join(field.spark_ddl for field in spec.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns})"
                 " USING parquet OPTIONS (path {location})",

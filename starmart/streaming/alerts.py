@@ -26,6 +26,8 @@ from starmart.streaming.jobs import StreamJob
 # A message is timely if it arrives within this time of its transaction, before or after.
 TIMELY = timedelta(hours=24)
 
+# A watermark starts in 1970 and takes all earlier times for late, so windows run 2,000 years ahead.
+_CLOCK_SHIFT = micros(timedelta(days=730_485))
 _ADMITTED_SCHEMA = (
     f"trans_num string, cc_num bigint, category string, {TIME} timestamp_ntz, day date,"
     " amt decimal(20,2), is_fraud boolean"
@@ -92,12 +94,12 @@ class AlertJob(StreamJob):
         return self.results.read()
 
     def with_watermark(self, admitted: DataFrame) -> DataFrame:
-        """Add `instant`, the zone-less time read as UTC, under a watermark that drops nothing.
+        """Add `instant`, the time as Spark's windows need it, under a watermark that drops nothing.
 
         One admitted row can be a day early and the next a day late, but no further apart.
         """
         delay = 2 * TIMELY + self.clock_slack
-        timed = admitted.withColumn("instant", F.timestamp_micros(to_micros(TIME)))
+        timed = admitted.withColumn("instant", F.timestamp_micros(to_micros(TIME) + _CLOCK_SHIFT))
         return timed.withWatermark("instant", f"{delay // timedelta(seconds=1) + 1} seconds")
 
 
@@ -226,7 +228,8 @@ def _counts() -> list[Column]:
 
 
 def _with_window_start(windows: DataFrame, name: str) -> DataFrame:
-    return windows.withColumn(name, from_micros(F.unix_micros("window.start"))).drop("window")
+    start = from_micros(F.unix_micros("window.start") - _CLOCK_SHIFT)
+    return windows.withColumn(name, start).drop("window")
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:

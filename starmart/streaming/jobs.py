@@ -2,11 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import ReconciliationError
 from starmart.scratch import persisted, scratch_scope
 from starmart.sources.tables import Table
 
@@ -22,6 +23,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = threading.Lock()
+_CHECK_SECONDS = 30
 
 
 def schema_of(types: Mapping[str, str]) -> str:
@@ -39,6 +41,30 @@ def watch_parquet(
     return reader.parquet(folder)
 
 
+def check_nothing_dropped(queries: Iterable[StreamingQuery]) -> None:
+    """Fail if a recent batch came too late for its watermark, which Spark only counts."""
+    dropped = sum(
+        operator.numRowsDroppedByWatermark
+        for query in queries
+        for progress in query.recentProgress
+        for operator in progress.stateOperators
+    )
+    if dropped:
+        raise ReconciliationError(
+            f"{dropped} windows got rows after they were forgotten; replay with more clock_slack"
+        )
+
+
+def supervise(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+    """Wait until a query ends, fails or drops rows, and then stop the others."""
+    try:
+        while not spark.streams.awaitAnyTermination(_CHECK_SECONDS):
+            check_nothing_dropped(queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under one folder.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart import storage
 from starmart.functions.dates import to_micros
 from starmart.scratch import scratch_folder
-from starmart.streaming.jobs import StreamJob, watch_parquet
+from starmart.streaming.jobs import StreamJob, check_nothing_dropped, watch_parquet
 
 
 def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
@@ -29,6 +29,7 @@ def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
                 queries[0].processAllAvailable()
         for query in queries[1:]:
             query.processAllAvailable()
+        check_nothing_dropped(queries)
     finally:
         for query in queries:
             query.stop()

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.errors import ReconciliationError
 from starmart.model import TIME
 from starmart.queries import all_sql
 from starmart.queries.dataset import Dataset
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest, watch_csv
 from starmart.streaming.feed import CleanFeed, QualityMonitor, StarLoad, watch_feed
+from starmart.streaming.jobs import check_nothing_dropped
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_after_commit
@@ -103,6 +105,7 @@ def _deliver_one_by_one(spark, job, inbox, uses):
             (inbox / "_next").rename(inbox / f"{number}.parquet")
             for query in queries:
                 query.processAllAvailable()
+        check_nothing_dropped(queries)
         return queries[-1].lastProgress
     finally:
         for query in queries:
@@ -124,6 +127,19 @@ def test_the_watermark_frees_old_windows_but_drops_no_timely_row(spark, tmp_path
     assert progress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_clock_that_runs_back_too_far_is_an_error(spark, tmp_path):
+    job, week = alerts.HourlyFraud(spark, str(tmp_path / "job")), 7 * 24 * 60
+    with pytest.raises(ReconciliationError, match="clock_slack"):
+        _deliver_one_by_one(spark, job, tmp_path / "inbox", [(week, week), (week, week), (0, 0)])
+
+
+def test_times_before_1970_are_not_late(spark, tmp_path):
+    job, long_ago = alerts.HourlyFraud(spark, str(tmp_path / "job")), -60 * 365 * 24 * 60
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(long_ago, long_ago)] * 2)
+    hours = job.result().select("hour_start", "transactions")
+    assert_rows(hours, [(NOON + timedelta(minutes=long_ago), 2)])
+
+
 def test_each_delivered_file_is_ingested_once(spark, tmp_path):
     inbox, job = tmp_path / "inbox", CsvIngest(spark, str(tmp_path / "job"))
     inbox.mkdir()

@@ -2,6 +2,7 @@ from decimal import Decimal
 from itertools import pairwise, takewhile
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ def _files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def _duckdb_scan(folder):
+    return f"read_parquet('{folder}/*.parquet', hive_partitioning = false)"
+
+
 def test_a_default_fills_an_absent_column_but_nothing_else_may_be_absent(spark, awkward_dir):
     export = Dataset(spark, awkward_dir).table("export_transactions")
     flags = conform(export.drop("is_fraud"), TRANSACTIONS_TABLE).select("is_fraud").distinct()
@@ -54,10 +59,24 @@ def test_what_was_loaded_loads_again_in_full_and_replaces_itself(spark, awkward_
     for name, spec in WAREHOUSE_TABLES.items():
         description = spark.sql(f"DESCRIBE {database}.{name}").collect()
         described = takewhile(lambda row: row.col_name, description)
-        declared = [field.ddl.lower().replace("numeric", "decimal") for field in spec.fields]
+        declared = [field.spark_ddl.lower().replace("numeric", "decimal") for field in spec.fields]
         assert [list(row[:2]) for row in described] == [ddl.split()[:2] for ddl in declared]
 
 
+def test_a_database_that_enforces_keys_and_nulls_accepts_the_load(spark, awkward_dir, tmp_path):
+    release = load_warehouse(Dataset(spark, awkward_dir).export(), str(tmp_path))
+    with duckdb.connect() as duck:
+        for name, spec in WAREHOUSE_TABLES.items():
+            duck.execute(spec.standard_ddl)
+            duck.execute(f"INSERT INTO {name} FROM {_duckdb_scan(release.table(name).compact())}")
+        assert duck.sql("FROM transactions").fetchall()
+        rejected = _duckdb_scan(release.quarantine("transactions").compact())
+        for fault in ("primary_key", "not_null", "foreign_key"):
+            rows = f"SELECT * EXCLUDE (fault) FROM {rejected} WHERE fault = '{fault}'"
+            with pytest.raises((duckdb.ConstraintException, duckdb.ConversionException)):
+                duck.execute(f"INSERT INTO transactions {rows}")
+
+
 def test_each_file_of_transactions_holds_its_own_days(spark, sample_dir, tmp_path, many_slices):
     release = load_warehouse(Dataset(spark, sample_dir).export(), str(tmp_path))
     files = release.table("transactions").read().groupBy("_metadata.file_name")
