@@ -91,6 +91,13 @@ def _update(args: argparse.Namespace) -> None:
     incremental.apply_corrections(release, feed)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Fold the warehouse's updates into one folder per table, which makes reads cheaper."""
+    release = Warehouse.open(_spark(), args.warehouse)
+    for name in WAREHOUSE_TABLES:
+        print(release.table(name).compact())
+
+
 def _sql(args: argparse.Namespace) -> DataFrame:
     """Query the warehouse's date, customer, merchant and transactions with SQL."""
     for name, table in Warehouse.open(_spark(), args.warehouse).star()._asdict().items():
@@ -159,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "export", "warehouse")
     command("rebuild", _rebuild, "inputs", "warehouse", "--multiline")
     command("update", _update, "feed", "warehouse")
+    command("compact", _compact, "warehouse")
     command("sql", _sql, "warehouse", "statement")
     command("ddl", _ddl)
     command("watch-csv", _watch_csv, "inbox", "output", "--interval")

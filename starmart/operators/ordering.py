@@ -45,8 +45,18 @@ def later_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     return lookup(copies, kept, keys, match_nulls=True).where(~is_kept)
 
 
-def head(df: DataFrame, order_by: Sequence[ColumnOrName], count: int = 5) -> DataFrame:
-    """Return the first rows, with their `position` from 0."""
+def head(df: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
+    """Return the first rows, with their `position` from 0.
+
+    The rows are located by their order columns alone. Integer ones then give a range filter, with
+    which a Parquet scan skips nearly all of the other columns' data.
+    """
+    places = df.select(*order_by)
+    first = places.orderBy(*order_by).take(count)
+    for name, kind in places.dtypes:
+        values = [row[name] for row in first]
+        if kind in ("int", "bigint") and values and None not in values:
+            df = df.where(F.col(name).between(min(values), max(values)))
     position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint") - 1
     return df.orderBy(*order_by).limit(count).select(position.alias("position"), "*")
 

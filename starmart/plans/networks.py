@@ -27,8 +27,8 @@ def identity_groups(customer: DataFrame) -> DataFrame:
         {name: folded(name) for name, kind in customer.dtypes if kind == "string"}
     )
     keys = [F.when(all_present(*rule), F.to_json(F.struct(*rule))) for rule in IDENTITY_RULES]
-    claims = checkpoint(rows.select("customer_id", F.explode(F.array(*keys)).alias("identity")))
-    groups = groups_by_shared_keys(claims, "customer_id", ["identity"])
+    claims = rows.select("customer_id", F.explode(F.array(*keys)).alias("identity")).dropna()
+    groups = groups_by_shared_keys(checkpoint(claims), "customer_id", ["identity"])
     return lookup(customer.select("customer_id"), groups, ["customer_id"]).selectExpr(
         "customer_id",
         "coalesce(group_id, customer_id) AS person_id",

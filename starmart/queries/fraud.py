@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import card_activity, classifier, habits, networks, reports
+from starmart.operators.ordering import keep_first
+from starmart.plans import anomalies, card_activity, classifier, networks, reports
 from starmart.queries.dataset import Dataset
 from starmart.scratch import checkpoint, scratch_folder
 
@@ -71,8 +73,12 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each feed message is, by habits learnt from the history without labels."""
+    """Score how unusual each feed transaction is, by habits learnt from history without labels.
+
+    A transaction is scored by its first message. Each message without a number counts as one.
+    """
     data = Dataset(spark, data_dir)
-    messages = data.table("txn_feed").dropDuplicates(["feed_no"])
+    feed = data.table("txn_feed").withColumn("alone", F.expr("nvl2(trans_num, NULL, feed_no)"))
+    firsts = keep_first(feed, ["trans_num", "alone"], ["feed_no"])
     folder = scratch_folder(spark, "habits")
-    return habits.anomaly_scores(data.cleaned(), messages, folder, "feed_no", "trans_num")
+    return anomalies.anomaly_scores(data.cleaned(), firsts, folder, "feed_no", "trans_num")

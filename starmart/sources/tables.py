@@ -125,7 +125,10 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str, batch_id: int | None) -> DataFrame:
         path = _commit_path(self.spark, self.path, label, batch_id)
-        if not storage.exists(self.spark, path):
+        if storage.exists(self.spark, path):
+            # A stream commits its state only if the batch is computed, be it for nothing.
+            rows.write.format("noop").mode("append").save()
+        else:
             with storage.creating(self.spark, path) as draft:
                 rows.write.parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -168,7 +168,7 @@ class CardSessions(AlertJob):
         )
 
     def follow(self, admitted: DataFrame) -> StreamingQuery:
-        return self.run("sessions", admitted.where("cc_num IS NOT NULL"), self._merge, self._slots)
+        return self.run("sessions", admitted.where("cc_num IS NOT NULL"), self._merge)
 
     def result(self) -> DataFrame:
         return self.results.read().drop("last_day")
@@ -183,11 +183,12 @@ class CardSessions(AlertJob):
         )
         return _join_spans(points.withColumn("part", slot("first_time", self.GAP)))
 
-    def _merge(self, slots: DataFrame, batch_id: int) -> None:
-        reach = slots.groupBy("cc_num").agg((F.min("first_time") - self.GAP).alias("since"))
-        recent = self.results.read().where(F.col("last_day") >= _first_day(reach, "since"))
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        horizon = _first_day(batch, F.col(TIME) - self.GAP)
+        recent = self.results.read().where(F.col("last_day") >= horizon)
+        reach = batch.groupBy("cc_num").agg((F.min(TIME) - self.GAP).alias("since"))
         reached = lookup(recent, reach, ["cc_num"], how="inner").where("last_time >= since")
-        spans = slots.unionByName(reached.drop("last_day", "since"))
+        spans = self._slots(batch).unionByName(reached.drop("last_day", "since"))
         sessions = _join_spans(number_sessions(spans, ["cc_num"], self.GAP, "part"))
         dated = sessions.withColumn("last_day", F.col("last_time").cast("date"))
         self.results.upsert(dated, batch_id, withdrawn=reached)
@@ -218,7 +219,7 @@ class ChargesAfterFraud(AlertJob):
         recent = self.admitted.read().where(F.col("day") >= horizon)
         onsets = batch.where("is_fraud").groupBy("cc_num").agg(F.min(TIME).alias("onset"))
         overtaken = lookup(recent, onsets, ["cc_num"], how="inner").where(f"{TIME} > onset")
-        charges = batch.unionByName(overtaken.drop("onset"))
+        charges = batch.unionByName(overtaken.drop("onset")).distinct()
         frauds = matched(recent.where("is_fraud"), batch.select("cc_num").distinct(), ["cc_num"])
         self.results.upsert(charges_after_fraud(charges, frauds, self.WITHIN), batch_id)
 
@@ -243,7 +244,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     return joined.drop("part")
 
 
-def _first_day(rows: DataFrame, moment: Column | str) -> Column:
+def _first_day(rows: DataFrame, moment: Column) -> Column:
     """The earliest day as a literal, which a Parquet scan can filter by."""
     day = rows.agg(F.unix_date(F.min(moment).cast("date"))).first()[0]
     return F.date_from_unix_date(F.lit(day))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import ReconciliationError
-from starmart.scratch import persisted, scratch_scope
+from starmart.scratch import scratch_scope
 from starmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -99,10 +99,8 @@ class StreamJob(ABC):
         """Start a query that hands each batch's new or updated rows, once prepared, to `handle`."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(), persisted(prepare(batch)) as rows:
-                # Computing the batch commits its state, also where `handle` finds its work done.
-                rows.write.format("noop").mode("append").save()
-                handle(rows, batch_id)
+            with scratch_scope():
+                handle(prepare(batch), batch_id)
 
         writer = (
             stream.writeStream.outputMode("update")

@@ -1,6 +1,7 @@
-"""Stopping a job at the worst moment: just after a write, before anything has recorded it."""
+"""Faults that a job must survive: a stop just after a write, and the loss of executors' data."""
 
 import re
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
@@ -23,3 +24,27 @@ def stop_after_commit(pattern: str):
 
     with mock.patch.object(storage, "rename", rename_then_stop):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """Within the block, make Spark forget all shuffle output again and again, as with a lost host.
+
+    The pauses grow, so that any job gets through in the end.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host, done = environment.blockManager().blockManagerId().host(), threading.Event()
+
+    def lose():
+        pause = 0.1
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+            pause *= 1.1
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

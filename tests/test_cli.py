@@ -34,6 +34,7 @@ def test_clean_export_load_update_and_query(spark, tmp_path):
     main(["export", cleaned, export])
     main(["load", export, warehouse])
     main(["update", feed, warehouse])
+    main(["compact", warehouse])
     statement = """
         SELECT transaction_id, customer_id, first_name, merchant_name, year, amt
         FROM transactions NATURAL JOIN customer NATURAL JOIN merchant NATURAL JOIN date

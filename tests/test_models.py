@@ -9,7 +9,7 @@ from starmart.operators.ordering import keep_first
 from starmart.plans import classifier
 from starmart.queries import fraud, reports
 from starmart.queries.dataset import Dataset
-from tests.compare import assert_rows, connect, frame, rows_of
+from tests.compare import assert_matches_sql, assert_rows, connect, frame, rows_of
 
 
 def _area_by_pairs(labelled_scores):
@@ -58,12 +58,15 @@ def test_anomaly_scores_surface_fraud_without_seeing_labels(spark, sample_dir):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_every_message_gets_one_finite_anomaly_score(spark, request, tables):
+def test_every_transaction_gets_one_finite_anomaly_score(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     scored = fraud.transaction_anomaly_scores(spark, data_dir)
-    messages = Dataset(spark, data_dir).table("txn_feed").select("feed_no").distinct()
+    firsts = """
+        SELECT min(feed_no) AS feed_no FROM txn_feed GROUP BY trans_num
+        UNION SELECT feed_no FROM txn_feed WHERE trans_num IS NULL
+    """
     finite = scored.where(F.col("anomaly_score").between(0, 100))
-    assert_rows(finite.select("feed_no"), rows_of(messages))
+    assert_matches_sql(finite.select("feed_no"), firsts, data_dir)
 
 
 def test_segments_are_tight_and_all_used(spark, sample_dir):

@@ -15,6 +15,7 @@ from starmart.operators.sessions import number_sessions
 from starmart.operators.trailing import TrailingSum, trailing_sums
 from starmart.queries import all_queries, all_sql
 from tests.compare import assert_matches_sql, assert_rows, frame, rows_of
+from tests.faults import losing_shuffles
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -95,5 +96,6 @@ def test_a_span_inside_a_longer_one_does_not_end_the_session(spark):
 @pytest.mark.parametrize(
     "name", ["customer_address_history", "repeat_charges", "amount_outliers", "fact_transactions"]
 )
-def test_queries_keep_their_result_over_many_slices(spark, awkward_dir, name):
-    assert_matches_sql(all_queries()[name](spark, awkward_dir), all_sql()[name], awkward_dir)
+def test_results_hold_over_many_slices_while_shuffles_are_lost(spark, awkward_dir, name):
+    with losing_shuffles(spark):
+        assert_matches_sql(all_queries()[name](spark, awkward_dir), all_sql()[name], awkward_dir)
