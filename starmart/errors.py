@@ -7,3 +7,7 @@ class MissingColumnError(ValueError):
 
 class ReconciliationError(RuntimeError):
     """Rows or money were lost or counted twice between two stages."""
+
+
+class NothingToLearnError(ValueError):
+    """A model was to be trained, but there are no labelled rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import storage
+from starmart.errors import NothingToLearnError
 from starmart.operators.joins import unmatched
 from starmart.operators.ordering import keep_first
 from starmart.plans.habits import TRAITS, Habits, measure
@@ -27,7 +28,7 @@ def train_model(labelled: DataFrame, model_path: str, trees: int = 30, depth: in
     """Learn habits and a forest from labelled transactions, and save both at `model_path`."""
     measured = stage(measure(labelled, "is_fraud"))
     if measured.isEmpty():
-        raise ValueError("there are no labelled transactions to learn from")
+        raise NothingToLearnError("there are no labelled transactions to learn from")
     forest = RandomForestClassifier(
         labelCol="is_fraud", numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=7
     )

@@ -20,7 +20,7 @@ from starmart.model import (
 from starmart.operators import constraints
 from starmart.operators.constraints import TableSpec
 from starmart.operators.dimensions import Dimension, calendar
-from starmart.operators.joins import lookup, not_yet_in, unmatched
+from starmart.operators.joins import lookup, not_yet_in, possibly_matched, unmatched
 from starmart.operators.ordering import keep_first, with_ordinal
 from starmart.operators.reshape import rename_columns
 from starmart.plans.star import attach_ids, split_time
@@ -101,8 +101,9 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
             _last_valid(feed, "is_fraud").alias("sent_flag"),
         )
     )
+    key = {"transaction_id": "trans_num"}
     corrected = (
-        lookup(table.read(), corrections, {"transaction_id": "trans_num"}, how="inner")
+        lookup(possibly_matched(table.read(), corrections, key), corrections, key, how="inner")
         .where("sent_amt != amt OR sent_flag != is_fraud")
         .withColumn("amt", F.coalesce("sent_amt", "amt"))
         .withColumn("is_fraud", F.coalesce("sent_flag", "is_fraud"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import NothingToLearnError
 from starmart.operators.ordering import keep_first
 from starmart.plans import anomalies, card_activity, classifier, networks, reports
 from starmart.queries.dataset import Dataset
@@ -61,12 +62,17 @@ def merchant_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a fraud model on the training file, and score every row of the test file with it.
 
-    The test area under the ROC curve is logged, and noted in the metadata of `score`.
+    The test area under the ROC curve is logged, and noted in the metadata of `score`. Without a
+    single training row there is no model, and every row scores 0.5.
     """
     train, test = Dataset(spark, data_dir).tables("txn_train", "txn_test")
-    model = f"{scratch_folder(spark, 'classifier')}/model"
-    classifier.train_model(classifier.training_rows(train, test), model)
-    scored = checkpoint(classifier.score(test, model, "row_no", "trans_num", "is_fraud"))
+    model, kept = f"{scratch_folder(spark, 'fraud')}/model", ["row_no", "trans_num", "is_fraud"]
+    try:
+        classifier.train_model(classifier.training_rows(train, test), model)
+    except NothingToLearnError as error:
+        _log.warning("every score is 0.5, because %s", error)
+        return test.select(*kept, F.lit(0.5).alias("score"))
+    scored = checkpoint(classifier.score(test, model, *kept))
     area = classifier.area_under_roc(scored)
     _log.info("area under the ROC curve on the test file: %s", area)
     return scored.withMetadata("score", {"area_under_roc": area})

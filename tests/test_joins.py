@@ -38,6 +38,18 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, nothing_is_sma
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("size_bits, most_rows", [(22, 2010), (8, 8000), (1, 50_000)])
+def test_a_full_filter_lets_more_rows_through_but_loses_none(
+    spark, nothing_is_small, monkeypatch, size_bits, most_rows
+):
+    monkeypatch.setattr(joins, "_FILTER_SIZE_BITS", size_bits)
+    history, batch = spark.range(50_000), spark.range(48_000, 50_003)
+    narrowed = joins.possibly_matched(history, batch, ["id"])
+    assert "SortMergeJoin" not in plan_of(narrowed)
+    assert 2000 <= narrowed.count() <= most_rows
+    assert_rows(joins.not_yet_in(batch, history, ["id"]), [(50_000,), (50_001,), (50_002,)])
+
+
 def test_a_mistyped_column_is_an_error(rows):
     for step in (reshape.select_columns, reshape.drop_columns, reshape.rename_columns):
         with pytest.raises(MissingColumnError, match="town"):

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.errors import NothingToLearnError
 from starmart.operators.joins import unmatched
 from starmart.operators.ordering import keep_first
 from starmart.plans import classifier
 from starmart.queries import fraud, reports
 from starmart.queries.dataset import Dataset
+from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_rows, connect, frame, rows_of
 
 
@@ -43,9 +45,12 @@ def test_faulty_rows_get_a_score_that_ignores_their_label(spark, awkward_dir, tm
     assert all(0 <= score <= 1 for _, score in scores)
 
 
-def test_training_on_nothing_is_an_error(spark, empty_dir):
-    with pytest.raises(ValueError, match="no labelled transactions"):
-        fraud.fraud_classifier(spark, empty_dir)
+def test_without_training_rows_there_is_no_model_and_scores_are_neutral(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, {"txn_test": [{"row_no": 1}]})
+    with pytest.raises(NothingToLearnError):
+        classifier.train_model(Dataset(spark, data_dir).table("txn_train"), str(tmp_path / "model"))
+    assert_rows(fraud.fraud_classifier(spark, data_dir), [(1, None, None, 0.5)])
+    assert "no labelled transactions" in caplog.text
 
 
 def test_anomaly_scores_surface_fraud_without_seeing_labels(spark, sample_dir):
