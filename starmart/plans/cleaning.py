@@ -16,7 +16,7 @@ from starmart.operators.reshape import drop_columns, require_columns, union_all
 from starmart.scratch import stage
 from starmart.session import concurrently
 from starmart.sources import csv_lines
-from starmart.sources.csv_files import NAMELESS_COLUMN, read_csv
+from starmart.sources.csv_files import NAMELESS_COLUMN, as_position, read_csv
 from starmart.sources.parquet import write_parquet
 
 
@@ -27,13 +27,15 @@ def read_history(
 
     `multiline` allows line breaks inside CSV values, which keeps a file from being split.
     """
+    csv_paths = {path for path in paths if path.rstrip("/").endswith(".csv")}
 
     def read(path: str) -> DataFrame:
-        if not path.rstrip("/").endswith(".csv"):
-            return spark.read.parquet(path)
-        types = {NAMELESS_COLUMN: "string", **TRANSACTION_TYPES}
-        rows = read_csv(spark, path, types, multiline=multiline, position="row_no")
-        return rows.drop(NAMELESS_COLUMN)
+        if path in csv_paths:
+            types = {NAMELESS_COLUMN: "string", **TRANSACTION_TYPES}
+            rows = read_csv(spark, path, types, multiline=multiline, position="row_no")
+            return rows.drop(NAMELESS_COLUMN)
+        rows = require_columns(spark.read.parquet(path), ["row_no"], path)
+        return rows.withColumn("row_no", as_position("row_no")) if csv_paths else rows
 
     return combine(concurrently(spark, read, paths))
 

@@ -52,7 +52,8 @@ def with_customer(cleaned: DataFrame) -> DataFrame:
 
 def fact_table(cleaned: DataFrame, customer: DataFrame, merchant: DataFrame) -> DataFrame:
     """One row per transaction, with ids in place of natural keys."""
-    return select_columns(split_time(attach_ids(cleaned, customer, merchant)), FACT_COLUMNS)
+    keyed = attach_ids(select_columns(cleaned, FACT_INPUTS), customer, merchant)
+    return select_columns(split_time(keyed), FACT_COLUMNS)
 
 
 def build_star(cleaned: DataFrame, customers: Dimension = CUSTOMERS) -> Star:

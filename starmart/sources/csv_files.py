@@ -5,7 +5,7 @@ Files that may hold broken lines belong to `starmart.sources.csv_lines`.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
@@ -72,7 +72,11 @@ def read_csv(
     df = spark.read.csv(path, schema, **options)
     if position:
         serial = F.monotonically_increasing_id().alias("serial")
-        df = df.withColumn(
-            position, F.struct("_metadata.file_name", "_metadata.file_block_start", serial)
-        )
+        place = F.struct("_metadata.file_name", "_metadata.file_block_start", serial)
+        df = df.withColumn(position, place)
     return df.replace(list(missing), None) if missing else df
+
+
+def as_position(row_number: str) -> Column:
+    """A row number in the form of `read_csv`'s position, so that other tables can be appended."""
+    return F.expr(f"struct('' AS file_name, 0L AS file_block_start, {row_number} AS serial)")

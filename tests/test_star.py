@@ -84,6 +84,18 @@ def test_unknown_columns_and_input_order_reach_the_saved_table(spark, history, t
     assert rows == [(f"t{n}", "web" if n > 3 else None) for n in range(1, 7)]
 
 
+def test_csv_and_parquet_files_make_one_star_whatever_else_they_hold(spark, history, tmp_path):
+    extra = tmp_path / "extra.csv"
+    extra.write_text('trans_num,merchant,merchant_id\nt9,"Two\nlines",77\nt1,Late copy,78\n')
+    combined = cleaning.read_history(spark, [history[0], str(extra)], multiline=True)
+    built = star.build_bare_star(cleaning.clean(combined))
+    named = star.with_dimensions(built.transactions, built, merchant=["merchant_name"])
+    assert_rows(
+        named.select("trans_num", "merchant_id", "merchant_name"),
+        [("t1", 1, "Zed, Inc"), ("t2", 2, "Acme"), ("t3", 3, "Acme"), ("t9", 4, "Two\nlines")],
+    )
+
+
 @pytest.mark.parametrize("column", ["trans_num", "row_no"])
 def test_an_input_without_a_needed_column_is_named(spark, history, column):
     first, second = map(spark.read.parquet, history)
