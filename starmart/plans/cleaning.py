@@ -70,7 +70,7 @@ def clean_delivery(lines: DataFrame, output_path: str) -> DataFrame:
     """Split delivered lines into the tables `cleaned` and `rejected`, and return the former.
 
     Lines are in order of `line_id`, within `file_no` if they have one. A rejected line never
-    displaces a later good copy of its transaction.
+    displaces a later good copy of its transaction. Unknown columns are kept as text.
     """
     spark = lines.sparkSession
     source = F.col("file_no") if "file_no" in lines.columns else F.lit(0)
@@ -80,8 +80,9 @@ def clean_delivery(lines: DataFrame, output_path: str) -> DataFrame:
         .withColumns({"_source": source, "_row": F.col("line_id")})
         .drop("file_no", "header")
     )
+    good = csv_lines.spread_extra_columns(csv_lines.accepted(records))
     outputs = {
-        "cleaned": keep_first(csv_lines.accepted(records), ["trans_num"], INPUT_ORDER),
+        "cleaned": keep_first(good, ["trans_num"], INPUT_ORDER),
         "rejected": csv_lines.rejected(records),
     }
     with storage.replacing(spark, output_path) as draft:

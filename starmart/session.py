@@ -1,7 +1,9 @@
 """Creating a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(
@@ -31,6 +34,25 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` that the session leaves unset."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

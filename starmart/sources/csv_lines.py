@@ -172,6 +172,23 @@ def rejected(records: DataFrame) -> DataFrame:
     )
 
 
+def spread_extra_columns(records: DataFrame, most: int = 100) -> DataFrame:
+    """Move the `most` used names of `extra_columns` into text columns of their own.
+
+    Any others stay in the map, as do names that differ from a column's in case alone. A data line
+    that was taken for a header can therefore not make the table arbitrarily wide.
+    """
+    uses = records.select(F.explode(F.map_keys("extra_columns")).alias("name")).groupBy("name")
+    taken, names = {name.lower() for name in records.columns}, []
+    for name, _ in uses.count().orderBy(F.desc("count"), "name").take(most):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            names.append(name)
+    own = {name: F.try_element_at("extra_columns", F.lit(name)) for name in names}
+    rest = F.map_filter("extra_columns", lambda name, _: ~name.isin(names))
+    return records.withColumns({**own, "extra_columns": rest})
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """Give each column of each file the narrowest type whose form all its values have."""
     headers = stage(file_headers(lines))

@@ -1,6 +1,5 @@
 """What all streaming jobs share: their shape, and how their queries are started."""
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import ReconciliationError
 from starmart.scratch import scratch_scope
+from starmart.session import default_settings, is_local
 from starmart.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -22,7 +22,6 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_STARTING = threading.Lock()
 _CHECK_SECONDS = 30
 
 
@@ -108,13 +107,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .foreachBatch(process)
         )
-        # A query copies the session's settings when it starts; the session gets its own back.
-        with _STARTING:
-            unset = [key for key in _QUERY_DEFAULTS if self.spark.conf.get(key, None) is None]
-            for key in unset:
-                self.spark.conf.set(key, _QUERY_DEFAULTS[key])
-            try:
-                return writer.start()
-            finally:
-                for key in unset:
-                    self.spark.conf.unset(key)
+        defaults = dict(_QUERY_DEFAULTS)
+        if is_local(self.spark):
+            # Each partition has its own state store, and they are never coalesced.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, defaults):
+            return writer.start()

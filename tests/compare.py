@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,18 +26,6 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Set otherwise unset options for the length of a block."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a data folder."""
     connection = duckdb.connect()

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from starmart.session import build_session
+from starmart.session import build_session, default_settings
 from tests import awkward
-from tests.compare import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +46,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def many_slices(spark):
     """Keep every shuffle partition, so that a few rows are spread like a large table."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -60,5 +59,5 @@ def nothing_is_small(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with session_settings(spark, settings):
+    with default_settings(spark, settings):
         yield

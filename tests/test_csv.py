@@ -6,9 +6,10 @@ from datetime import date, datetime
 import pytest
 
 from starmart.plans.cleaning import clean_csv_paths
+from starmart.session import default_settings
 from starmart.sources import csv_files, csv_lines
 from tests.awkward import INF, NAN
-from tests.compare import assert_rows, frame, session_settings
+from tests.compare import assert_rows, frame
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
@@ -49,7 +50,7 @@ def test_a_malformed_value_stops_the_trusting_reader(spark, tmp_path):
 def test_line_order_holds_when_a_file_is_read_in_many_splits(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         rows = csv_files.read_csv(spark, str(path), position="place")
         assert rows.rdd.getNumPartitions() > 10
         assert [row.n for row in rows.orderBy("place").collect()] == list(range(5000))
@@ -60,13 +61,13 @@ def test_line_order_holds_when_a_file_is_read_in_many_splits(spark, tmp_path):
 def test_files_are_cleaned_in_the_order_given_each_by_its_own_header(spark, tmp_path):
     first, second, output = tmp_path / "z.csv", tmp_path / "a.csv", str(tmp_path / "out")
     first.write_text(',trans_num,amt,channel\n0,t1,1.5,web\n\n1,t2,oops,web\n2,"t3,3\n3,t4\n')
-    second.write_bytes(b"\xef\xbb\xbfamt,trans_num\r\n9,t1\r\n2,t2\r\n")
+    second.write_bytes(b"\xef\xbb\xbfamt,trans_num,AMT\r\n9,t1,a\r\n2,t2,b\r\n")
     clean_csv_paths(spark, [str(second)], output)
 
     cleaned = clean_csv_paths(spark, [str(first), str(second)], output)
 
-    kept = cleaned.selectExpr("trans_num", "amt", "extra_columns['channel']", "line_id")
-    assert_rows(kept, [("t1", 1.5, "web", 2), ("t2", 2.0, None, 3)])
+    kept = cleaned.selectExpr("trans_num", "amt", "channel", "extra_columns", "line_id")
+    assert_rows(kept, [("t1", 1.5, "web", [], 2), ("t2", 2.0, None, [("AMT", "b")], 3)])
     rejected = spark.read.parquet(f"{output}/rejected")
     assert_rows(
         rejected.selectExpr("right(file_name, 5)", "line_id", "raw_line", "reason", "bad_columns"),
