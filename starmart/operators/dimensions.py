@@ -30,6 +30,10 @@ class Dimension:
     def first_rows(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Each member's key, attributes and position in its first row. Null is a key value."""
         narrow = select_columns(rows, [*self.keys, *self.attributes, *order_by])
+        if not self.attributes:
+            # A plain minimum is found by hashing, which leaves only the members to be sorted.
+            *coarse, finest = order_by
+            narrow = narrow.groupBy(*self.keys, *coarse).agg(F.min(finest).alias(finest))
         return rename_columns(keep_first(narrow, list(self.keys), order_by), self.keys)
 
     def build(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -175,13 +175,14 @@ def rejected(records: DataFrame) -> DataFrame:
 def spread_extra_columns(records: DataFrame, most: int = 100) -> DataFrame:
     """Move the `most` used names of `extra_columns` into text columns of their own.
 
-    Any others stay in the map, as do names that differ from a column's in case alone. A data line
-    that was taken for a header can therefore not make the table arbitrarily wide.
+    Any others stay in the map, so that data lines taken for headers cannot make the table
+    arbitrarily wide. So do names that could clash: those that differ from a column's in case alone,
+    and those that start with an underscore, like the library's working columns.
     """
     uses = records.select(F.explode(F.map_keys("extra_columns")).alias("name")).groupBy("name")
     taken, names = {name.lower() for name in records.columns}, []
     for name, _ in uses.count().orderBy(F.desc("count"), "name").take(most):
-        if name.lower() not in taken:
+        if name.lower() not in taken and not name.startswith("_"):
             taken.add(name.lower())
             names.append(name)
     own = {name: F.try_element_at("extra_columns", F.lit(name)) for name in names}

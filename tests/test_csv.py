@@ -58,6 +58,12 @@ def test_line_order_holds_when_a_file_is_read_in_many_splits(spark, tmp_path):
         assert_rows(lines, [(1, "n"), *[(n + 2, str(n)) for n in range(5000)]])
 
 
+def test_lines_of_any_length_are_split_whole(spark):
+    lines = frame(spark, "line string", [('"' + 'x""' * 100_000 + '"',), ('"",' * 100_000,)])
+    fields = lines.select(csv_lines.split_fields("line").alias("fields"))
+    assert_rows(fields.selectExpr("size(fields)", "len(fields[0])"), [(1, 200_000), (100_001, 0)])
+
+
 def test_files_are_cleaned_in_the_order_given_each_by_its_own_header(spark, tmp_path):
     first, second, output = tmp_path / "z.csv", tmp_path / "a.csv", str(tmp_path / "out")
     first.write_text(',trans_num,amt,channel\n0,t1,1.5,web\n\n1,t2,oops,web\n2,"t3,3\n3,t4\n')
