@@ -113,6 +113,8 @@ class Table:
         The folder shares the number of the last commit in it, which leaves batch ids free.
         """
         current = self._current_commits()
+        if not current:
+            raise FileNotFoundError(f"there is no table at {self.path}")
         if len(current) != 1 or current[0].label not in _WHOLE:
             self._write(self.read(), "compacted", current[-1].number)
         return self._current_commits()[0].path

@@ -30,13 +30,19 @@ def _drain(job, stream):
             query.stop()
 
 
+def _two_deliveries():
+    """The awkward feed in two parts, each stored in reverse order."""
+    feed = sorted(awkward.tables(seed=1)["txn_feed"], key=lambda row: row["feed_no"])
+    return feed[:200][::-1], feed[200:][::-1]
+
+
 def _run_with_a_stop(spark, job, inbox, stop_after):
     """Deliver the awkward feed in two parts, with a stop during the second."""
-    feed = sorted(awkward.tables(seed=1)["txn_feed"], key=lambda row: row["feed_no"])
+    first, second = _two_deliveries()
     inbox.mkdir()
-    awkward.write_table(inbox / "0.parquet", "txn_feed", feed[:200][::-1])
+    awkward.write_table(inbox / "0.parquet", "txn_feed", first)
     _drain(job, watch_feed(spark, str(inbox)))
-    awkward.write_table(inbox / "1.parquet", "txn_feed", feed[200:][::-1])
+    awkward.write_table(inbox / "1.parquet", "txn_feed", second)
     with pytest.raises(StreamingQueryException), stop_after_commit(f"/{stop_after}/commit"):
         _drain(job, watch_feed(spark, str(inbox)))
     _drain(job, watch_feed(spark, str(inbox)))
@@ -92,6 +98,24 @@ def test_alerts_resume_and_set_messages_aside(spark, awkward_dir, tmp_path, kind
     assert_matches_sql(job.set_aside.read().select("feed_no", "reason"), unfit, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "kind, name",
+    [
+        (alerts.CardSessions, "stream_card_sessions"),
+        (alerts.ChargesAfterFraud, "stream_charges_after_fraud"),
+    ],
+)
+def test_a_stream_goes_on_from_compacted_tables(spark, awkward_dir, tmp_path, kind, name):
+    job, inbox = kind(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, part in enumerate(_two_deliveries()):
+        awkward.write_table(inbox / f"{number}.parquet", "txn_feed", part)
+        _drain(job, watch_feed(spark, str(inbox)))
+        job.admitted.compact()
+        job.results.compact()
+    assert_matches_sql(job.result(), all_sql()[name], awkward_dir)
+
+
 def _deliver_one_by_one(spark, job, inbox, uses):
     """Send a batch per (minutes after noon of the use, and of its arrival) of one card."""
     inbox.mkdir()
