@@ -7,7 +7,7 @@ is therefore whole, however the job that wrote it ended.
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -49,6 +49,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def writing(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file that does not exist yet, and yield a function that appends bytes to it."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        yield stream.write
+    finally:
+        stream.close()
+
+
 class TemporaryFolder:
     """A new folder with a unique name, which is removed when the application ends."""
 
