@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.scratch import checkpoint, stage
+from starmart.scratch import stage, stage_and_count
 
 # Scores are saved this often, which bounds both the plan and the work lost with an executor.
 _STEPS_PER_SAVE = 3
@@ -20,11 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes logarithmically many (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges = stage(edges)
+    edges, remaining = stage_and_count(edges)
     merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_least_neighbours(edges, seed=len(merges))))
-        edges = stage(_merge_nodes(edges, merges[-1]))
+    while remaining or not merges:
+        merges.append(stage(_least_neighbours(edges, seed=len(merges))))
+        edges, remaining = stage_and_count(_merge_nodes(edges, merges[-1]))
 
     leaders = merges.pop()
     while merges:
@@ -45,7 +45,7 @@ def groups_by_shared_keys(claims: DataFrame, member: str, keys: Sequence[str]) -
         .where("a < _last")
     )
     links = lookup(claims, anchors, keys, how="inner").select("a", F.col(member).alias("b"))
-    leaders = checkpoint(connected_components(links.where("a != b")))
+    leaders = stage(connected_components(links.where("a != b")))
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.session import is_local
@@ -18,14 +19,14 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starmart-")
+        folder = storage.TemporaryFolder(spark, tempfile.gettempdir(), "starmart").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -41,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that the block makes at its end, so that a stream leaves none."""
+    """Remove the scratch folders that a block or a decorated job makes, when it ends."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
@@ -64,6 +65,12 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like `stage`, and count the rows while they are written."""
+    written = Observation()
+    return stage(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Its lineage stays, so lost parts are recomputed."""

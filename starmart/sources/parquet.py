@@ -15,6 +15,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read the latest complete output at `path`, even if its job stopped while swapping it in."""
+    return spark.read.parquet(storage.finish_swap(spark, path))
+
+
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table at `path`, building it first unless an earlier run finished it."""
     if storage.exists(spark, path):

@@ -101,22 +101,31 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     under a hidden name. A folder that holds anything but a finished output is refused, so a
     mistyped path does no harm.
     """
-    names = list_names(spark, folder)
+    names = list_names(spark, finish_swap(spark, folder))
     if names and _SUCCESS_MARKER not in names:
         raise FileExistsError(f"{folder} exists and is not the output of an earlier run")
     with _draft_of(spark, folder) as draft:
         yield draft
     file_system, marker = _resolve(spark, posixpath.join(draft, _SUCCESS_MARKER))
     file_system.createNewFile(marker)
-    if exists(spark, folder):
-        rename(spark, folder, _hidden_sibling(folder, "replaced"))
-    rename(spark, draft, folder)
+    rename(spark, draft, _hidden_sibling(folder, "ready"))
+    finish_swap(spark, folder)
+
+
+def finish_swap(spark: SparkSession, folder: str) -> str:
+    """Put a complete output in its place if its job stopped short of that; return `folder`."""
+    ready = _hidden_sibling(folder, "ready")
+    if exists(spark, ready):
+        if exists(spark, folder):
+            rename(spark, folder, _unique_sibling(folder, "replaced"))
+        rename(spark, ready, folder)
+    return folder
 
 
 @contextmanager
 def _draft_of(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a new, unique path, and remove what the block wrote there if it fails."""
-    draft = _hidden_sibling(folder, "draft")
+    draft = _unique_sibling(folder, "draft")
     try:
         yield draft
     except Exception:
@@ -127,7 +136,10 @@ def _draft_of(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def _hidden_sibling(folder: str, state: str) -> str:
     parent, name = posixpath.split(folder.rstrip("/"))
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     # Spark skips names that start with an underscore, unless they hold an equals sign.
-    hidden = f"_{state}-{name.replace('=', '-')}-{stamp}-{uuid.uuid4().hex[:8]}"
-    return posixpath.join(parent, hidden)
+    return posixpath.join(parent, f"_{state}-{name.replace('=', '-')}")
+
+
+def _unique_sibling(folder: str, state: str) -> str:
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{_hidden_sibling(folder, state)}-{stamp}-{uuid.uuid4().hex[:8]}"
