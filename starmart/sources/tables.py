@@ -1,10 +1,12 @@
 """Parquet tables that change by adding folders, never by rewriting them.
 
-Each change is a partition folder such as `commit=0000000007-append`, which appears in one rename.
-A change costs as much as the rows it touches, a reader never meets half of one, and a job that
-is stopped leaves the table as it was. A table has one writer at a time.
+Each change is a folder such as `commit=0000000007-append`, which appears in one rename. A change
+costs as much as the rows it touches, and a reader never meets half of one. A partitioned table has
+a folder of commits per day or month, so the same holds for each partition by itself, and no job
+lists or rewrites the partitions that it does not reach. A table has one writer at a time.
 """
 
+from collections.abc import Container, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import storage
-from starmart.operators.joins import unmatched
-from starmart.operators.ordering import keep_first
 
+_PART_PREFIX = "part="
 _PREFIX = "commit="
-# The labels of commits that hold a whole table.
+# The labels of commits that hold a whole table or partition.
 _WHOLE = ("snapshot", "compacted")
 
 
@@ -50,22 +51,33 @@ def _commit_path(spark: SparkSession, folder: str, label: str, number: int | Non
     return f"{folder}/{_PREFIX}{number:010d}-{label}"
 
 
+class Contents(NamedTuple):
+    """The paths of a table's current commits. Only the `changed` ones can be hit by `upserts`."""
+
+    settled: list[str]
+    changed: list[str]
+    upserts: list[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table made of its last snapshot and the appends and upserts since.
 
     `key` identifies a row for upserts. With a `schema`, a table without commits reads as empty.
-    Every write returns the rows of its commit. A write with a `batch_id` happens at most once,
-    which makes it safe in a micro-batch that is run again.
+    `partition` is a SQL expression that gives all versions of a row one integer, and the snapshots
+    of partitions are cut into files by ranges of `cluster_by`. Every write returns the rows that it
+    committed. One with a `batch_id` happens at most once, so a micro-batch can be run again.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
     schema: str | None = None
+    partition: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table, or the whole of each partition that they fall into."""
         return self._write(rows, "snapshot", batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -75,62 +87,151 @@ class Table:
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, withdrawn: DataFrame | None = None
     ) -> DataFrame:
-        """Add `rows` in place of any with the same key, and take out the `withdrawn` keys."""
+        """Add `rows` in place of any with the same key, and take out the `withdrawn` rows."""
         changes = rows.withColumn("_live", F.lit(True))
         if withdrawn is not None:
-            gone = withdrawn.select(*self.key, F.lit(False).alias("_live"))
+            gone = withdrawn.withColumn("_live", F.lit(False))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         return self._write(changes, "upsert", batch_id).where("_live").drop("_live")
 
-    def read(self) -> DataFrame:
-        """Return the current rows; later commits do not change the result."""
-        current = self._current_commits()
-        if not current and not self.schema:
+    def read(self, parts: Container[int] | None = None, before: int | None = None) -> DataFrame:
+        """Return the current rows; later commits do not change the result.
+
+        `parts` limits it to some partitions, and `before` to what earlier batches committed.
+        """
+        settled, changed, upserts = self.contents(parts, before)
+        if not (settled or changed or self.schema):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        plain = [commit.path for commit in current if commit.label != "upsert"]
-        upserts = [commit.path for commit in current if commit.label == "upsert"]
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(*plain)
+        schema = self.schema or self.spark.read.parquet([*settled, *changed][0]).schema.toDDL()
+
+        def files(paths: list[str], columns: str = schema) -> DataFrame:
+            scan = self.spark.read.schema(columns).parquet(*paths)
+            return scan if paths else scan.limit(0)
+
+        rows = files(settled)
         if not upserts:
             return rows
+        return self.spark.sql(
+            self._merge_sql(rows.columns),
+            settled=rows,
+            changed=files(changed),
+            upserts=files(upserts, f"{schema}, _live boolean").select("*", "_metadata.file_path"),
+        )
 
-        reader = self.spark.read.schema(f"{rows.schema.toDDL()}, _live boolean, commit string")
-        changes = reader.option("basePath", self.path).parquet(*upserts)
-        latest = keep_first(changes, self.key, [F.desc("commit"), F.desc("_live")])
-        changed = latest.where("_live").drop("_live", "commit")
-        if not plain:
-            return changed
-        return unmatched(rows, changes, self.key, match_nulls=True).unionByName(changed)
-
-    def follow(self) -> DataFrame:
-        """Stream the appended rows of a table that has a `schema`."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.path}/{_PREFIX}*-append")
+    def as_sql(self) -> str:
+        """A SQL query for what `read` returns now, from a table that has a snapshot."""
+        settled, changed, upserts = self.contents()
 
-    def compact(self) -> str:
-        """Fold any changes into one plain Parquet folder, and return its path.
+        def files(paths: list[str], columns: str = "*") -> str:
+            scan = f"SELECT {columns} FROM parquet.`{self.pattern(paths or settled or changed)}`"
+            return f"({scan})" if paths else f"({scan} LIMIT 0)"
 
-        The folder shares the number of the last commit in it, which leaves batch ids free.
+        if not upserts:
+            return files(settled)
+        return self._merge_sql(self.read().columns).format(
+            settled=files(settled),
+            changed=files(changed),
+            upserts=files(upserts, "*, _metadata.file_path"),
+        )
+
+    def contents(self, parts: Container[int] | None = None, before: int | None = None) -> Contents:
+        """The commits that `read` uses."""
+        found = Contents([], [], [])
+        for folder in self._folders(parts).values():
+            current = _current_commits(self.spark, folder, before)
+            upserts = [commit.path for commit in current if commit.label == "upsert"]
+            plain = [commit.path for commit in current if commit.label != "upsert"]
+            (found.changed if upserts else found.settled).extend(plain)
+            found.upserts.extend(upserts)
+        return found
+
+    def pattern(self, paths: Sequence[str]) -> str:
+        """One absolute file pattern for some of the table's commits."""
+        names = ",".join(path.removeprefix(f"{self.path}/") for path in paths)
+        root = storage.qualified(self.spark, self.path)
+        return f"{root}/{{{names}}}" if len(paths) > 1 else f"{root}/{names}"
+
+    def compact(self) -> list[str]:
+        """Fold the commits of each partition that has several, and return the plain folders.
+
+        A new folder shares the number of the last commit in it, which leaves batch ids free.
         """
-        current = self._current_commits()
-        if not current:
+        for part, folder in self._folders().items():
+            current = _current_commits(self.spark, folder)
+            if current and current[-1].label not in _WHOLE:
+                rows = self.read([part])
+                path = _commit_path(self.spark, folder, "compacted", current[-1].number)
+                _write_commit(rows.orderBy(*self.cluster_by) if self.cluster_by else rows, path)
+        if not (folders := self.contents().settled):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        if len(current) != 1 or current[0].label not in _WHOLE:
-            self._write(self.read(), "compacted", current[-1].number)
-        return self._current_commits()[0].path
-
-    def _current_commits(self) -> list[Commit]:
-        found = commits(self.spark, self.path)
-        found.sort(key=lambda commit: (commit.number, commit.label == "compacted"))
-        wholes = [index for index, commit in enumerate(found) if commit.label in _WHOLE]
-        return found[max(wholes, default=0) :]
+        return folders
+
+    def _folders(self, parts: Container[int] | None = None) -> dict[int | None, str]:
+        if not self.partition:
+            return {None: self.path}
+        folders = {
+            int(name.removeprefix(_PART_PREFIX)): f"{self.path}/{name}"
+            for name in storage.list_names(self.spark, self.path)
+            if name.startswith(_PART_PREFIX)
+        }
+        return {part: path for part, path in folders.items() if parts is None or part in parts}
+
+    def _merge_sql(self, columns: Sequence[str]) -> str:
+        own, key = ", ".join(f"`{name}`" for name in columns), ", ".join(self.key)
+        same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in self.key)
+        newest = "split_part(file_path, '/', -2) DESC, _live DESC"
+        rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {newest}) AS _rank"
+        return f"""
+            SELECT {own} FROM {{settled}}
+            UNION ALL
+            SELECT {own} FROM {{changed}} earlier ANTI JOIN {{upserts}} later ON {same_key}
+            UNION ALL
+            SELECT {own} FROM (SELECT *, {rank} FROM {{upserts}}) WHERE _rank = 1 AND _live
+        """
 
     def _write(self, rows: DataFrame, label: str, batch_id: int | None) -> DataFrame:
-        path = _commit_path(self.spark, self.path, label, batch_id)
-        if storage.exists(self.spark, path):
-            # A stream commits its state only if the batch is computed, be it for nothing.
-            rows.write.format("noop").mode("append").save()
+        if self.partition:
+            paths = self._write_partitions(rows, label, batch_id)
         else:
-            with storage.creating(self.spark, path) as draft:
-                rows.write.parquet(draft)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            paths = [_write_commit(rows, _commit_path(self.spark, self.path, label, batch_id))]
+        return self.spark.read.schema(rows.schema).parquet(*paths)
+
+    def _write_partitions(self, rows: DataFrame, label: str, batch_id: int | None) -> list[str]:
+        """Write all partitions in one job, then commit each that lacks this batch."""
+        dealt = rows.withColumn("part", F.expr(self.partition))
+        if self.cluster_by and label in _WHOLE:
+            dealt = dealt.orderBy("part", *self.cluster_by)
+        draft, paths = storage.TemporaryFolder(self.spark, self.path, "_draft"), []
+        try:
+            written = f"{draft.path}/rows"
+            dealt.write.partitionBy("part").parquet(written)
+            names = storage.list_names(self.spark, written)
+            for name in (name for name in names if name.startswith(_PART_PREFIX)):
+                paths.append(_commit_path(self.spark, f"{self.path}/{name}", label, batch_id))
+                if not storage.exists(self.spark, paths[-1]):
+                    storage.make_folder(self.spark, f"{self.path}/{name}")
+                    storage.rename(self.spark, f"{written}/{name}", paths[-1])
+        finally:
+            draft.remove()
+        if not (self.schema or self._folders()):
+            # An empty file records the columns.
+            folder = f"{self.path}/{_PART_PREFIX}0"
+            _write_commit(rows.limit(0), _commit_path(self.spark, folder, label, batch_id))
+        return paths
+
+
+def _current_commits(spark: SparkSession, folder: str, before: int | None = None) -> list[Commit]:
+    found = [one for one in commits(spark, folder) if before is None or one.number < before]
+    found.sort(key=lambda commit: (commit.number, commit.label == "compacted"))
+    wholes = [index for index, commit in enumerate(found) if commit.label in _WHOLE]
+    return found[max(wholes, default=0) :]
+
+
+def _write_commit(rows: DataFrame, path: str) -> str:
+    if storage.exists(rows.sparkSession, path):
+        # A stream commits its state only if the batch is computed, be it for nothing.
+        rows.write.format("noop").mode("append").save()
+    else:
+        with storage.creating(rows.sparkSession, path) as draft:
+            rows.write.parquet(draft)
+    return path

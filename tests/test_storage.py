@@ -4,9 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from starmart import scratch, storage
-from starmart.sources.parquet import write_once, write_parquet
+from starmart.session import concurrently
+from starmart.sources.parquet import read_parquet, write_once, write_parquet
 from starmart.sources.tables import Table
 from tests.compare import assert_rows, frame
+from tests.faults import Stopped, stop_after_commit
 
 SCHEMA = "id int, note string"
 
@@ -26,6 +28,18 @@ def test_a_failed_write_leaves_the_old_output(spark, tmp_path):
     assert_rows(spark.read.parquet(path), [(0,)])
 
 
+@pytest.mark.parametrize("step", ["/_ready-", "/_replaced-"])
+def test_a_swap_that_was_stopped_half_way_is_finished(spark, tmp_path, step):
+    path = str(tmp_path / "out")
+    write_parquet(spark.range(1), path)
+    with pytest.raises(Stopped), stop_after_commit(step):
+        write_parquet(spark.range(5, 6), path)
+    assert_rows(read_parquet(spark, path), [(5,)])
+    with pytest.raises(Stopped), stop_after_commit(step):
+        write_parquet(spark.range(6, 7), path)
+    assert_rows(write_parquet(spark.range(7, 8), path), [(7,)])
+
+
 def test_a_folder_that_is_no_output_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -50,7 +64,7 @@ def test_a_table_applies_its_commits_in_order(spark, tmp_path):
 
     expected = [(1, "newest"), (3, "new"), (4, "added"), (None, "new")]
     assert_rows(table.read(), expected)
-    assert_rows(spark.read.parquet(table.compact()), expected)
+    assert_rows(spark.read.parquet(*table.compact()), expected)
     assert_rows(table.read(), expected)
     assert_rows(before, [(1, "old"), (2, "old"), (None, "old")])
 
@@ -66,10 +80,22 @@ def test_a_batch_is_written_once_also_across_a_compaction(spark, tmp_path):
     assert_rows(table.read(), [(0, "row"), (1, "row"), (2, "row")])
 
 
+def test_a_batch_that_stopped_between_two_partitions_is_completed(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ("id",), SCHEMA, partition="id div 10")
+    table.append(frame(spark, SCHEMA, [(1, "old"), (11, "old"), (21, "old")]), 0)
+    changes = frame(spark, SCHEMA, [(1, "new"), (11, "new")])
+    with pytest.raises(Stopped), stop_after_commit("-upsert"):
+        table.upsert(changes, 1)
+    assert_rows(table.read([0, 2], before=1), [(1, "old"), (21, "old")])
+    assert_rows(table.upsert(changes, 1), [(1, "new"), (11, "new")])
+    for rows in (table.read(), spark.sql(table.as_sql())):
+        assert_rows(rows, [(1, "new"), (11, "new"), (21, "old")])
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = scratch.scratch_folder(spark, "test")
     with scratch.scratch_scope():
-        passing = scratch.scratch_folder(spark, "test")
+        [passing] = concurrently(spark, lambda name: scratch.scratch_folder(spark, name), ["test"])
         assert Path(passing).parent == Path(scratch.shared_folder(spark))
     assert storage.exists(spark, lasting) and not storage.exists(spark, passing)
 
