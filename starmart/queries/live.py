@@ -9,7 +9,7 @@ from starmart.scratch import scratch_folder
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest
 from starmart.streaming.feed import FEED_SCHEMA, CleanFeed, QualityMonitor, StarLoad
-from starmart.streaming.replay import clock_slack, replay
+from starmart.streaming.replay import replay
 
 _DELIVERIES = 3
 
@@ -63,6 +63,4 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
 
 
 def _replay_alerts(kind: type[alerts.AlertJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, delivery = _feed(spark, data_dir)
-    job = kind(spark, scratch_folder(spark, "stream"), clock_slack=clock_slack(feed, delivery))
-    return replay(job, feed, delivery)
+    return replay(kind(spark, scratch_folder(spark, "stream")), *_feed(spark, data_dir))

@@ -1,14 +1,16 @@
 """Live totals and alerts by transaction time.
 
-Each job has two stages. The first admits the first timely message of each transaction and sets
-untimely or unnumbered ones aside. The second follows the admitted table and upserts the results
-that changed, so they are current after every batch, with windows and sessions that are still open.
+A job admits the first timely message of each transaction, and sets untimely or unnumbered ones
+aside. Each batch then brings the stored results that it touches up to date, so they are current
+after every batch, with windows and sessions that are still open. Nothing is ever forgotten, and so
+no admitted row comes too late. Tables are partitioned by day, and a batch reads only the days that
+it can reach.
 """
 
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,34 +28,21 @@ from starmart.streaming.jobs import StreamJob
 # A message is timely if it arrives within this time of its transaction, before or after.
 TIMELY = timedelta(hours=24)
 
-# A watermark starts in 1970 and takes all earlier times for late, so windows run 2,000 years ahead.
-_CLOCK_SHIFT = micros(timedelta(days=730_485))
 _ADMITTED_SCHEMA = (
-    f"trans_num string, cc_num bigint, category string, {TIME} timestamp_ntz, day date,"
+    f"feed_no bigint, trans_num string, cc_num bigint, category string, {TIME} timestamp_ntz,"
     " amt decimal(20,2), is_fraud boolean"
 )
+_COUNTS = ("transactions", "fraud_transactions")
+_LAST_DAY = 2**31
 
 
 class AlertJob(StreamJob):
-    """The first stage, which all alerts share.
-
-    `clock_slack` is how far `received_at` may run backwards from one batch to a later one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interval: str = "0 seconds",
-        clock_slack: timedelta = timedelta(hours=2),
-    ):
-        super().__init__(spark, folder, interval)
-        self.clock_slack = clock_slack
+    """The admission of messages, which all alerts share."""
 
     @property
     def admitted(self) -> Table:
         """The first timely message of each transaction."""
-        return self.table("admitted", _ADMITTED_SCHEMA)
+        return self.table("admitted", _ADMITTED_SCHEMA, by_day_of=TIME)
 
     @property
     def set_aside(self) -> Table:
@@ -63,48 +52,37 @@ class AlertJob(StreamJob):
     @property
     @abstractmethod
     def results(self) -> Table:
-        """The table that the second stage keeps."""
+        """The table that `fold` keeps."""
 
     @abstractmethod
-    def follow(self, admitted: DataFrame) -> StreamingQuery:
-        """Start the second stage on the stream of admitted rows."""
+    def fold(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        """Bring the results up to date with newly admitted rows, which fall on `days`."""
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         timely = F.abs(to_micros("received_at") - to_micros(TIME)) <= micros(TIMELY)
         reason = F.when(timely, F.when(F.isnull("trans_num"), "unnumbered")).otherwise("untimely")
         marked = stream.withColumn("reason", reason)
         eligible = marked.where("reason IS NULL").select(
-            "feed_no",
-            "trans_num",
-            "cc_num",
-            "category",
-            TIME,
-            F.col(TIME).cast("date").alias("day"),
+            *["feed_no", "trans_num", "cc_num", "category", TIME],
             cents("amt").alias("amt"),
             F.expr("is_fraud <=> 1 AS is_fraud"),
         )
-        counted = count_arrivals(eligible, "trans_num")
         return [
-            self.run("admit", counted, self.admitted.append, first_arrivals),
+            self.run("admit", count_arrivals(eligible, "trans_num"), self._admit, first_arrivals),
             self.run("set_aside", marked.where("reason IS NOT NULL"), self.set_aside.append),
-            self.follow(self.admitted.follow()),
         ]
 
     def result(self) -> DataFrame:
         return self.results.read()
 
-    def with_watermark(self, admitted: DataFrame) -> DataFrame:
-        """Add `instant`, the time as Spark's windows need it, under a watermark that drops nothing.
-
-        One admitted row can be a day early and the next a day late, but no further apart.
-        """
-        delay = 2 * TIMELY + self.clock_slack
-        timed = admitted.withColumn("instant", F.timestamp_micros(to_micros(TIME) + _CLOCK_SHIFT))
-        return timed.withWatermark("instant", f"{delay // timedelta(seconds=1) + 1} seconds")
+    def _admit(self, firsts: DataFrame, batch_id: int) -> None:
+        batch = self.admitted.append(firsts, batch_id)
+        if days := batch.selectExpr(self.admitted.partition).distinct().collect():
+            self.fold(batch, {day for (day,) in days}, batch_id)
 
 
 class HourlyFraud(AlertJob):
-    """Spend and fraud per clock hour and category."""
+    """Spend and fraud per clock hour and category. A batch adds its totals to those of its days."""
 
     @property
     def results(self) -> Table:
@@ -112,22 +90,28 @@ class HourlyFraud(AlertJob):
             "hours",
             "hour_start timestamp_ntz, category string,"
             " transactions bigint, fraud_transactions bigint, total_amt decimal(30,2)",
-            key=("hour_start", "category"),
+            by_day_of="hour_start",
         )
 
-    def follow(self, admitted: DataFrame) -> StreamingQuery:
+    def fold(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        hour = from_micros(slot(TIME, timedelta(hours=1))).alias("hour_start")
+        entries = batch.select(hour, "category", *_ones(), F.col("amt").alias("total_amt"))
         hours = (
-            self.with_watermark(admitted)
-            .groupBy(F.window("instant", "1 hour"), "category")
-            .agg(*_counts(), money_total("amt").alias("total_amt"))
+            entries.unionByName(self.results.read(days, before=batch_id))
+            .groupBy("hour_start", "category")
+            .agg(*_sums(), money_total("total_amt").alias("total_amt"))
         )
-        return self.run("hours", _with_window_start(hours, "hour_start"), self.results.upsert)
+        self.results.replace(hours, batch_id)
 
 
 class CardBursts(AlertJob):
-    """Cards used several times within an hour, looked at every quarter of an hour."""
+    """Cards used several times within an hour, looked at every quarter of an hour.
+
+    Most windows never become a burst, so they are not stored. A batch counts those that it touches
+    afresh from the admitted rows.
+    """
 
-    WINDOW, SLIDE, MIN_TRANSACTIONS = "60 minutes", "15 minutes", 3
+    WINDOW, SLIDE, MIN_TRANSACTIONS = timedelta(minutes=60), timedelta(minutes=15), 3
 
     @property
     def results(self) -> Table:
@@ -136,22 +120,26 @@ class CardBursts(AlertJob):
             "cc_num bigint, window_start timestamp_ntz,"
             " transactions bigint, fraud_transactions bigint",
             key=("cc_num", "window_start"),
+            by_day_of="window_start",
         )
 
-    def follow(self, admitted: DataFrame) -> StreamingQuery:
-        bursts = (
-            self.with_watermark(admitted.where("cc_num IS NOT NULL"))
-            .groupBy("cc_num", F.window("instant", self.WINDOW, self.SLIDE))
-            .agg(*_counts())
-            .where(F.col("transactions") >= self.MIN_TRANSACTIONS)
-        )
-        return self.run("bursts", _with_window_start(bursts, "window_start"), self.results.upsert)
+    def fold(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        near = _on_cards_of(batch, self.admitted.read(_shifted(days, -1, 0, 1)))
+        windows = self._in_windows(near).groupBy(*self.results.key).agg(*_sums())
+        touched = self._in_windows(batch).select(*self.results.key).distinct()
+        bursts = windows.where(F.col("transactions") >= self.MIN_TRANSACTIONS)
+        self.results.upsert(matched(bursts, touched, self.results.key), batch_id)
+
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        latest = from_micros(slot(TIME, self.SLIDE))
+        starts = [latest - step * self.SLIDE for step in range(self.WINDOW // self.SLIDE)]
+        return rows.select("cc_num", F.explode(F.array(*starts)).alias("window_start"), *_ones())
 
 
 class CardSessions(AlertJob):
     """Each card's shopping sessions, which end after half an hour of quiet.
 
-    Spark's session windows show a session only once the watermark has closed it, two days later.
+    Spark's session windows show a session only once a watermark has closed it, two days later.
     Instead, each batch merges its rows with the stored sessions that they can reach.
     """
 
@@ -159,20 +147,28 @@ class CardSessions(AlertJob):
 
     @property
     def results(self) -> Table:
-        # With `last_day` in the key, a filter on it reaches the scan and skips old files.
+        # With `last_day` in the key, a session that grows past midnight leaves its old partition.
         return self.table(
             "sessions",
             "cc_num bigint, first_time timestamp_ntz, last_time timestamp_ntz,"
             " transactions bigint, total_amt decimal(30,2), last_day date",
             key=("cc_num", "first_time", "last_day"),
+            by_day_of="last_day",
         )
 
-    def follow(self, admitted: DataFrame) -> StreamingQuery:
-        return self.run("sessions", admitted.where("cc_num IS NOT NULL"), self._merge)
-
     def result(self) -> DataFrame:
         return self.results.read().drop("last_day")
 
+    def fold(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        batch = batch.where("cc_num IS NOT NULL")
+        recent = self.results.read(range(min(days) - 1, _LAST_DAY), before=batch_id)
+        reach = batch.groupBy("cc_num").agg((F.min(TIME) - self.GAP).alias("since"))
+        reached = lookup(recent, reach, ["cc_num"], how="inner").where("last_time >= since")
+        spans = self._slots(batch).unionByName(reached.drop("last_day", "since"))
+        sessions = _join_spans(number_sessions(spans, ["cc_num"], self.GAP, "span"))
+        dated = sessions.withColumn("last_day", F.col("last_time").cast("date"))
+        self.results.upsert(dated, batch_id, withdrawn=reached.drop("since"))
+
     def _slots(self, batch: DataFrame) -> DataFrame:
         points = batch.selectExpr(
             "cc_num",
@@ -181,17 +177,7 @@ class CardSessions(AlertJob):
             "1 AS transactions",
             "amt AS total_amt",
         )
-        return _join_spans(points.withColumn("part", slot("first_time", self.GAP)))
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        horizon = _first_day(batch, F.col(TIME) - self.GAP)
-        recent = self.results.read().where(F.col("last_day") >= horizon)
-        reach = batch.groupBy("cc_num").agg((F.min(TIME) - self.GAP).alias("since"))
-        reached = lookup(recent, reach, ["cc_num"], how="inner").where("last_time >= since")
-        spans = self._slots(batch).unionByName(reached.drop("last_day", "since"))
-        sessions = _join_spans(number_sessions(spans, ["cc_num"], self.GAP, "part"))
-        dated = sessions.withColumn("last_day", F.col("last_time").cast("date"))
-        self.results.upsert(dated, batch_id, withdrawn=reached)
+        return _join_spans(points.withColumn("span", slot("first_time", self.GAP)))
 
 
 class ChargesAfterFraud(AlertJob):
@@ -201,50 +187,50 @@ class ChargesAfterFraud(AlertJob):
     afresh for its own rows, and for the earlier charges of cards that it reports a fraud on.
     """
 
-    WITHIN = timedelta(hours=24)
-
     @property
     def results(self) -> Table:
         return self.table(
             "alerts",
-            "trans_num string, cc_num bigint, earlier_frauds bigint, last_fraud_time timestamp_ntz",
+            f"trans_num string, cc_num bigint, {TIME} timestamp_ntz,"
+            " earlier_frauds bigint, last_fraud_time timestamp_ntz",
             key=("trans_num",),
+            by_day_of=TIME,
         )
 
-    def follow(self, admitted: DataFrame) -> StreamingQuery:
-        return self.run("alerts", admitted.where("cc_num IS NOT NULL"), self._recount)
+    def result(self) -> DataFrame:
+        return self.results.read().drop(TIME)
 
-    def _recount(self, batch: DataFrame, batch_id: int) -> None:
-        horizon = _first_day(batch, F.col(TIME) - self.WITHIN)
-        recent = self.admitted.read().where(F.col("day") >= horizon)
+    def fold(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        batch = batch.where("cc_num IS NOT NULL")
         onsets = batch.where("is_fraud").groupBy("cc_num").agg(F.min(TIME).alias("onset"))
-        overtaken = lookup(recent, onsets, ["cc_num"], how="inner").where(f"{TIME} > onset")
-        charges = batch.unionByName(overtaken.drop("onset")).distinct()
-        frauds = matched(recent.where("is_fraud"), batch.select("cc_num").distinct(), ["cc_num"])
-        self.results.upsert(charges_after_fraud(charges, frauds, self.WITHIN), batch_id)
+        later = lookup(self.admitted.read(_shifted(days, 0, 1)), onsets, ["cc_num"], how="inner")
+        charges = batch.unionByName(later.where(f"{TIME} > onset").drop("onset")).distinct()
+        frauds = _on_cards_of(batch, self.admitted.read(_shifted(days, -1, 0, 1)).where("is_fraud"))
+        self.results.upsert(charges_after_fraud(charges, frauds, timedelta(days=1)), batch_id)
+
+
+def _ones() -> list[Column]:
+    return [F.expr("1 AS transactions"), F.expr("int(is_fraud) AS fraud_transactions")]
+
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
-def _counts() -> list[Column]:
-    return [F.count("*").alias("transactions"), F.count_if("is_fraud").alias("fraud_transactions")]
 
+def _shifted(days: set[int], *steps: int) -> set[int]:
+    return {day + step for day in days for step in steps}
 
-def _with_window_start(windows: DataFrame, name: str) -> DataFrame:
-    start = from_micros(F.unix_micros("window.start") - _CLOCK_SHIFT)
-    return windows.withColumn(name, start).drop("window")
+
+def _on_cards_of(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    return matched(rows, batch.select("cc_num").distinct(), ["cc_num"])
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
-    """Make one span of those with the same card and `part`."""
-    joined = spans.groupBy("cc_num", "part").agg(
+    """Make one span of those with the same card and `span`."""
+    joined = spans.groupBy("cc_num", "span").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("transactions").alias("transactions"),
         money_total("total_amt").alias("total_amt"),
     )
-    return joined.drop("part")
-
-
-def _first_day(rows: DataFrame, moment: Column) -> Column:
-    """The earliest day as a literal, which a Parquet scan can filter by."""
-    day = rows.agg(F.unix_date(F.min(moment).cast("date"))).first()[0]
-    return F.date_from_unix_date(F.lit(day))
+    return joined.drop("span")

@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import ColumnOrName, as_column
 
 
-def count_arrivals(stream: DataFrame, key: ColumnOrName) -> DataFrame:
-    """Mix the messages with their keys' running counts, for a query in update mode."""
+def count_arrivals(
+    stream: DataFrame, key: ColumnOrName, known: DataFrame | None = None
+) -> DataFrame:
+    """Mix the messages with their keys' running counts, for a query in update mode.
+
+    `known` streams keys that are to count as seen before.
+    """
     messages = stream.select(as_column(key).alias("key"), F.struct("*").alias("message"))
-    counts = messages.groupBy("key").agg(F.count("*").alias("ever"))
+    keys = messages.select("key") if known is None else messages.select("key").union(known)
+    counts = keys.groupBy("key").agg(F.count("*").alias("ever"))
     return messages.unionByName(counts, allowMissingColumns=True)
 
 

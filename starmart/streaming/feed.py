@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.columns import named, quoted
 from starmart.functions.numbers import total
 from starmart.model import CUSTOMERS, FEED_TYPES, MERCHANTS, TIME, TRANSACTION_COLUMNS, Star
-from starmart.operators.joins import not_yet_in
 from starmart.operators.reshape import nan_to_null, select_columns, union_all
 from starmart.plans.star import FACT_COLUMNS, FACT_INPUTS, attach_ids, split_time
 from starmart.scratch import persisted, stage
+from starmart.sources.parquet import write_once
 from starmart.sources.tables import Table
 from starmart.streaming.arrivals import arrivals, count_arrivals, first_arrivals
 from starmart.streaming.jobs import StreamJob, schema_of, watch_parquet
@@ -47,7 +47,8 @@ class CleanFeed(StreamJob):
 class StarLoad(StreamJob):
     """Turn new transactions into fact rows, against a star that stands still.
 
-    A card or merchant that the star lacks leaves a null id, and is noted in `unmatched`.
+    A card or merchant that the star lacks leaves a null id, and is noted in `unmatched`. The star's
+    transaction numbers enter the stream's state with the first batch, and are never read again.
     """
 
     def __init__(self, star: Star, folder: str, interval: str = "0 seconds"):
@@ -56,7 +57,7 @@ class StarLoad(StreamJob):
 
     @property
     def received(self) -> Table:
-        """The first message of each transaction with the natural keys behind its ids."""
+        """The first message of each new transaction, with the natural keys behind its ids."""
         columns = ("feed_no", *FACT_INPUTS)
         return self.table("received", schema_of({name: FEED_TYPES[name] for name in columns}))
 
@@ -85,17 +86,22 @@ class StarLoad(StreamJob):
         def load(firsts: DataFrame, batch_id: int) -> None:
             # A stateful query runs without adaptive execution. Read back from their table, the rows
             # are joined with it, and with their size known.
-            saved = self.received.append(firsts, batch_id)
-            new = not_yet_in(saved, self.star.transactions, {"trans_num": "transaction_id"})
+            new = self.received.append(firsts, batch_id)
             with persisted(split_time(attach_ids(new, customers, merchants))) as rows:
                 self._write(rows, batch_id)
 
         numbered = stream.where("trans_num IS NOT NULL").select("feed_no", *FACT_INPUTS)
-        return [self.run("load", count_arrivals(numbered, "trans_num"), load, first_arrivals)]
+        counted = count_arrivals(numbered, "trans_num", self._standing_keys())
+        return [self.run("load", counted, load, first_arrivals)]
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
+    def _standing_keys(self) -> DataFrame:
+        path = f"{self.folder}/standing_keys"
+        write_once(self.spark, path, lambda: self.star.transactions.select("transaction_id"))
+        return watch_parquet(self.spark, path, "transaction_id string")
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         self.facts.append(select_columns(rows, FACT_COLUMNS), batch_id)
         unknown = union_all(

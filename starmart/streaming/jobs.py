@@ -1,12 +1,11 @@
 """What all streaming jobs share: their shape, and how their queries are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.errors import ReconciliationError
 from starmart.scratch import scratch_scope
 from starmart.session import default_settings, is_local
 from starmart.sources.tables import Table
@@ -14,15 +13,13 @@ from starmart.sources.tables import Table
 BatchHandler = Callable[[DataFrame, int], object]
 
 # Used unless the session says otherwise. State holds a key per transaction ever seen, so it belongs
-# on disk, not on the heap. No job waits for a watermark to emit, so none needs empty batches.
+# on disk, not on the heap.
 _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_CHECK_SECONDS = 30
 
 
 def schema_of(types: Mapping[str, str]) -> str:
@@ -40,25 +37,10 @@ def watch_parquet(
     return reader.parquet(folder)
 
 
-def check_nothing_dropped(queries: Iterable[StreamingQuery]) -> None:
-    """Fail if a recent batch came too late for its watermark, which Spark only counts."""
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        raise ReconciliationError(
-            f"{dropped} windows got rows after they were forgotten; replay with more clock_slack"
-        )
-
-
 def supervise(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait until a query ends, fails or drops rows, and then stop the others."""
+    """Wait until a query ends or fails, and then stop the others."""
     try:
-        while not spark.streams.awaitAnyTermination(_CHECK_SECONDS):
-            check_nothing_dropped(queries)
+        spark.streams.awaitAnyTermination()
     finally:
         for query in queries:
             query.stop()
@@ -78,15 +60,18 @@ class StreamJob(ABC):
 
     @abstractmethod
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Start the job's queries. Each comes before those that read its output."""
+        """Start the job's queries."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result so far."""
 
-    def table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", key, schema)
+    def table(
+        self, name: str, schema: str, key: tuple[str, ...] = (), by_day_of: str | None = None
+    ) -> Table:
+        """One of the job's tables, if wanted with a partition per day since 1970 of a column."""
+        partition = by_day_of and f"unix_date(date({by_day_of}))"
+        return Table(self.spark, f"{self.folder}/{name}", key, schema, partition)
 
     def run(
         self,

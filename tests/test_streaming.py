@@ -4,20 +4,21 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from starmart.errors import ReconciliationError
+from starmart import storage
 from starmart.model import TIME
 from starmart.queries import all_sql
 from starmart.queries.dataset import Dataset
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest, watch_csv
 from starmart.streaming.feed import CleanFeed, QualityMonitor, StarLoad, watch_feed
-from starmart.streaming.jobs import check_nothing_dropped
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_after_commit
 
 NOON = datetime(2024, 1, 5, 12)
+DAY = 24 * 60
 
 
 def _drain(job, stream):
@@ -43,7 +44,8 @@ def _run_with_a_stop(spark, job, inbox, stop_after):
     awkward.write_table(inbox / "0.parquet", "txn_feed", first)
     _drain(job, watch_feed(spark, str(inbox)))
     awkward.write_table(inbox / "1.parquet", "txn_feed", second)
-    with pytest.raises(StreamingQueryException), stop_after_commit(f"/{stop_after}/commit"):
+    first_commit = f"/{stop_after}/(part=.*/)?commit"
+    with pytest.raises(StreamingQueryException), stop_after_commit(first_commit):
         _drain(job, watch_feed(spark, str(inbox)))
     _drain(job, watch_feed(spark, str(inbox)))
 
@@ -81,13 +83,14 @@ def test_star_load_resumes_and_sets_unknown_members_aside(spark, awkward_dir, tm
     "kind, stop_after, name",
     [
         (alerts.HourlyFraud, "admitted", "stream_hourly_fraud"),
+        (alerts.HourlyFraud, "hours", "stream_hourly_fraud"),
         (alerts.CardBursts, "bursts", "stream_card_bursts"),
         (alerts.CardSessions, "sessions", "stream_card_sessions"),
         (alerts.ChargesAfterFraud, "set_aside", "stream_charges_after_fraud"),
     ],
 )
 def test_alerts_resume_and_set_messages_aside(spark, awkward_dir, tmp_path, kind, stop_after, name):
-    job = kind(spark, str(tmp_path / "job"), clock_slack=timedelta(days=2000))
+    job = kind(spark, str(tmp_path / "job"))
     _run_with_a_stop(spark, job, tmp_path / "inbox", stop_after)
     assert_matches_sql(job.result(), all_sql()[name], awkward_dir)
     unfit = f"""
@@ -117,20 +120,18 @@ def test_a_stream_goes_on_from_compacted_tables(spark, awkward_dir, tmp_path, ki
 
 
 def _deliver_one_by_one(spark, job, inbox, uses):
-    """Send a batch per (minutes after noon of the use, and of its arrival) of one card."""
-    inbox.mkdir()
+    """Start the job and send a batch per (minutes after noon of a fraud, and of its arrival)."""
+    inbox.mkdir(exist_ok=True)
     queries = job.start(watch_feed(spark, str(inbox)))
     try:
-        for number, (used, received) in enumerate(uses):
+        for number, (used, received) in enumerate(uses, start=len(list(inbox.iterdir()))):
             times = {TIME: used, "received_at": received}
             row = {name: NOON + timedelta(minutes=minutes) for name, minutes in times.items()}
-            row.update(feed_no=number, trans_num=f"t{number}", cc_num=1)
+            row.update(feed_no=number, trans_num=f"t{number}", cc_num=1, is_fraud=1)
             awkward.write_table(inbox / "_next", "txn_feed", [row])
             (inbox / "_next").rename(inbox / f"{number}.parquet")
             for query in queries:
                 query.processAllAvailable()
-        check_nothing_dropped(queries)
-        return queries[-1].lastProgress
     finally:
         for query in queries:
             query.stop()
@@ -142,19 +143,54 @@ def test_a_delayed_row_joins_two_sessions(spark, tmp_path):
     assert_rows(job.result().drop("total_amt"), [(1, NOON, NOON + timedelta(hours=1), 3)])
 
 
-def test_the_watermark_frees_old_windows_but_drops_no_timely_row(spark, tmp_path):
-    day = 24 * 60
-    job = alerts.HourlyFraud(spark, str(tmp_path / "job"), clock_slack=timedelta(0))
-    uses = [(day, 0), (0, 0), (-day, 0), (9 * day, 9 * day), (9 * day, 9 * day)]
-    progress = _deliver_one_by_one(spark, job, tmp_path / "inbox", uses)
+def test_rows_a_full_day_early_or_late_are_counted(spark, tmp_path):
+    job = alerts.HourlyFraud(spark, str(tmp_path / "job"))
+    uses = [(DAY, 0), (0, 0), (-DAY, 0), (9 * DAY, 9 * DAY), (9 * DAY, 9 * DAY)]
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", uses)
     assert_rows(job.result().select("transactions"), [(1,), (1,), (1,), (2,)])
-    assert progress.stateOperators[0].numRowsTotal == 1
 
 
-def test_a_clock_that_runs_back_too_far_is_an_error(spark, tmp_path):
-    job, week = alerts.HourlyFraud(spark, str(tmp_path / "job")), 7 * 24 * 60
-    with pytest.raises(ReconciliationError, match="clock_slack"):
-        _deliver_one_by_one(spark, job, tmp_path / "inbox", [(week, week), (week, week), (0, 0)])
+def test_hours_count_a_row_whose_clock_runs_back_a_week_after_a_restart(spark, tmp_path):
+    job = alerts.HourlyFraud(spark, str(tmp_path / "job"))
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(7 * DAY, 7 * DAY)] * 2)
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(0, 0)])
+    hours = job.result().select("hour_start", "transactions")
+    assert_rows(hours, [(NOON, 1), (NOON + timedelta(days=7), 2)])
+
+
+def test_a_burst_over_midnight_is_completed_a_week_later_after_a_restart(spark, tmp_path):
+    job = alerts.CardBursts(spark, str(tmp_path / "job"))
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(690, 690), (749, 749), (7 * DAY,) * 2])
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(700, 700)])
+    assert_rows(job.result(), [(1, NOON + timedelta(minutes=690), 3, 3)])
+
+
+@pytest.mark.parametrize("kind", [alerts.CardSessions, alerts.ChargesAfterFraud])
+def test_a_late_batch_lists_and_opens_no_more_than_an_early_one(spark, tmp_path, monkeypatch, kind):
+    job, touched, per_batch = kind(spark, str(tmp_path / "job")), [], []
+    list_names, parquet, fold = storage.list_names, DataFrameReader.parquet, job.fold
+
+    def counted_fold(*arguments):
+        touched.clear()
+        fold(*arguments)
+        per_batch.append(sum("set_aside" not in path for path in touched))
+
+    monkeypatch.setattr(storage, "list_names", lambda *a: touched.append(a[1]) or list_names(*a))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *a: touched.extend(a[1:]) or parquet(*a))
+    monkeypatch.setattr(job, "fold", counted_fold)
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(n * DAY, n * DAY) for n in range(5)])
+    assert len(per_batch) == 5 and 0 < per_batch[-1] <= per_batch[1]
+
+
+def test_the_standing_transactions_are_read_only_once(spark, awkward_dir, tmp_path):
+    known = [{"transaction_id": "t1"}, {"transaction_id": "t2"}]
+    standing = awkward.write_table(tmp_path / "standing.parquet", "wh_transactions", known)
+    star = Dataset(spark, awkward_dir).warehouse()
+    job = StarLoad(star._replace(transactions=spark.read.parquet(standing)), str(tmp_path / "job"))
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(0, 0)])
+    (tmp_path / "standing.parquet").write_text("spoilt on purpose")
+    _deliver_one_by_one(spark, job, tmp_path / "inbox", [(0, 0)] * 3)
+    assert_rows(job.result().select("trans_num"), [("t0",), ("t3",)])
 
 
 def test_times_before_1970_are_not_late(spark, tmp_path):
