@@ -9,9 +9,9 @@ join shuffles of its own, and it is used here whether or not nulls are meant to
 Only the left side can be split, so the right side must hold each key once, or nearly so.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
@@ -19,9 +19,6 @@ from starmart.operators.reshape import rename_columns, require_columns
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-# A filter has at most 2^22 words. With 40 million keys it lets about 5% of other rows through.
-_FILTER_SIZE_BITS = 22
-
 
 def lookup(
     df: DataFrame,
@@ -65,33 +62,13 @@ def flag_matched(df: DataFrame, table: DataFrame, on: JoinKeys, flag: str) -> Da
     return lookup(df, keys, on).withColumn(flag, F.isnotnull(flag))
 
 
-def possibly_matched(history: DataFrame, batch: DataFrame, on: JoinKeys) -> DataFrame:
-    """Narrow a huge table, without a shuffle, to the rows whose key a batch has and a few others.
+def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """`unmatched` for a saved batch with unique keys and a far larger history.
 
-    The batch's keys set bits in a Bloom filter, kept as a table of 64-bit words. Unlike the keys,
-    it has a fixed greatest size; a larger batch only lets more rows through. The key columns must
-    have the same types on both sides.
+    The history is first narrowed to the batch's keys, so it is scanned but not shuffled for as long
+    as Spark finds the batch small enough to broadcast.
     """
-    keys = _key_names(on)
-    word, bits = _filter_bits(keys.values())
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _filter_bits(keys)
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(words), all_set, "left_semi")
-
-
-def not_yet_in(batch: DataFrame, history: DataFrame, on: JoinKeys) -> DataFrame:
-    """`unmatched` for a batch and a far larger history, which is scanned but hardly shuffled."""
-    keys = _key_names(on)
-    backwards = {theirs: ours for ours, theirs in keys.items()}
-    return unmatched(batch, possibly_matched(history, batch, backwards), keys)
-
-
-def _filter_bits(names: Iterable[str]) -> tuple[Column, Column]:
-    """The word of the filter that a key falls into, and its three bits there."""
-    hashed = f"xxhash64({', '.join(map(quoted, names))})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
-    return F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_SIZE_BITS})"), F.expr(bits)
+    return unmatched(batch, matched(history.select(key), batch, [key]), [key])
 
 
 def _key_names(on: JoinKeys) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Keeping a warehouse current from the feed, without renumbering or rewriting what it holds.
 
-Each job works out what its table lacks and commits just that, in one step. Running it again, also
-after a stop, finds nothing left to do. Each returns the rows that it wrote.
+Each job works out what its table lacks and commits just that. Run again after a stop, it does what
+is left, and otherwise nothing. Each returns the rows that it wrote.
 """
 
 from collections.abc import Sequence
@@ -20,12 +20,12 @@ from starmart.model import (
 from starmart.operators import constraints
 from starmart.operators.constraints import TableSpec
 from starmart.operators.dimensions import Dimension, calendar
-from starmart.operators.joins import lookup, not_yet_in, possibly_matched, unmatched
+from starmart.operators.joins import lookup, not_yet_in, unmatched
 from starmart.operators.ordering import keep_first, with_ordinal
 from starmart.operators.reshape import rename_columns
 from starmart.plans.star import attach_ids, split_time
 from starmart.plans.warehouse import Warehouse
-from starmart.scratch import checkpoint, stage
+from starmart.scratch import checkpoint, scratch_scope, stage
 from starmart.session import concurrently
 from starmart.sources.tables import Table
 
@@ -71,6 +71,7 @@ def extend_calendar(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return table.append(_shaped_like(absent, existing))
 
 
+@scratch_scope()
 def append_transactions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Extend the dimensions, then append the first loadable message of each unknown transaction.
 
@@ -85,13 +86,14 @@ def append_transactions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     loadable = _usable(split_time(feed), _UNKEYED_TRANSACTION, [*CUSTOMERS.keys, *MERCHANTS.keys])
     firsts = stage(keep_first(loadable, ["transaction_id"], ["feed_no"]))
     facts = attach_ids(
-        not_yet_in(firsts, existing, ["transaction_id"]),
+        not_yet_in(firsts, existing, "transaction_id"),
         CUSTOMERS.lowest_ids(warehouse.table("customer").read()),
         MERCHANTS.lowest_ids(warehouse.table("merchant").read()),
     )
     return table.append(_shaped_like(facts, existing))
 
 
+@scratch_scope()
 def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Give stored transactions the last valid amount and the last valid flag sent for them."""
     table = warehouse.table("transactions")
@@ -101,9 +103,8 @@ def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
             _last_valid(feed, "is_fraud").alias("sent_flag"),
         )
     )
-    key = {"transaction_id": "trans_num"}
     corrected = (
-        lookup(possibly_matched(table.read(), corrections, key), corrections, key, how="inner")
+        lookup(table.read(), corrections, {"transaction_id": "trans_num"}, how="inner")
         .where("sent_amt != amt OR sent_flag != is_fraud")
         .withColumn("amt", F.coalesce("sent_amt", "amt"))
         .withColumn("is_fraud", F.coalesce("sent_flag", "is_fraud"))

@@ -9,10 +9,11 @@ from starmart.functions.columns import all_present
 from starmart.functions.numbers import cents, money_total
 from starmart.model import TIME, Star
 from starmart.operators.joins import not_yet_in
-from starmart.operators.ordering import keep_first
+from starmart.operators.ordering import keep_first, range_bucket
 from starmart.operators.sketches import distinct_estimate, distinct_sketch
 from starmart.plans.reports import grain
 from starmart.plans.star import with_dimensions
+from starmart.scratch import scratch_scope, stage
 from starmart.sources.parquet import write_parquet
 from starmart.sources.tables import commits, committing
 
@@ -51,24 +52,33 @@ class MonthlySummary:
         latest = commits(spark, self.path)[-1]
         return spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{latest.path}/totals")
 
-    def fold(self, batch: DataFrame) -> None:
-        """Count the first message of each new transaction under its own month, however late."""
-        spark = batch.sparkSession
-        firsts = keep_first(batch.where("trans_num IS NOT NULL"), ["trans_num"], ["feed_no"])
-        folded = [f"{c.path}/counted" for c in commits(spark, self.path) if c.label == "batch"]
-        counted = spark.read.schema("trans_num string").parquet(*folded)
-        known = counted.union(self.star.transactions.select("transaction_id"))
-        new = not_yet_in(firsts, known, ["trans_num"]).select(
+    @scratch_scope()
+    def fold(self, feed: DataFrame, batches: int = 1) -> None:
+        """Count the first message of each new transaction under its own month, however late.
+
+        The known keys are scanned once. What is new is then committed in so many batches, in order
+        of arrival, and none of them reads more than its own rows and the latest totals.
+        """
+        spark = feed.sparkSession
+        messages = feed.where("trans_num IS NOT NULL").select(
+            "feed_no",
             "trans_num",
             F.col(TIME).cast("date").alias("full_date"),
             "category",
             (F.col("is_fraud") == 1).alias("is_fraud"),
             cents("amt").alias("amt"),
         )
-        with committing(spark, self.path, "batch") as draft:
-            new.write.parquet(f"{draft}/counted")
-            saved = spark.read.schema(new.schema).parquet(f"{draft}/counted")
-            _sum_up(self.read().unionByName(_entries(saved))).write.parquet(f"{draft}/totals")
+        firsts = stage(keep_first(messages, ["trans_num"], ["feed_no"]))
+        folded = [f"{c.path}/counted" for c in commits(spark, self.path) if c.label == "batch"]
+        counted = spark.read.schema("trans_num string").parquet(*folded)
+        known = counted.union(self.star.transactions.select("transaction_id"))
+        new = stage(not_yet_in(firsts, known, "trans_num"))
+        batch = range_bucket(new, "feed_no", batches)
+        for number in range(batches):
+            rows = new.where(batch == number)
+            with committing(spark, self.path, "batch") as draft:
+                rows.write.parquet(f"{draft}/counted")
+                _sum_up(self.read().unionByName(_entries(rows))).write.parquet(f"{draft}/totals")
 
 
 def store_customer_sketches(star: Star, path: str) -> DataFrame:

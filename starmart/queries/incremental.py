@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import flag_matched
-from starmart.operators.ordering import range_bucket
 from starmart.plans import audits, card_activity, incremental
 from starmart.plans.summaries import MonthlySummary
 from starmart.plans.warehouse import Warehouse
@@ -62,9 +61,7 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     star, feed = data.warehouse("date", "merchant"), data.table("txn_feed")
     summary = MonthlySummary.open(star, scratch_folder(spark, "summary"))
-    batch = range_bucket(feed, "feed_no", _FEED_BATCHES)
-    for number in range(_FEED_BATCHES):
-        summary.fold(feed.where(batch == number))
+    summary.fold(feed, _FEED_BATCHES)
     return summary.read()
 
 

@@ -26,7 +26,8 @@ def test_nulls_match_nothing_by_default(rows, table):
     on = {"shop": "name"}
     assert_rows(joins.matched(rows, table, on), [("a", "x")])
     assert_rows(joins.unmatched(rows, table, on), [("", "y"), (None, "z")])
-    assert_rows(joins.not_yet_in(rows, table, on), [("", "y"), (None, "z")])
+    history = table.withColumnRenamed("name", "shop")
+    assert_rows(joins.not_yet_in(rows, history, "shop"), [("", "y"), (None, "z")])
 
 
 @pytest.mark.parametrize("join", [joins.lookup, joins.matched, joins.unmatched])
@@ -38,16 +39,16 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, nothing_is_sma
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
-@pytest.mark.parametrize("size_bits, most_rows", [(22, 2010), (8, 8000), (1, 50_000)])
-def test_a_full_filter_lets_more_rows_through_but_loses_none(
-    spark, nothing_is_small, monkeypatch, size_bits, most_rows
-):
-    monkeypatch.setattr(joins, "_FILTER_SIZE_BITS", size_bits)
-    history, batch = spark.range(50_000), spark.range(48_000, 50_003)
-    narrowed = joins.possibly_matched(history, batch, ["id"])
-    assert "SortMergeJoin" not in plan_of(narrowed)
-    assert 2000 <= narrowed.count() <= most_rows
-    assert_rows(joins.not_yet_in(batch, history, ["id"]), [(50_000,), (50_001,), (50_002,)])
+def test_a_large_batch_is_checked_against_history_without_a_broadcast(spark, nothing_is_small):
+    new = joins.not_yet_in(spark.range(48_000, 50_003), spark.range(50_000), "id")
+    assert "Broadcast" not in plan_of(new)
+    assert_rows(new, [(50_000,), (50_001,), (50_002,)])
+
+
+def test_history_is_not_shuffled_for_a_small_batch(spark):
+    history = spark.range(10**9).selectExpr("string(id) AS key")
+    plan = plan_of(joins.not_yet_in(frame(spark, "key string", [("7",)]), history, "key"))
+    assert "LeftSemi, BuildRight" in plan
 
 
 def test_a_mistyped_column_is_an_error(rows):
