@@ -111,6 +111,8 @@ TRANSACTIONS_TABLE = TableSpec(
         Field("merch_lat", "NUMERIC(9,6)"),
         Field("merch_long", "NUMERIC(9,6)"),
     ],
+    # By month, so that folding in a correction rewrites no more than that.
+    partition="nvl(date_id div 100, 0)",
     # A filter on the day then skips most files. The key lets a busy day span several.
     cluster_by=("date_id", "transaction_id"),
 )

@@ -62,8 +62,8 @@ class Field:
 
     @property
     def spark_ddl(self) -> str:
-        """The column's definition in Spark SQL, which has no keys and keeps times as text."""
-        stored = "CHAR(8)" if self.kind == "TIME" else self.sql_type
+        """The column's definition in Spark SQL: no keys, times as text, and text never padded."""
+        stored = {"TIME": "VARCHAR(8)", "CHAR": f"VAR{self.sql_type}"}.get(self.kind, self.sql_type)
         required = self.not_null or self.primary_key
         return Field(self.name, stored, not_null=required, default=self.default).standard_ddl
 
@@ -93,6 +93,13 @@ class Field:
             return F.when(number.isin(0, 1), number == 1)
         return F.col(self.name).try_cast(self.sql_type)
 
+    def as_key(self, source_type: str) -> Column:
+        """The value as keys are compared: text that spells one number, like 1 and 01, is equal."""
+        value = F.col(self.name)
+        if source_type != "string" or self.kind in ("CHAR", "VARCHAR"):
+            return value
+        return F.coalesce(value.try_cast("bigint").cast("string"), value)
+
     def breaks(self, rule: str, source_type: str) -> Column:
         """True where the value breaks one of the field's `rules`."""
         if rule == "not_null":
@@ -104,10 +111,11 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table. Its files are cut by ranges of the `cluster_by` columns, if any."""
+    """A declared table, with the `partition` expression and the order that its files follow."""
 
     name: str
     fields: Sequence[Field]
+    partition: str | None = None
     cluster_by: Sequence[str] = ()
 
     @property
@@ -175,8 +183,9 @@ def mark_bad_values(aligned: DataFrame, spec: TableSpec) -> DataFrame:
 
 def mark_shared_keys(marked: DataFrame, spec: TableSpec) -> DataFrame:
     """Fault every row whose key another row has too. This outranks any other fault."""
-    counts = marked.groupBy(spec.key).agg(F.count("*").alias("_rows"))
-    flagged = flag_matched(marked, counts.where("_rows > 1"), [spec.key], "_shared")
+    keyed = marked.withColumn("_id", _as_key(marked, spec, spec.key))
+    counts = keyed.groupBy("_id").agg(F.count("*").alias("_rows"))
+    flagged = flag_matched(keyed, counts.where("_rows > 1"), ["_id"], "_shared").drop("_id")
     return flagged.withColumn("fault", F.expr("IF(_shared, 'primary_key', fault)")).drop("_shared")
 
 
@@ -184,10 +193,12 @@ def mark_orphans(
     marked: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Fault sound rows with a foreign key that the loaded `parents` lack. Null keys pass."""
+    types = dict(marked.dtypes)
     for column, parent in spec.foreign_keys.items():
         orphan = F.when(F.isnotnull(column) & ~F.col("_found"), "foreign_key")
-        marked = flag_matched(marked, parents[parent], [column], "_found")
-        marked = marked.withColumn("fault", F.coalesce("fault", orphan)).drop("_found")
+        keyed = marked.withColumn("_id", spec.field(column).converted(types[column]))
+        marked = flag_matched(keyed, parents[parent], {"_id": column}, "_found")
+        marked = marked.withColumn("fault", F.coalesce("fault", orphan)).drop("_id", "_found")
     return marked
 
 
@@ -207,7 +218,7 @@ def count_value_violations(
 
 def count_key_violations(aligned: DataFrame, spec: TableSpec) -> DataFrame:
     """Count the rows with a null key and those beyond the first of each key."""
-    surplus = F.count("*") - F.count_distinct(spec.key)
+    surplus = F.count("*") - F.count_distinct(_as_key(aligned, spec, spec.key))
     return aggregate_rows(aligned, [_finding(spec, spec.key, "primary_key", surplus)])
 
 
@@ -227,18 +238,23 @@ def key_usage(aligned: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     """Count `child_rows` and `parent_rows` per foreign key (`column_name`) and id (`value`).
 
     Both sides meet in one aggregation instead of a join, so a hot id is combined before the
-    shuffle and the child table is scanned once for all its keys.
+    shuffle and the child table is scanned once for all its keys. Ids that came as text stay text,
+    so that one that is no number is reported like any other.
     """
-    children = long_form(aligned, list(spec.foreign_keys), "bigint")
-    members = union_all(
-        long_form(parents[parent], [column], "bigint")
-        for column, parent in spec.foreign_keys.items()
-    )
-    both = union_all([children.withColumn("child", F.lit(True)), members])
+    sides = [(aligned, list(spec.foreign_keys))]
+    sides += [(parents[parent], [column]) for column, parent in spec.foreign_keys.items()]
+    keys = [df.select([_as_key(df, spec, name) for name in names]) for df, names in sides]
+    common = "string" if any(kind == "string" for df in keys for _, kind in df.dtypes) else "bigint"
+    children, *members = (long_form(df, df.columns, common) for df in keys)
+    both = union_all([children.withColumn("child", F.lit(True)), *members])
     return both.groupBy("column_name", "value").agg(
         F.count("child").alias("child_rows"), F.count_if(F.isnull("child")).alias("parent_rows")
     )
 
 
+def _as_key(df: DataFrame, spec: TableSpec, name: str) -> Column:
+    return spec.field(name).as_key(dict(df.dtypes)[name]).alias(name)
+
+
 def _finding(spec: TableSpec, column: str, rule: str, violations: Column) -> dict:
     return {"table_name": spec.name, "column_name": column, "rule": rule, "violations": violations}

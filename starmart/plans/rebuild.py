@@ -3,40 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.errors import ReconciliationError
 from starmart.model import CUSTOMERS, INPUT_ORDER, MERCHANTS, TIME, Star
 from starmart.operators.dimensions import calendar
 from starmart.operators.reshape import union_all
-from starmart.plans.cleaning import clean, read_history
+from starmart.plans.cleaning import CsvOptions, clean, read_history
 from starmart.plans.star import fact_table
 from starmart.plans.warehouse import Warehouse, load_release
+from starmart.scratch import scratch_scope
 from starmart.session import concurrently
 from starmart.sources.parquet import write_once
 from starmart.sources.tables import commits, committing
 
 
+@scratch_scope()
 def rebuild_warehouse(
-    spark: SparkSession, input_paths: Sequence[str], root: str, *, multiline: bool = False
+    spark: SparkSession, input_paths: Sequence[str], root: str, csv: CsvOptions = CsvOptions()
 ) -> Warehouse:
     """Clean the history, build its star and publish it as the warehouse's next release.
 
     Stages are saved under `root/builds`, in a folder named after the state of the input files. A
     restart therefore reuses the stages that were finished, while changed input starts afresh.
     """
-    build = _fingerprint(spark, input_paths)
+    build = _fingerprint(spark, input_paths, csv)
     releases = commits(spark, root)
     if not releases or releases[-1].label != build:
         stages = f"{root}/builds/{build}"
         cleaned = write_once(
-            spark,
-            f"{stages}/cleaned",
-            lambda: clean(read_history(spark, input_paths, multiline=multiline)),
+            spark, f"{stages}/cleaned", lambda: clean(read_history(spark, input_paths, csv))
         )
         star = _saved_star(cleaned, stages)
         with committing(spark, root, build) as draft:
             release = Warehouse(spark, draft)
-            load_release(star, release, keys_are_unique=True)
+            load_release(star, release, from_build=True)
             _check_nothing_lost(cleaned, release)
     return Warehouse.open(spark, root)
 
@@ -59,14 +60,14 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash the order, names, sizes and times of the input files, without reading them."""
+def _fingerprint(spark: SparkSession, paths: Sequence[str], csv: CsvOptions) -> str:
+    """Hash the order, names, sizes and times of the input files, and how they are to be read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = union_all(
         reader.load(path).selectExpr(f"xxhash64({index}, path, length, modificationTime) AS state")
         for index, path in enumerate(paths)
     )
-    return files.selectExpr("hex(coalesce(bit_xor(state), 0))").first()[0]
+    return files.select(F.hex(F.xxhash64(F.bit_xor("state"), F.lit(repr(csv))))).first()[0]
 
 
 def _saved_star(cleaned: DataFrame, stages: str) -> Star:

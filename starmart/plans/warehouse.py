@@ -5,19 +5,20 @@ publishes it with one rename, so readers never meet tables of two different load
 """
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import storage
+from starmart.errors import ReconciliationError
 from starmart.functions.numbers import money_total
 from starmart.model import DIMENSION_TABLES, TRANSACTIONS_TABLE, WAREHOUSE_TABLES, Star
 from starmart.operators import constraints
 from starmart.operators.constraints import TableSpec
 from starmart.operators.joins import lookup, unmatched
 from starmart.operators.reshape import union_all
-from starmart.scratch import checkpoint
+from starmart.scratch import scratch_scope, stage_and_count
 from starmart.session import concurrently
 from starmart.sources.tables import Table, commits, committing
 
@@ -47,7 +48,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of date, customer, merchant and transactions."""
-        return Table(self.spark, f"{self.path}/{name}", (WAREHOUSE_TABLES[name].key,))
+        spec, path = WAREHOUSE_TABLES[name], f"{self.path}/{name}"
+        return Table(self.spark, path, (spec.key,), None, spec.partition, spec.cluster_by)
 
     def quarantine(self, name: str) -> Table:
         """The rows that the load kept out of a table, as they came, with their `fault`."""
@@ -77,24 +79,31 @@ class Warehouse:
     def register(self, prefix: str = "starmart") -> str:
         """Declare the tables in the SQL catalog, and return the name of their database.
 
-        Every state of every release gets a database of its own, so a query never sees a mix. A
-        table with incremental changes is compacted first.
+        No row is written: a table is declared over its current folders, or as a view of them while
+        it has corrections that are not compacted. Every state of every release gets a database of
+        its own, so a query never sees a mix.
         """
-        locations = {
-            name: storage.qualified(self.spark, self.table(name).compact())
-            for name in WAREHOUSE_TABLES
-        }
-        digest = hashlib.sha256(" ".join(locations.values()).encode()).hexdigest()
-        database = f"{prefix}_{digest[:12]}"
-        home = storage.qualified(self.spark, f"{self.path}/catalog/{database}")
+        root = storage.qualified(self.spark, self.path)
+        contents = {name: self.table(name).contents() for name in reversed(WAREHOUSE_TABLES)}
+        database = f"{prefix}_{hashlib.sha256(f'{root} {contents}'.encode()).hexdigest()[:12]}"
+        home = f"{root}/catalog/{database}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{home}}", home=home)
-        for name, spec in WAREHOUSE_TABLES.items():
-            columns = ", ".join(field.spark_ddl for field in spec.fields)
+
+        def declare(spec: TableSpec) -> None:
+            table, name = self.table(spec.name), f"IF NOT EXISTS {database}.{spec.name}"
+            if contents[spec.name].upserts:
+                self.spark.sql(f"CREATE VIEW {name} AS {table.as_sql()}")
+                return
+            # A copy may store its ids wider than they are declared.
+            wide = {name for name, kind in table.read().dtypes if kind == "bigint"}
+            fields = [replace(f, sql_type="BIGINT") if f.name in wide else f for f in spec.fields]
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns})"
+                f"CREATE TABLE {name} ({', '.join(field.spark_ddl for field in fields)})"
                 " USING parquet OPTIONS (path {location})",
-                location=locations[name],
+                location=table.pattern(contents[spec.name].settled),
             )
+
+        concurrently(self.spark, declare, WAREHOUSE_TABLES.values())
         return database
 
 
@@ -106,25 +115,31 @@ def load_warehouse(star: Star, root: str) -> Warehouse:
     return Warehouse.open(spark, root)
 
 
-def load_release(star: Star, release: Warehouse, *, keys_are_unique: bool = False) -> None:
-    """Check every row, then write the sound ones to their table and the others to quarantine.
+@scratch_scope()
+def load_release(star: Star, release: Warehouse, *, from_build: bool = False) -> None:
+    """Check every row, then write the faulty ones to quarantine and the others to their table.
 
     Identical rows count once, and differing rows with one key all fail. Dimensions go first, and a
-    transaction fails with the member it points at. `keys_are_unique` saves the shuffles that find
-    repeats, for a star that cannot have any.
+    transaction fails with the member it points at. Raises `ReconciliationError` unless every row
+    is either loaded or rejected. A star `from_build` is saved and has no repeated key, so it is
+    neither copied nor searched for repeats.
     """
 
     def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
         rows = constraints.align(getattr(star, spec.name), spec)
-        marked = constraints.mark_bad_values(rows if keys_are_unique else rows.distinct(), spec)
-        if not keys_are_unique:
+        rows, given = (rows, rows.count()) if from_build else stage_and_count(rows.distinct())
+        marked = constraints.mark_bad_values(rows, spec)
+        if not from_build:
             marked = constraints.mark_shared_keys(marked, spec)
-        marked = checkpoint(constraints.mark_orphans(marked, spec, parents))
-        release.quarantine(spec.name).replace(marked.where("fault IS NOT NULL"))
-        sound = marked.where("fault IS NULL").drop("fault")
-        if spec.cluster_by:
-            sound = sound.orderBy(*spec.cluster_by)
-        return release.table(spec.name).replace(constraints.convert(sound, spec))
+        faulty = constraints.mark_orphans(marked, spec, parents).where("fault IS NOT NULL")
+        rejected = release.quarantine(spec.name).replace(faulty)
+        # A sound row shares its key with no other, so the rejected keys tell the two kinds apart.
+        bad_keys = rejected.select(spec.key).distinct()
+        sound = unmatched(rows, bad_keys, [spec.key], match_nulls=True)
+        loaded = release.table(spec.name).replace(constraints.convert(sound, spec))
+        if (written := loaded.select().union(rejected.select()).count()) != given:
+            raise ReconciliationError(f"{given} distinct rows of {spec.name} became {written}")
+        return loaded
 
     loaded = concurrently(release.spark, lambda spec: (spec.name, load(spec, {})), DIMENSION_TABLES)
     load(TRANSACTIONS_TABLE, dict(loaded))

@@ -1,3 +1,4 @@
+from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise, takewhile
 from pathlib import Path
@@ -7,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import MissingColumnError, ReconciliationError
-from starmart.model import TRANSACTIONS_TABLE, WAREHOUSE_TABLES
+from starmart.model import TIME, TRANSACTIONS_TABLE, WAREHOUSE_TABLES
 from starmart.operators.constraints import conform
-from starmart.plans import incremental, rebuild
+from starmart.plans import incremental, rebuild, validation, warehouse
+from starmart.plans.star import read_export
 from starmart.plans.summaries import MonthlySummary
 from starmart.plans.warehouse import Warehouse, load_warehouse
 from starmart.queries import all_sql, steps
 from starmart.queries.dataset import Dataset
+from starmart.scratch import shared_folder
+from starmart.session import default_settings
+from tests.awkward import SCHEMAS, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 from tests.examples import write_history
 from tests.faults import Stopped, stop_after_commit
@@ -33,8 +38,25 @@ def _files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-def _duckdb_scan(folder):
-    return f"read_parquet('{folder}/*.parquet', hive_partitioning = false)"
+def _duckdb_scan(folders):
+    patterns = [f"{folder}/*.parquet" for folder in folders]
+    return f"read_parquet({patterns}, hive_partitioning = false)"
+
+
+def _export_with_odd_ids(spark, folder):
+    """An export in single files. Its people are made up, and its ids are spoilt on purpose."""
+    holder, sale = "7,Ann,Lee,F,1980-01-01,Tester,1 Oak St,Town,NY,1", "12:00:00,1.5,0,0,0"
+    sales = [("t1", 1), ("t2", 2), ("t2 ", "02"), ("t3", "abc"), ("t4", "1.0"), ("t5", "")]
+    lines = {
+        "date": ["2020-01-01,20200101,2020,Q1,1,January,1,1,Wednesday"],
+        "customer": [f"{customer_id},{holder}" for customer_id in ("1", "01", "2", "3.0")],
+        "merchant": ["1,Acme,food"],
+        "transactions": [f"{key},{customer},1,20200101,{sale}" for key, customer in sales * 2],
+    }
+    for name, rows in lines.items():
+        header = ",".join(SCHEMAS[f"export_{name}"])
+        (folder / f"{name}.csv").write_text("\n".join([header, *rows]))
+    return read_export(spark, str(folder))
 
 
 def test_a_default_fills_an_absent_column_but_nothing_else_may_be_absent(spark, awkward_dir):
@@ -77,11 +99,78 @@ def test_a_database_that_enforces_keys_and_nulls_accepts_the_load(spark, awkward
                 duck.execute(f"INSERT INTO transactions {rows}")
 
 
+def test_ids_in_a_csv_export_are_compared_as_numbers(spark, tmp_path):
+    release = load_warehouse(_export_with_odd_ids(spark, tmp_path), str(tmp_path / "warehouse"))
+    outcomes = release.outcomes().where("table_name IN ('customer', 'transactions')")
+    assert dict(rows_of(outcomes.drop("table_name"))) == {
+        **dict.fromkeys(["1", "01"], "primary_key"),
+        **dict.fromkeys(["3.0", "t3", "t4"], "type_domain"),
+        **dict.fromkeys(["2", "t2", "t2 ", "t5"], "loaded"),
+        "t1": "foreign_key",
+    }
+    keys = spark.sql(f"SELECT transaction_id, customer_id FROM {release.register()}.transactions")
+    assert_rows(keys, [("t2", 2), ("t2 ", 2), ("t5", None)])
+
+
+def test_odd_ids_in_a_csv_export_are_findings(spark, tmp_path):
+    export = _export_with_odd_ids(spark, tmp_path)
+    assert_rows(
+        validation.all_violations(export).where("violations > 0"),
+        [
+            ("customer", "customer_id", "primary_key", 1),
+            ("customer", "customer_id", "type_domain", 1),
+            ("transactions", "transaction_id", "primary_key", 6),
+            ("transactions", "customer_id", "foreign_key", 4),
+            ("transactions", "customer_id", "type_domain", 4),
+        ],
+    )
+
+
+def test_one_exported_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert _export_with_odd_ids(spark, tmp_path).transactions.rdd.getNumPartitions() > 3
+        name = "Acme\n" * 50
+        (tmp_path / "merchant.csv").write_text(f'merchant_id,merchant_name\n1,"{name}"\n')
+        assert_rows(read_export(spark, str(tmp_path)).merchant, [("1", name)])
+
+
+def test_a_load_that_doubles_rows_is_not_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "unmatched", lambda rows, *_, **__: rows)
+    with pytest.raises(ReconciliationError, match="4 distinct rows of customer became 7"):
+        load_warehouse(_export_with_odd_ids(spark, tmp_path), str(tmp_path / "warehouse"))
+
+
+def test_an_update_writes_only_what_it_touches_and_sql_sees_it(spark, tmp_path):
+    scratch = set(Path(shared_folder(spark).removeprefix("file:")).glob("starmart-*"))
+    release = rebuild.rebuild_warehouse(spark, write_history(tmp_path), str(tmp_path / "warehouse"))
+    table = release.table("transactions")
+    sale = {TIME: datetime(2020, 2, 1), "amt": 2.5, "is_fraud": 0}
+    messages = [{**sale, "feed_no": n, "trans_num": f"t{n}"} for n in (1, 7)]
+    feed = spark.read.parquet(write_table(tmp_path / "feed.parquet", "txn_feed", messages))
+
+    def written_by(job):
+        before = _files(table.path)
+        job()
+        found = f"SELECT transaction_id FROM {release.register()}.transactions WHERE amt = 2.5"
+        assert before.items() <= _files(table.path).items()
+        new = spark.read.parquet(*map(str, _files(table.path).keys() - before))
+        return rows_of(new.select("transaction_id")), rows_of(spark.sql(found))
+
+    both = [("t1",), ("t7",)]
+    assert written_by(lambda: incremental.append_transactions(release, feed)) == (both[1:],) * 2
+    assert written_by(table.compact) == ([("t3",), ("t7",)], both[1:])
+    assert written_by(lambda: incremental.apply_corrections(release, feed)) == (both[:1], both)
+    assert ["part=202012" in path for path in table.contents().changed] == [True]
+    assert written_by(table.compact) == (both[:1], both)
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("starmart-*")) == scratch
+
+
 def test_each_file_of_transactions_holds_its_own_days(spark, sample_dir, tmp_path, many_slices):
     release = load_warehouse(Dataset(spark, sample_dir).export(), str(tmp_path))
-    files = release.table("transactions").read().groupBy("_metadata.file_name")
-    spans = sorted(rows_of(files.agg(F.min("date_id"), F.max("date_id")).drop("file_name")))
-    assert len(spans) == 8
+    dated = release.table("transactions").read().where("date_id IS NOT NULL")
+    files = dated.groupBy("_metadata.file_path")
+    spans = sorted(rows_of(files.agg(F.min("date_id"), F.max("date_id")).drop("file_path")))
+    assert len(spans) >= 8 and all(first // 100 == last // 100 for first, last in spans)
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
@@ -164,5 +253,5 @@ def test_a_replayed_batch_adds_nothing_to_the_summary(spark, awkward_dir, tmp_pa
     early = feed.where(f"feed_no < {2**60 + 400_000}")
     for batch in (early, early, feed):
         summary = MonthlySummary.open(standing, str(tmp_path))
-        summary.fold(batch)
+        summary.fold(batch, batches=2)
     assert_matches_sql(summary.read(), all_sql()["refresh_monthly_summary"], awkward_dir)
