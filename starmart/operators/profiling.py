@@ -18,7 +18,7 @@ from starmart.operators.reshape import (
     union_all,
     with_blank_rows,
 )
-from starmart.operators.windows import RowNumber, over_groups
+from starmart.operators.windows import RowNumber, over_slices
 from starmart.scratch import checkpoint
 
 _MOMENTS = {
@@ -132,10 +132,18 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """The exact number of `distinct_values` of each `column_name` that has any; -0 equals 0."""
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    unsigned = df.withColumns({name: F.col(quoted(name)) + 0.0 for name in floats})
+    values = frequencies(unsigned, df.columns)
+    return values.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+
+
 def ranked_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`frequencies` with each value's `position` by falling count, ties by value."""
     counts = frequencies(df, columns).withColumn("_rarity", -F.col("row_count"))
-    ranked = over_groups(counts, ["column_name"], ["_rarity", "value"], position=RowNumber())
+    ranked = over_slices(counts, ["column_name"], ["_rarity", "value"], position=RowNumber())
     return ranked.drop("_rarity")
 
 

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import named
 from starmart.functions.dates import micros, to_micros
-from starmart.operators.joins import matched, unmatched
-from starmart.operators.windows import RunningSum, over_groups
-from starmart.scratch import checkpoint
+from starmart.operators.windows import RunningSum, over_slices, split_hot_keys
 
 
 class TrailingSum(NamedTuple):
@@ -31,18 +29,9 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], time: str, **sums: Trailin
     A key that holds more than a partition's fair share of the rows takes a costlier route, which
     spreads it over many tasks.
     """
-    rows = checkpoint(df)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    all_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not all_rows or largest * partitions <= all_rows:
-        return _by_frames(rows, keys, time, sums)
-
-    # There are fewer such keys than partitions.
-    hot = F.broadcast(sizes.where(F.col("_rows") * partitions > all_rows))
-    ordinary = _by_frames(unmatched(rows, hot, keys, match_nulls=True), keys, time, sums)
-    busy = _by_events(matched(rows, hot, keys, match_nulls=True), keys, time, sums)
-    return ordinary.unionByName(busy)
+    ordinary, hot = split_hot_keys(df, keys)
+    plain = _by_frames(ordinary, keys, time, sums)
+    return plain if hot is None else plain.unionByName(_by_events(hot, keys, time, sums))
 
 
 def _by_frames(
@@ -80,5 +69,5 @@ def _by_events(
         *named(steps),
     )
     running = {name: RunningSum(step) for name, step in zip(sums, steps)}
-    swept = over_groups(events, keys, ["_at", "_reads", "_tie"], **running)
+    swept = over_slices(events, keys, ["_at", "_reads", "_tie"], **running)
     return swept.where("_reads").select("_reader.*", *sums)

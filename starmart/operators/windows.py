@@ -1,7 +1,7 @@
 """Window functions over groups of any size.
 
-`Window.partitionBy(card)` sends all rows of a card to one task. Here the rows are instead cut
-into slices of equal size along (group, order), so a large group spans many slices. Each slice is
+`Window.partitionBy(card)` sends all rows of a card to one task, which suits ordinary cards. The
+rows of hot ones are instead cut into slices of equal size along (group, order). Each slice is
 windowed by itself, and a summary per group and slice carries over what the others must know.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
-from starmart.operators.joins import lookup
-from starmart.scratch import checkpoint
+from starmart.operators.joins import lookup, matched, unmatched
+from starmart.scratch import checkpoint, stage_and_count
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -130,8 +130,33 @@ def over_groups(
 ) -> DataFrame:
     """Add a column per function, over the rows with equal `keys` in ascending `order_by`.
 
-    All columns of `df` are checkpointed, so select those that are needed first.
+    All columns of `df` are staged, so select those that are needed first.
     """
+    ordinary, hot = split_hot_keys(df, keys)
+    group = Window.partitionBy(*keys).orderBy(*order_by)
+    plain = ordinary.withColumns({name: f.within(group) for name, f in functions.items()})
+    if hot is None:
+        return plain
+    return plain.unionByName(over_slices(hot, keys, order_by, **functions))
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those, if any, of keys with more than a partition's share."""
+    rows, count = stage_and_count(df)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot, hot_keys = stage_and_count(sizes.where(F.col("_rows") > max(count // partitions, 1)))
+    if not hot_keys:
+        return rows, None
+    # There are fewer such keys than partitions.
+    hot = F.broadcast(hot)
+    return unmatched(rows, hot, keys, match_nulls=True), matched(rows, hot, keys, match_nulls=True)
+
+
+def over_slices(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **functions: WindowFunction
+) -> DataFrame:
+    """Like `over_groups`, for a few groups that may all be large."""
     ranged = df.repartitionByRange(*keys, *order_by)
     rows = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 

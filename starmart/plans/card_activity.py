@@ -96,7 +96,7 @@ def address_history(cleaned: DataFrame) -> DataFrame:
     )
     moves = rows.where(~F.equal_null("previous", F.struct(*ADDRESS_COLUMNS)))
     versions = over_groups(
-        checkpoint(moves.drop("previous", *INPUT_ORDER)),
+        moves.drop("previous", *INPUT_ORDER),
         ["cc_num"],
         ["position"],
         version_no=RowNumber(),
@@ -114,28 +114,27 @@ def address_history(cleaned: DataFrame) -> DataFrame:
 
 def fraud_episodes(cleaned: DataFrame, gap: timedelta = _DAY) -> DataFrame:
     """Group each card's frauds into episodes that end after a pause longer than `gap`."""
-    span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-    visits = checkpoint(
-        _on_a_card(cleaned)
-        .where("is_fraud = 1")
-        .withColumns({"first_time": F.col(TIME), "last_time": F.col(TIME)})
-        .groupBy("cc_num", slot(TIME, gap).alias("slot"), "merchant")
-        .agg(*span, F.count("*").alias("transactions"), F.sum(cents("amt")).alias("amt"))
-    )
-    slots = visits.groupBy("cc_num", "slot").agg(*span)
-    episodes = number_sessions(slots, ["cc_num"], gap, "episode_no")
+    frauds = stage(cleaned.where("is_fraud = 1").select("cc_num", TIME, "merchant", "amt"))
     return (
-        lookup(visits, episodes.select("cc_num", "slot", "episode_no"), ["cc_num", "slot"])
+        with_episode_numbers(frauds, gap)
         .groupBy("cc_num", "episode_no")
         .agg(
-            *span,
-            F.sum("transactions").alias("transactions"),
+            *_span(),
+            F.count("*").alias("transactions"),
             F.count_distinct("merchant").alias("merchants"),
-            money_total("amt").alias("fraud_amt"),
+            money_total(cents("amt")).alias("fraud_amt"),
         )
     )
 
 
+def with_episode_numbers(frauds: DataFrame, gap: timedelta = _DAY) -> DataFrame:
+    """Give each of the saved `frauds` the `episode_no` that it has on its card, from 1."""
+    rows = _on_a_card(frauds).withColumn("slot", slot(TIME, gap))
+    slots = rows.groupBy("cc_num", "slot").agg(*_span())
+    numbers = number_sessions(slots, ["cc_num"], gap, "episode_no").drop("first_time", "last_time")
+    return lookup(rows, numbers, ["cc_num", "slot"]).drop("slot")
+
+
 def common_purchase_points(
     cleaned: DataFrame, lookback: timedelta = timedelta(days=30), min_victims: int = 2
 ) -> DataFrame:
@@ -164,7 +163,7 @@ def charges_after_fraud(
     charges and frauds are never paired.
     """
     at = to_micros(TIME).alias("at")
-    readings = charges.select("cc_num", at, F.lit(0).alias("step"), "trans_num")
+    readings = charges.select("cc_num", at, F.lit(0).alias("step"), "trans_num", TIME)
     windows = frauds.select("cc_num", at, TIME, "trans_num").selectExpr(
         "cc_num",
         "trans_num",
@@ -179,7 +178,7 @@ def charges_after_fraud(
         last_fraud_time=RunningMax("fraud_time"),
     )
     return swept.where("NOT is_fraud AND earlier_frauds > 0").select(
-        "trans_num", "cc_num", "earlier_frauds", "last_fraud_time"
+        "trans_num", "cc_num", TIME, "earlier_frauds", "last_fraud_time"
     )
 
 
@@ -187,5 +186,9 @@ def _on_a_card(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(all_present("cc_num", TIME))
 
 
+def _span() -> list[Column]:
+    return [F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")]
+
+
 def _gap_seconds() -> Column:
     return seconds_between(f"previous.{TIME}", TIME).alias("gap_seconds")

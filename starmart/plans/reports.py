@@ -1,7 +1,8 @@
 """Spend and fraud reports over a loaded star.
 
-Transactions are totalled by their ids before any dimension is joined, so a hot card or merchant is
-combined on the map side and the joins see far fewer rows than the fact table has.
+Where a report needs only one id, transactions are totalled by it before its dimension is joined.
+A pair of ids is nearly unique and would save nothing, so those reports join first and total by
+coarse keys. Either way a hot card or merchant is combined on the map side.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,10 @@ from starmart.functions.numbers import MONEY_TOTAL, money_total, total
 from starmart.functions.text import clock_time
 from starmart.model import Star
 from starmart.operators.joins import lookup
-from starmart.operators.ordering import top_per_group, with_ordinal
+from starmart.operators.ordering import top_per_group
 from starmart.operators.quantiles import nearest_rank, ranked_values
 from starmart.operators.sketches import decimal_percentiles
+from starmart.operators.windows import GroupSum, RowNumber, RunningSum, over_slices
 from starmart.plans.star import with_dimensions
 from starmart.scratch import stage
 
@@ -43,9 +45,9 @@ def calendar_rollup(star: Star) -> DataFrame:
 
 def state_category_cube(star: Star) -> DataFrame:
     """Totals and distinct customers by holder's state and category, with all subtotals."""
-    pairs = _totals_by(star.transactions, "customer_id", "merchant_id")
+    rows = with_dimensions(star.transactions, star, merchant=["category"])
     return (
-        with_dimensions(pairs, star, customer=["state"], merchant=["category"])
+        with_dimensions(_totals_by(rows, "customer_id", "category"), star, customer=["state"])
         .cube("state", "category")
         .agg(
             grain(state_category=0b00, state=0b01, category=0b10, all=0b11),
@@ -69,25 +71,43 @@ def by_weekday_and_hour(star: Star) -> DataFrame:
 
 def by_age_and_gender(star: Star, band_years: int = 10) -> DataFrame:
     """Totals by the holder's gender and age on the day of the transaction."""
-    days = _totals_by(star.transactions, "customer_id", "date_id")
+    rows = with_dimensions(star.transactions, star, customer=["dob", "gender"], date=["full_date"])
     age = dates.age_on("full_date", "dob")
-    return (
-        with_dimensions(days, star, customer=["dob", "gender"], date=["full_date"])
-        .groupBy((age - age % band_years).alias("age_band"), "gender")
-        .agg(*_summed_totals())
-        .withColumn("fraud_rate", _fraud_rate())
-    )
+    bands = _totals_by(rows, (age - age % band_years).alias("age_band"), "gender")
+    return bands.withColumn("fraud_rate", _fraud_rate())
 
 
 def by_amount_decile(transactions: DataFrame) -> DataFrame:
-    """Ten equal bands by amount, each with the share of all fraud at or above it."""
-    narrow = transactions.select("amt", "transaction_id", "is_fraud")
-    ranked = with_ordinal(narrow, ["amt", "transaction_id"], "rank")
-    deciles = ranked.groupBy(F.expr(f"int(10 * rank div {narrow.count()}) + 1 AS decile")).agg(
-        F.min("amt").alias("min_amt"),
-        F.max("amt").alias("max_amt"),
-        F.count("*").alias("transactions"),
-        F.count_if("is_fraud").alias("fraud_transactions"),
+    """Ten equal bands by amount, each with the share of all fraud at or above it.
+
+    Equal amounts are counted together. Only the rows of the amounts that straddle two bands, nine
+    at most, are put in the order of their `transaction_id`.
+    """
+
+    def decile(rank: str) -> Column:
+        return F.expr(f"int(10 * ({rank}) div size) + 1 AS decile")
+
+    counts = ["transactions", "fraud_transactions"]
+    running = {"through": RunningSum("transactions"), "size": GroupSum("transactions")}
+    per_amount = stage(_totals_by(transactions, "amt").select("amt", *counts))
+    amounts = stage(over_slices(per_amount, [], ["amt"], **running))
+    straddles = decile("through - transactions") != decile("through - 1")
+
+    edges = amounts.where(straddles).selectExpr("amt", "through - transactions AS before", "size")
+    narrow = transactions.selectExpr(
+        "amt", "transaction_id", "1 AS transactions", "int(is_fraud) AS fraud_transactions"
+    )
+    tied = lookup(narrow, F.broadcast(edges), ["amt"], how="inner")
+    ranked = over_slices(tied, ["amt"], ["transaction_id"], place=RowNumber())
+    whole = amounts.where(~straddles).select(decile("through - 1"), "amt", *counts)
+    deciles = (
+        whole.union(ranked.select(decile("before + place - 1"), "amt", *counts))
+        .groupBy("decile")
+        .agg(
+            F.min("amt").alias("min_amt"),
+            F.max("amt").alias("max_amt"),
+            *[total(name).alias(name) for name in counts],
+        )
     )
     frauds, from_top = F.sum("fraud_transactions"), Window.orderBy(F.desc("decile"))
     all_ten = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -155,13 +175,9 @@ def daily_trend(star: Star) -> DataFrame:
 
 def weekly_category_spend(star: Star) -> DataFrame:
     """Spend per category and ISO week, with the change from the week before."""
-    days = _totals_by(star.transactions, "date_id", "merchant_id")
-    weeks = (
-        with_dimensions(days, star, date=["full_date"], merchant=["category"])
-        .where("full_date IS NOT NULL")
-        .groupBy(dates.week_start("full_date").alias("monday"), "category")
-        .agg(*_summed_totals())
-    )
+    rows = with_dimensions(star.transactions, star, date=["full_date"], merchant=["category"])
+    monday = dates.week_start("full_date").alias("monday")
+    weeks = _totals_by(rows.where("full_date IS NOT NULL"), monday, "category")
     week_before = Window.partitionBy("category").orderBy(F.unix_date("monday")).rangeBetween(-7, -7)
     change = F.col("total_amt") - F.coalesce(F.max("total_amt").over(week_before), F.lit(0))
     return weeks.select(
@@ -174,6 +190,13 @@ def weekly_category_spend(star: Star) -> DataFrame:
     )
 
 
+def with_customer_totals(star: Star) -> DataFrame:
+    """Every customer with the number and the total amount of their transactions."""
+    totals = _totals_by(star.transactions, "customer_id").drop("fraud_transactions", "fraud_amt")
+    found = lookup(star.customer, totals, ["customer_id"])
+    return found.fillna(0, ["transactions", "total_amt"])
+
+
 def customer_summary(star: Star) -> DataFrame:
     """Each customer's totals, reach, active period and favourite category."""
     period = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]

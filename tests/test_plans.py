@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from starmart.operators import windows
+from starmart.plans.reports import by_amount_decile
 from starmart.queries import all_queries
 from starmart.sources.tables import Table
 from tests.compare import plan_of
@@ -51,3 +54,47 @@ def test_a_filter_on_the_key_reaches_the_files_of_upserts(spark, tmp_path):
     table = Table(spark, str(tmp_path), ("id",), "id bigint")
     table.upsert(spark.range(3))
     assert "GreaterThan(id,1)" in plan_of(table.read().where("id > 1"))
+
+
+@pytest.mark.parametrize(
+    "name, first_keys",
+    [
+        ("weekly_category_spend", ["_groupingexpression", "category"]),
+        ("fraud_by_age_gender", ["_groupingexpression", "gender"]),
+        ("state_category_cube", ["customer_id", "category"]),
+    ],
+)
+def test_reports_first_shuffle_on_coarse_keys(spark, sample_dir, name, first_keys):
+    plan = plan_of(all_queries()[name](spark, sample_dir))
+    lowest = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)[-1]
+    assert re.findall(r"(\w+)#", lowest) == first_keys
+
+
+def test_ordinary_groups_take_one_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS card", "id")
+    plan = plan_of(windows.over_groups(rows, ["card"], ["id"], n=windows.RowNumber()))
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.fixture
+def rows_sliced(monkeypatch):
+    """The number of rows that each call of `over_slices` is given."""
+    counts, save = [], windows.checkpoint
+    monkeypatch.setattr(windows, "checkpoint", lambda df: counts.append(df.count()) or save(df))
+    return counts
+
+
+def test_only_a_hot_card_is_sliced_and_spread_over_tasks(spark, many_slices, rows_sliced):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id % 100) AS card", "id")
+    numbered = windows.over_groups(rows, ["card"], ["id"], n=windows.RowNumber())
+    placed = numbered.selectExpr("card", "n", "spark_partition_id() AS task").collect()
+    assert rows_sliced == [1000]
+    assert max(Counter(row.task for row in placed if row.card == -1).values()) < 200
+
+
+def test_deciles_rank_only_the_rows_of_boundary_amounts(spark, rows_sliced):
+    rows = spark.range(1000).selectExpr(
+        "decimal(id div 7) AS amt", "string(id) AS transaction_id", "false AS is_fraud"
+    )
+    assert [row.transactions for row in by_amount_decile(rows).collect()] == [100] * 10
+    assert rows_sliced == [143, 8 * 7]
