@@ -36,6 +36,13 @@ def year_of_key(key: ColumnOrName) -> Column:
     return F.floor(as_column(key) / 10000).cast("int")
 
 
+def day_of_key(key: ColumnOrName) -> Column:
+    """The day that a date key names, or null if there is no such day."""
+    digits = F.lpad(as_column(key).cast("string"), 8, "0")
+    written = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    return F.when(as_column(key).between(10101, 99991231), written.try_cast("date"))
+
+
 def time_of_day(moment: ColumnOrName) -> Column:
     """The clock time as HH:mm:ss, with fractions of a second cut off."""
     # Looking the digits up costs a third of formatting the timestamp.

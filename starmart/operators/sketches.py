@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import ColumnOrName, quoted
 from starmart.functions.numbers import total
 from starmart.operators.joins import lookup
+from starmart.operators.quantiles import ranked_values
 from starmart.operators.reshape import long_form, nan_to_null, with_blank_rows
 from starmart.scratch import checkpoint
 
@@ -87,21 +88,23 @@ def decimal_percentiles(
         df.groupBy(*keys)
         .agg(F.count(column).alias("rows"), summary.alias("summary"))
         .select(*keys, "rows", F.posexplode("summary").alias("index", "rough"))
+        .withColumn("percentile", F.get(F.lit(list(percentiles)), "index"))
     )
-    # The summary holds doubles. The few values too long for one are looked up again exactly, with
-    # a filter that reaches the scan.
+    # The summary holds doubles, and several long decimals can share one. Those are the least and
+    # the greatest of their group, so their exact ranks follow from them alone.
     limit = F.lit(10 ** (_DOUBLE_DIGITS - data_type.scale))
-    long_values = (
-        df.where((F.col(column) >= limit) | (F.col(column) <= -limit))
-        .groupBy(*keys, rough.alias("rough"))
-        .agg(F.min(column).alias("exact"))
-    )
-    return lookup(estimates, long_values, [*keys, "rough"], match_nulls=True).select(
-        *keys,
-        F.get(F.lit(list(percentiles)), "index").alias("percentile"),
-        "rows",
-        F.coalesce("exact", F.col("rough").try_cast(data_type)).alias("estimate"),
+    extremes = df.where((F.col(column) >= limit) | (F.col(column) <= -limit))
+    ranked = ranked_values(extremes, keys, column).withColumn("rough", F.expr("double(value)"))
+    rank = F.expr("IF(value < 0, last_rank, rows - group_size + last_rank)")
+    reaches = F.when(100 * rank >= F.col("percentile") * F.col("rows"), F.col("value"))
+    exact = (
+        lookup(ranked, estimates, [*keys, "rough"], how="inner", match_nulls=True)
+        .groupBy(*keys, "percentile")
+        .agg(F.coalesce(F.min(reaches), F.max("value")).alias("exact"))
     )
+    estimate = F.coalesce("exact", F.col("rough").try_cast(data_type)).alias("estimate")
+    found = lookup(estimates, exact, [*keys, "percentile"], match_nulls=True)
+    return found.select(*keys, "percentile", "rows", estimate)
 
 
 def _in_merge_groups(cells: DataFrame, sketch: Column) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import names_where
-from starmart.functions.dates import calendar_attributes, date_key
+from starmart.functions.dates import calendar_attributes, date_key, day_of_key
 from starmart.model import DATE_TABLE, TRANSACTIONS_TABLE, WAREHOUSE_TABLES, Star
 from starmart.operators import constraints
 from starmart.operators.constraints import VALUE_RULES, TableSpec
 from starmart.operators.dimensions import days_of_years, year_span
 from starmart.operators.joins import lookup, unmatched
 from starmart.operators.reshape import union_all
+from starmart.scratch import stage
 
 
 def all_violations(star: Star) -> DataFrame:
@@ -57,6 +58,7 @@ def unmatched_keys(star: Star) -> DataFrame:
 def calendar_faults(star: Star) -> DataFrame:
     """List the days that the calendar lacks (absent) or describes wrongly (wrong).
 
+    It should hold the whole years that it spans, and every day that a transaction is dated to.
     `wrong_columns` names the attributes that do not follow from `full_date`, which no declared rule
     catches, and `transactions` counts those dated to the day. Calendar rows without a readable date
     are left to the other checks.
@@ -69,10 +71,13 @@ def calendar_faults(star: Star) -> DataFrame:
     wrong = days.select(
         "full_date", F.lit("wrong").alias("problem"), names_where(differs).alias("wrong_columns")
     )
-    absent = unmatched(days_of_years(year_span(days, "full_date")), days, ["full_date"])
+    dated = star.transactions.groupBy(F.col("date_id").try_cast("int").alias("date_id"))
+    per_day = stage(dated.agg(F.count("*").alias("transactions")))
+    used = per_day.select(day_of_key("date_id").alias("full_date")).dropna()
+    expected = days_of_years(year_span(days, "full_date")).union(used).distinct()
+    absent = unmatched(expected, days, ["full_date"])
     misdescribed = wrong.where("wrong_columns != ''").distinct()
     faults = union_all([misdescribed, absent.withColumn("problem", F.lit("absent"))])
-    per_day = star.transactions.groupBy("date_id").agg(F.count("*").alias("transactions"))
     affected = lookup(faults.withColumn("date_id", date_key("full_date")), per_day, ["date_id"])
     return affected.drop("date_id").fillna({"transactions": 0})
 

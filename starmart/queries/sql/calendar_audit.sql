@@ -22,6 +22,10 @@ faults AS (
                                       make_date(year(max(full_date)), 12, 31),
                                       INTERVAL 1 DAY))::DATE AS full_date
         FROM days
+        UNION
+        SELECT try_strptime(lpad(date_id::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS named
+        FROM export_transactions
+        WHERE date_id BETWEEN 10101 AND 99991231 AND named IS NOT NULL
     )
     ANTI JOIN days USING (full_date)
 )

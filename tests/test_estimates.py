@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.model import TRANSACTION_COLUMNS
 from starmart.operators import sketches
 from starmart.queries import explore, reports
-from tests.compare import connect, rows_of
+from tests.compare import connect, frame, rows_of
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -101,3 +102,16 @@ def test_amount_quantiles(spark, data_dir):
         assert size == len(amounts) and estimate in amounts
         assert bisect_left(amounts, estimate) <= (percentile / 100 + 0.005) * size
         assert bisect_right(amounts, estimate) >= (percentile / 100 - 0.005) * size
+
+
+def test_decimals_that_share_a_double_are_told_apart_by_rank(spark):
+    huge = [Decimal(9 * 10**17) + Decimal(cents) / 100 for cents in range(1, 101)]
+    groups = {"huge": huge, "mixed": sorted([-x for x in huge] + [Decimal(1)] * 100 + huge)}
+    rows = [(name, amount) for name, amounts in groups.items() for amount in amounts]
+    given = frame(spark, "name string, amt decimal(20,2)", rows)
+    percentiles = [25, 50, 75, 95, 99]
+    assert rows_of(sketches.decimal_percentiles(given, ["name"], "amt", percentiles)) == [
+        (name, p, len(amounts), amounts[p * len(amounts) // 100 - 1])
+        for name, amounts in groups.items()
+        for p in percentiles
+    ]

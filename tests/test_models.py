@@ -58,8 +58,10 @@ def test_anomaly_scores_surface_fraud_without_seeing_labels(spark, sample_dir):
     feed, stored = Dataset(spark, sample_dir).tables("txn_feed", "wh_transactions")
     firsts = keep_first(feed, ["trans_num"], ["feed_no"])
     originals = unmatched(firsts, stored, {"trans_num": "transaction_id"})
-    scored = fraud.transaction_anomaly_scores(spark, sample_dir).join(originals, "feed_no")
-    assert _area_by_pairs(rows_of(scored.select("is_fraud", "anomaly_score"))) >= 0.85
+    scored = fraud.transaction_anomaly_scores(spark, sample_dir)
+    for messages, floor in ((originals, 0.85), (feed.distinct(), 0.7)):
+        labelled = scored.join(messages, "feed_no").select("is_fraud", "anomaly_score")
+        assert _area_by_pairs(rows_of(labelled)) >= floor
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
