@@ -1,5 +1,7 @@
 """Strict readers of text values, and the forms under which spellings are compared."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,12 +19,21 @@ WRITTEN_FORMS = {
     "timestamp_ntz": f"{_DAY} {_CLOCK}(?:[.][0-9]{{1,6}})?",
 }
 
+# The further ways in which other programs write sound values.
+COMMON_FORMS = {
+    "bigint": "[+-]?[0-9]+",
+    "double": "[+-]?(?:(?:[0-9]++[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))",
+    "date": _DAY,
+    "timestamp_ntz": f"{_DAY}(?:[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:[.][0-9]+)?)?)?",
+    "boolean": "(?i:true|false)",
+}
+
 
-def parse_as(name: str, data_type: str) -> Column:
+def parse_as(name: str, data_type: str, forms: Mapping[str, str] = WRITTEN_FORMS) -> Column:
     """Read a text column as `data_type`; text in any other form gives null."""
     if data_type == "string":
         return F.col(quoted(name))
-    return _if_written_as(name, WRITTEN_FORMS[data_type], data_type)
+    return _if_written_as(name, forms[data_type], data_type)
 
 
 def clock_time(name: str) -> Column:

@@ -5,6 +5,7 @@ filtered or repaired. The saved table keeps that order in the `INPUT_ORDER` colu
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +14,50 @@ from starmart import storage
 from starmart.model import INPUT_ORDER, TRANSACTION_TYPES, TRANSACTIONS_TABLE
 from starmart.operators.ordering import keep_first
 from starmart.operators.reshape import drop_columns, require_columns, union_all
-from starmart.scratch import stage
+from starmart.scratch import scratch_scope, stage
 from starmart.session import concurrently
 from starmart.sources import csv_lines
-from starmart.sources.csv_files import NAMELESS_COLUMN, as_position, read_csv
+from starmart.sources.csv_files import NAMELESS_COLUMN, as_position, holds_csv, read_csv
+from starmart.sources.csv_lines import MISSING_MARKERS
 from starmart.sources.parquet import write_parquet
 
 
-def read_history(
-    spark: SparkSession, paths: Sequence[str], *, multiline: bool = False
-) -> DataFrame:
-    """Read and `combine` history files: well-formed CSV if named .csv, else Parquet with `row_no`.
+@dataclass(frozen=True)
+class CsvOptions:
+    """How history files in CSV are read.
 
-    `multiline` allows line breaks inside CSV values, which keeps a file from being split.
+    Empty fields and the `missing` markers are null in any column. `multiline` allows line breaks
+    inside values, which keeps a file from being split. A line that cannot be read stops the job,
+    unless `set_aside` names a folder for such lines; unknown columns are then kept in a map.
     """
-    csv_paths = {path for path in paths if path.rstrip("/").endswith(".csv")}
 
-    def read(path: str) -> DataFrame:
-        if path in csv_paths:
-            types = {NAMELESS_COLUMN: "string", **TRANSACTION_TYPES}
-            rows = read_csv(spark, path, types, multiline=multiline, position="row_no")
-            return rows.drop(NAMELESS_COLUMN)
-        rows = require_columns(spark.read.parquet(path), ["row_no"], path)
-        return rows.withColumn("row_no", as_position("row_no")) if csv_paths else rows
+    missing: tuple[str, ...] = ()
+    multiline: bool = False
+    set_aside: str | None = None
+
+    def __post_init__(self):
+        if self.multiline and self.set_aside:
+            raise ValueError("lines can be set aside only where each line is one record")
+
+
+def read_history(
+    spark: SparkSession, paths: Sequence[str], csv: CsvOptions = CsvOptions()
+) -> DataFrame:
+    """Read and `combine` files, folders or patterns: CSV by name, else Parquet with `row_no`."""
+    csv_paths = {path for path in paths if holds_csv(spark, path)}
+
+    def read(index: int) -> DataFrame:
+        path = paths[index]
+        if path not in csv_paths:
+            rows = require_columns(spark.read.parquet(path), ["row_no"], path)
+            return rows.withColumn("row_no", as_position("row_no")) if csv_paths else rows
+        if csv.set_aside:
+            return _read_untrusted(spark, path, csv.missing, f"{csv.set_aside}/input={index + 1}")
+        types = {NAMELESS_COLUMN: "string", **TRANSACTION_TYPES}
+        options = {"missing": csv.missing, "multiline": csv.multiline, "position": "row_no"}
+        return read_csv(spark, path, types, **options).drop(NAMELESS_COLUMN)
 
-    return combine(concurrently(spark, read, paths))
+    return combine(concurrently(spark, read, range(len(paths))))
 
 
 def combine(files: Sequence[DataFrame]) -> DataFrame:
@@ -54,35 +74,43 @@ def clean(combined: DataFrame) -> DataFrame:
     return keep_first(drop_columns(combined, ["row_no"]), ["trans_num"], INPUT_ORDER)
 
 
+@scratch_scope()
 def clean_history(
-    spark: SparkSession, input_paths: Sequence[str], output_path: str, *, multiline: bool = False
+    spark: SparkSession,
+    input_paths: Sequence[str],
+    output_path: str,
+    csv: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """Clean history files into a Parquet table, unknown columns included, and return its rows."""
-    return write_parquet(clean(read_history(spark, input_paths, multiline=multiline)), output_path)
+    return write_parquet(clean(read_history(spark, input_paths, csv)), output_path)
 
 
-def clean_csv_paths(spark: SparkSession, input_paths: Sequence[str], output_path: str) -> DataFrame:
+@scratch_scope()
+def clean_csv_paths(
+    spark: SparkSession,
+    input_paths: Sequence[str],
+    output_path: str,
+    missing: Sequence[str] = MISSING_MARKERS,
+) -> DataFrame:
     """Run `clean_delivery` on CSV files, of which earlier ones win over later ones."""
-    return clean_delivery(csv_lines.read_lines(spark, input_paths), output_path)
+    return clean_delivery(csv_lines.read_lines(spark, input_paths), output_path, missing)
 
 
-def clean_delivery(lines: DataFrame, output_path: str) -> DataFrame:
+@scratch_scope()
+def clean_delivery(
+    lines: DataFrame, output_path: str, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Split delivered lines into the tables `cleaned` and `rejected`, and return the former.
 
     Lines are in order of `line_id`, within `file_no` if they have one. A rejected line never
-    displaces a later good copy of its transaction. Unknown columns are kept as text.
+    displaces a later good copy of its transaction. Unknown columns, however many, are kept as text
+    in the map `extra_columns`, so every delivery is saved with the same schema.
     """
     spark = lines.sparkSession
-    source = F.col("file_no") if "file_no" in lines.columns else F.lit(0)
-    records = stage(
-        csv_lines.parse_records(lines, TRANSACTION_TYPES)
-        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
-        .withColumns({"_source": source, "_row": F.col("line_id")})
-        .drop("file_no", "header")
-    )
-    good = csv_lines.spread_extra_columns(csv_lines.accepted(records))
+    records = _staged_records(csv_lines.with_file_number(lines), missing)
+    good = csv_lines.accepted(records).withColumnRenamed("file_no", "_source")
     outputs = {
-        "cleaned": keep_first(good, ["trans_num"], INPUT_ORDER),
+        "cleaned": keep_first(good.selectExpr("*", "line_id AS _row"), ["trans_num"], INPUT_ORDER),
         "rejected": csv_lines.rejected(records),
     }
     with storage.replacing(spark, output_path) as draft:
@@ -107,3 +135,17 @@ def resolve_fraud_flag(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {field.name: F.when(omitted, F.expr(field.default)).otherwise(flag), "flag_source": source}
     )
+
+
+def _staged_records(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
+    records = csv_lines.parse_records(lines, TRANSACTION_TYPES, missing).drop("header")
+    return stage(records.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line"))))
+
+
+def _read_untrusted(
+    spark: SparkSession, path: str, missing: Sequence[str], rejected_path: str
+) -> DataFrame:
+    records = _staged_records(csv_lines.read_lines(spark, [path]), missing)
+    write_parquet(csv_lines.rejected(records), rejected_path)
+    rows = csv_lines.accepted(records).withColumn("row_no", as_position("line_id", "file_name"))
+    return rows.drop("file_no", "file_name", "line_id")

@@ -17,6 +17,7 @@ from starmart.model import (
     MEASURE_COLUMNS,
     MERCHANTS,
     TIME,
+    TRANSACTION_TYPES,
     TRANSACTIONS_TABLE,
     Star,
 )
@@ -24,13 +25,27 @@ from starmart.operators.dimensions import Dimension, calendar
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import later_copies
 from starmart.operators.reshape import select_columns, union_all
-from starmart.scratch import checkpoint, stage
+from starmart.scratch import checkpoint, scratch_scope, stage
 from starmart.session import concurrently
-from starmart.sources.csv_files import read_csv, read_written_csv, write_csv
+from starmart.sources.csv_files import (
+    has_line_breaks,
+    holds_csv,
+    read_csv,
+    read_written_csv,
+    write_csv,
+)
+from starmart.sources.parquet import read_parquet
 
 FACT_COLUMNS = ("trans_num", *TRANSACTIONS_TABLE.foreign_keys, "trans_time", *MEASURE_COLUMNS)
 FACT_INPUTS = ("trans_num", TIME, *CUSTOMERS.keys, *MERCHANTS.keys, *MEASURE_COLUMNS)
 
+_BUILD_TYPES = {
+    **TRANSACTION_TYPES,
+    **dict.fromkeys(("customer_id", "merchant_id"), "bigint"),
+    **dict.fromkeys(("date_id", "year", "month", "week", "day"), "int"),
+    "full_date": "date",
+}
+
 
 def split_time(rows: DataFrame) -> DataFrame:
     """Add the `date_id` and `trans_time` of each transaction; both are null without a time."""
@@ -78,12 +93,23 @@ def build_bare_star(cleaned: DataFrame) -> Star:
     return build_star(narrow, CUSTOMERS.keys_only())
 
 
+@scratch_scope()
+def save_star(cleaned: DataFrame, output_path: str) -> None:
+    """Build the star, and save it as four Parquet folders in place of any earlier ones."""
+    spark, tables = cleaned.sparkSession, build_star(cleaned)._asdict()
+    with storage.replacing(spark, output_path) as draft:
+        concurrently(spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
+
+
+@scratch_scope()
 def export_star(spark: SparkSession, cleaned_path: str, output_path: str) -> Star:
-    """Export the star of a cleaned table as four CSV folders, and return them read back.
+    """Export the star of a cleaned table as four CSV folders, and return them read back."""
+    return write_export(build_star(read_parquet(spark, cleaned_path)), output_path)
 
-    The four take the place of an earlier export together.
-    """
-    tables = build_star(spark.read.parquet(cleaned_path))._asdict()
+
+def write_export(star: Star, output_path: str) -> Star:
+    """Write four CSV folders that replace an earlier export together, and return them read back."""
+    spark, tables = star.transactions.sparkSession, star._asdict()
     with storage.replacing(spark, output_path) as draft:
         concurrently(spark, lambda name: write_csv(tables[name], f"{draft}/{name}"), tables)
     return Star(
@@ -94,11 +120,32 @@ def export_star(spark: SparkSession, cleaned_path: str, output_path: str) -> Sta
     )
 
 
-def read_export(spark: SparkSession, folder: str) -> Star:
-    """Read anyone's CSV export, `<table>` or `<table>.csv`, as text that is yet to be checked."""
-    names = storage.list_names(spark, folder)
-    paths = [f"{folder}/{name if name in names else name + '.csv'}" for name in Star._fields]
-    return Star(*[read_csv(spark, path, infer=False, multiline=True) for path in paths])
+def read_export(spark: SparkSession, folder: str, *, multiline: bool | None = None) -> Star:
+    """Read anyone's CSV export, `<table>` or `<table>.csv`, as text that is yet to be checked.
+
+    Files are split between tasks unless values hold line breaks. A scan finds that out for each
+    table, if `multiline` does not say.
+    """
+    names = storage.list_names(spark, storage.finish_swap(spark, folder))
+
+    def read(name: str) -> DataFrame:
+        path = f"{folder}/{name if name in names else name + '.csv'}"
+        broken = has_line_breaks(spark, path) if multiline is None else multiline
+        return read_csv(spark, path, infer=False, multiline=broken)
+
+    return Star(*concurrently(spark, read, Star._fields))
+
+
+def read_build(spark: SparkSession, folder: str) -> Star:
+    """Read a star that was saved as Parquet or exported as CSV, with the types of a build."""
+    if not holds_csv(spark, f"{storage.finish_swap(spark, folder)}/transactions*"):
+        return Star(*[spark.read.parquet(f"{folder}/{name}") for name in Star._fields])
+    return Star(
+        *[
+            table.select([F.col(c).cast(_BUILD_TYPES.get(c, "string")) for c in table.columns])
+            for table in read_export(spark, folder)
+        ]
+    )
 
 
 def with_dimensions(rows: DataFrame, star: Star, **attributes: Sequence[str]) -> DataFrame:

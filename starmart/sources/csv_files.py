@@ -3,13 +3,18 @@
 Files that may hold broken lines belong to `starmart.sources.csv_lines`.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
-from starmart.operators.reshape import nan_to_null
+from starmart.functions.text import COMMON_FORMS
+from starmart.operators.inference import narrowest_types
+from starmart.operators.reshape import long_form, nan_to_null, union_all
 
 # Spark's name for a first column with an empty header, which usually holds row numbers.
 NAMELESS_COLUMN = "_c0"
@@ -22,8 +27,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Inference looks at one file, so its narrow and zoned types are widened to suit the others.
-_WIDER_TYPES = {"int": "bigint", "timestamp": "timestamp_ntz"}
 # A file with line breaks inside values cannot be split between tasks, so files are kept small.
 _ROWS_PER_FILE = 2_000_000
 
@@ -52,31 +55,64 @@ def read_csv(
     multiline: bool = False,
     position: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, and fail on a malformed line.
+    """Read a CSV file, folder or pattern, and fail on a malformed line or value.
 
-    Columns that `types` names get those types, wherever they stand. Any others are inferred from
-    all their values, which takes a second scan, or stay text without `infer`. Empty fields are
-    null, and so are the `missing` markers in text columns. `multiline` allows line breaks in
-    values, at the price of one task per file. `position` names an added column that sorts the rows
-    into file order.
+    Every file is read by its own header, and a column that it lacks is null. Empty fields and the
+    `missing` markers are null in any column. Columns that `types` names get those types. Any others
+    are inferred from all their values, which takes a second scan, or stay text without `infer`.
+    `multiline` allows line breaks in values, at the price of one task per file. `position` names an
+    added column that sorts the rows into file order.
     """
-    types = types or {}
-    options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST"}
-    found = spark.read.csv(path, **options)
-    if infer and not set(found.columns) <= set(types):
-        found = spark.read.csv(path, inferSchema=True, **options)
-    schema = ", ".join(
-        f"{quoted(name)} {types.get(name) or _WIDER_TYPES.get(kind, kind)}"
-        for name, kind in found.dtypes
+    serial = F.monotonically_increasing_id().alias("serial")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", serial)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
+    texts = union_all(
+        reader.csv(files).withColumns({position: place} if position else {})
+        for files in _group_by_header(spark, path)
     )
-    df = spark.read.csv(path, schema, **options)
-    if position:
-        serial = F.monotonically_increasing_id().alias("serial")
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", serial)
-        df = df.withColumn(position, place)
-    return df.replace(list(missing), None) if missing else df
+    if missing:
+        texts = texts.replace(list(missing), None)
+    types = {name: kind for name, kind in (types or {}).items() if name in texts.columns}
+    if infer and (others := [name for name in texts.columns if name not in (*types, position)]):
+        types |= narrowest_types(long_form(texts, others, "string"), COMMON_FORMS)
+    return texts.withColumns({name: _checked_cast(name, kind) for name, kind in types.items()})
 
 
-def as_position(row_number: str) -> Column:
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Tell from their names whether a file, folder or pattern stands for CSV files."""
+    files = spark.read.text(path).inputFiles()
+    return any(re.search(r"\.csv(\.\w+)?/?$", name, re.IGNORECASE) for name in (path, *files))
+
+
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Tell whether a value spans lines, which leaves some line with an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def as_position(row_number: str, file_path: str = "''") -> Column:
     """A row number in the form of `read_csv`'s position, so that other tables can be appended."""
-    return F.expr(f"struct('' AS file_name, 0L AS file_block_start, {row_number} AS serial)")
+    return F.expr(
+        f"struct({file_path} AS file_path, 0L AS file_block_start, {row_number} AS serial)"
+    )
+
+
+def _group_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files that share a first line, since Spark applies one header to all that it is given."""
+    text = spark.read.text(path)
+    if len(text.inputFiles()) < 2:
+        return [[path]]
+    lines = text.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    files = numbered.toDF("file", "line", "serial").groupBy("file").agg(F.min_by("line", "serial"))
+    groups = defaultdict(list)
+    for file, header in sorted(files.collect()):
+        goes_on = header.count('"') % 2
+        groups[file if goes_on else header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def _checked_cast(name: str, data_type: str) -> Column:
+    text = F.col(quoted(name))
+    error = F.raise_error(F.concat(F.lit(f"MALFORMED {data_type} in column {name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), error))

@@ -20,8 +20,12 @@ from starmart.operators.joins import lookup
 from starmart.operators.reshape import union_all
 from starmart.scratch import stage
 
-# Field values that stand for a missing value, quoted or not.
-MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
+# Field values that stand for a missing value, quoted or not. An empty field always does.
+MISSING_MARKERS = ("NA", "N/A", "NaN", "NULL", "null")
+
+# Why a data line cannot be matched with its header, or null.
+SHAPE_FAULT = """CASE WHEN fields IS NULL THEN 'quoting'
+                      WHEN size(fields) != size(header) THEN 'field_count' END"""
 
 # Possessive quantifiers keep the match linear, and off the stack, for values of any length.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -69,6 +73,11 @@ def number_lines(positioned: DataFrame) -> DataFrame:
     )
 
 
+def with_file_number(lines: DataFrame) -> DataFrame:
+    """Add `file_no` to a delivery that lacks it, whose `line_id` then runs through all files."""
+    return lines if "file_no" in lines.columns else lines.withColumn("file_no", F.lit(0))
+
+
 def split_fields(line: str) -> Column:
     """The unquoted fields of a line, or null if its quoting is broken."""
     return F.expr(
@@ -87,9 +96,10 @@ def split_fields(line: str) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: the `header` fields, their line's `header_id` and the number of `data_lines`.
 
-    A header that is empty or has broken quoting has no fields.
+    A header that is empty or has broken quoting has no fields. `header_place` sorts the files.
     """
-    files = lines.groupBy("file_name").agg(
+    files = with_file_number(lines).groupBy("file_name").agg(
+        F.min("file_no").alias("file_no"),
         F.min("line_id").alias("header_id"),
         F.min_by("raw_line", "line_id").alias("text"),
         F.expr("count_if(raw_line != '')").alias("filled"),
@@ -97,11 +107,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return files.select(
         "file_name",
         "header_id",
+        F.struct("file_no", "header_id").alias("header_place"),
         F.coalesce(F.when(F.expr("text != ''"), split_fields("text")), F.array()).alias("header"),
         F.expr("filled - int(text != '')").alias("data_lines"),
     )
 
 
+def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line with its `fields`, and with its file's row of `file_headers`."""
+    joined = lookup(lines.where("raw_line != ''"), headers, ["file_name"])
+    return joined.where("line_id > header_id").withColumn("fields", split_fields("raw_line"))
+
+
+def unless_missing(field: Column, missing: Sequence[str]) -> Column:
+    """A field, or null if it is empty or one of the markers."""
+    return F.when(~field.isin("", *missing), field)
+
+
 def audit_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Compare each file's header with the expected columns and their order."""
     known = _names(expected)
@@ -117,7 +139,9 @@ def audit_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def parse_records(
+    lines: DataFrame, types: Mapping[str, str], missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
     """Read each data line into the typed columns, beside the line's own.
 
     `reason` is null for an accepted line, else quoting, field_count or bad_value, for which
@@ -131,10 +155,9 @@ def parse_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     # Staged, the headers have a known size, and the lines are not shuffled while that is small.
     layouts = stage(file_headers(lines).withColumns({**places, "_unknown": _unknown_names(types)}))
     carried = [*map(quoted, lines.columns), "header"]
-    texts = _data_lines(lines, layouts).selectExpr(
+    texts = _present_fields(lines, layouts, missing).selectExpr(
         *carried,
-        """CASE WHEN fields IS NULL THEN 'quoting'
-                WHEN size(fields) != size(header) THEN 'field_count' END AS _shape""",
+        f"{SHAPE_FAULT} AS _shape",
         """map_from_arrays(
                _unknown, transform(_unknown, name -> get(fields, array_position(header, name) - 1))
            ) AS extra_columns""",
@@ -172,29 +195,11 @@ def rejected(records: DataFrame) -> DataFrame:
     )
 
 
-def spread_extra_columns(records: DataFrame, most: int = 100) -> DataFrame:
-    """Move the `most` used names of `extra_columns` into text columns of their own.
-
-    Any others stay in the map, so that data lines taken for headers cannot make the table
-    arbitrarily wide. So do names that could clash: those that differ from a column's in case alone,
-    and those that start with an underscore, like the library's working columns.
-    """
-    uses = records.select(F.explode(F.map_keys("extra_columns")).alias("name")).groupBy("name")
-    taken, names = {name.lower() for name in records.columns}, []
-    for name, _ in uses.count().orderBy(F.desc("count"), "name").take(most):
-        if name.lower() not in taken and not name.startswith("_"):
-            taken.add(name.lower())
-            names.append(name)
-    own = {name: F.try_element_at("extra_columns", F.lit(name)) for name in names}
-    rest = F.map_filter("extra_columns", lambda name, _: ~name.isin(names))
-    return records.withColumns({**own, "extra_columns": rest})
-
-
 def infer_types(lines: DataFrame) -> DataFrame:
     """Give each column of each file the narrowest type whose form all its values have."""
     headers = stage(file_headers(lines))
     values = (
-        _data_lines(lines, headers)
+        _present_fields(lines, headers, MISSING_MARKERS)
         .selectExpr("file_name", "posexplode(IF(size(fields) = size(header), fields, NULL))")
         .where("col IS NOT NULL")
     )
@@ -215,13 +220,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each data line with its file's header, and with `fields` in which missing values are null."""
-    fields = F.transform(
-        split_fields("raw_line"), lambda field: F.when(~field.isin(*MISSING_MARKERS), field)
-    )
-    joined = lookup(lines.where("raw_line != ''"), headers, ["file_name"])
-    return joined.where("line_id > header_id").withColumn("fields", fields)
+def _present_fields(lines: DataFrame, headers: DataFrame, missing: Sequence[str]) -> DataFrame:
+    """The `data_lines`, with null for the missing values among their `fields`."""
+    fields = F.transform("fields", lambda field: unless_missing(field, missing))
+    return data_lines(lines, headers).withColumn("fields", fields)
 
 
 def _names(names: Iterable[str]) -> Column:

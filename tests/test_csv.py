@@ -5,7 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
-from starmart.plans.cleaning import clean_csv_paths
+from starmart.model import INPUT_ORDER
+from starmart.plans.cleaning import CsvOptions, clean_csv_paths, clean_history
+from starmart.plans.importing import import_csv_paths, profile_import
 from starmart.session import default_settings
 from starmart.sources import csv_files, csv_lines
 from tests.awkward import INF, NAN
@@ -40,6 +42,28 @@ def test_stated_types_match_by_name_and_the_rest_are_inferred(spark, tmp_path):
     assert_rows(rows, [(0, moment, ' a,"b"', 1.0, "007"), (1, None, None, 2.5, "010")])
 
 
+@pytest.mark.parametrize("suffix", ["", "/*.csv"])
+def test_each_file_of_a_folder_or_pattern_is_read_by_its_own_header(spark, tmp_path, suffix):
+    (tmp_path / "a [1].csv").write_text("merchant,category\nAcme,food\nZed,toys\n")
+    (tmp_path / "b%20.csv").write_text("\ncategory,amt,merchant\ntravel,2.5,Kiosk\n")
+    (tmp_path / "c.csv").write_text("merchant,category\nCafé,food\n")
+    (tmp_path / "d.csv").write_text("")
+    rows = csv_files.read_csv(spark, f"{tmp_path}{suffix}", position="place")
+    assert rows.orderBy("place").select("merchant", "category", "amt").collect() == [
+        ("Acme", "food", None),
+        ("Zed", "toys", None),
+        ("Kiosk", "travel", 2.5),
+        ("Café", "food", None),
+    ]
+
+
+@pytest.mark.parametrize("types", [None, {"amt": "double", "dob": "date", "card": "bigint"}])
+def test_markers_are_null_in_numbers_and_dates(spark, tmp_path, types):
+    (tmp_path / "in.csv").write_text(f"amt,dob,card\nNA,2000-02-29,?\n1.5,NA,{2**63 - 1}\n")
+    rows = csv_files.read_csv(spark, str(tmp_path), types, missing=["NA", "?"])
+    assert_rows(rows, [(None, date(2000, 2, 29), None), (1.5, None, 2**63 - 1)])
+
+
 def test_a_malformed_value_stops_the_trusting_reader(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text("day\nyesterday\n")
@@ -72,8 +96,8 @@ def test_files_are_cleaned_in_the_order_given_each_by_its_own_header(spark, tmp_
 
     cleaned = clean_csv_paths(spark, [str(first), str(second)], output)
 
-    kept = cleaned.selectExpr("trans_num", "amt", "channel", "extra_columns", "line_id")
-    assert_rows(kept, [("t1", 1.5, "web", [], 2), ("t2", 2.0, None, [("AMT", "b")], 3)])
+    kept = cleaned.select("trans_num", "amt", "extra_columns", "line_id")
+    assert_rows(kept, [("t1", 1.5, [("channel", "web")], 2), ("t2", 2.0, [("AMT", "b")], 3)])
     rejected = spark.read.parquet(f"{output}/rejected")
     assert_rows(
         rejected.selectExpr("right(file_name, 5)", "line_id", "raw_line", "reason", "bad_columns"),
@@ -83,3 +107,52 @@ def test_files_are_cleaned_in_the_order_given_each_by_its_own_header(spark, tmp_
             ("z.csv", 6, "3,t4", "field_count", None),
         ],
     )
+
+
+def test_any_number_of_unknown_columns_is_saved_in_one_form(spark, tmp_path):
+    schemas = []
+    for count in (3, 300):
+        names, path = ",".join(f"c{n}" for n in range(count)), tmp_path / f"{count}.csv"
+        path.write_text(f"trans_num,{names}\nt1,{names}\n")
+        cleaned = clean_csv_paths(spark, [str(path)], str(tmp_path / "out"))
+        assert cleaned.first().extra_columns == {name: name for name in names.split(",")}
+        schemas.append(cleaned.schema)
+    assert schemas[0] == schemas[1]
+
+
+@pytest.fixture
+def untidy_folder(tmp_path):
+    (tmp_path / "in").mkdir()
+    header = ",trans_num,amt,id"
+    (tmp_path / "in/1.csv").write_text(f'{header}\n0,t1,-0,0.5\n{header}\n1,"t2\n2,t3,?,?\n')
+    (tmp_path / "in/2.csv").write_text(f"AMT,id,amt,trans_num,a.b\nNA,{10**17},0.0,t1,\n")
+    return str(tmp_path / "in")
+
+
+def test_a_folder_of_unknown_schema_is_imported_in_order(spark, tmp_path, untidy_folder):
+    imported = import_csv_paths(spark, [untidy_folder], str(tmp_path / "out"), missing=["?"])
+    assert [row.trans_num for row in imported.orderBy(*INPUT_ORDER).collect()] == ["t1", "t3", "t1"]
+    assert_rows(
+        profile_import(imported),
+        [
+            (1, "", "bigint", 2, 1, 2),
+            (2, "trans_num", "string", 3, 0, 2),
+            (3, "amt", "double", 2, 1, 1),
+            (4, "id", "string", 2, 1, 2),
+            (5, "AMT", "string", 1, 2, 1),
+            (6, "a.b", "string", 0, 3, 0),
+        ],
+    )
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected"))
+    assert_rows(
+        rejected.selectExpr("right(file_name, 5)", "line_id", "reason"),
+        [("1.csv", 3, "repeated_header"), ("1.csv", 4, "quoting")],
+    )
+
+
+def test_the_same_folder_can_be_cleaned_with_bad_lines_set_aside(spark, tmp_path, untidy_folder):
+    options = CsvOptions(missing=("?",), set_aside=str(tmp_path / "aside"))
+    cleaned = clean_history(spark, [untidy_folder], str(tmp_path / "out"), options)
+    kept = cleaned.selectExpr("trans_num", "amt", "extra_columns['id']")
+    assert_rows(kept, [("t1", 0.0, "0.5"), ("t3", None, None)])
+    assert_rows(spark.read.parquet(options.set_aside).select("input", "line_id"), [(1, 3), (1, 4)])
