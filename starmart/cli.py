@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import INPUT_ORDER, WAREHOUSE_TABLES
 from starmart.operators import profiling
-from starmart.plans import cleaning, incremental, rebuild, star, validation, warehouse
+from starmart.plans import (
+    backtest,
+    cleaning,
+    importing,
+    incremental,
+    masking,
+    rebuild,
+    standardizing,
+    star,
+    star_diff,
+    validation,
+    warehouse,
+)
 from starmart.plans.warehouse import Warehouse
 from starmart.queries import all_queries
 from starmart.session import build_session
-from starmart.sources.parquet import write_parquet
+from starmart.sources.csv_lines import MISSING_MARKERS
+from starmart.sources.parquet import read_parquet, write_parquet
 from starmart.streaming import alerts
 from starmart.streaming.csv_ingest import CsvIngest, watch_csv
 from starmart.streaming.feed import CleanFeed, QualityMonitor, StarLoad, watch_feed
@@ -45,20 +58,43 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _csv_options(args: argparse.Namespace) -> cleaning.CsvOptions:
+    return cleaning.CsvOptions(tuple(args.missing or ()), args.multiline, args.set_aside)
+
+
 def _profile(args: argparse.Namespace) -> DataFrame:
     """List the columns of history files with their types and missing values."""
-    combined = cleaning.read_history(_spark(), args.inputs, multiline=args.multiline)
+    combined = cleaning.read_history(_spark(), args.inputs, _csv_options(args))
     return profiling.completeness(combined.drop("row_no", *INPUT_ORDER))
 
 
 def _clean(args: argparse.Namespace) -> DataFrame:
-    """Save the first row of each transaction in Parquet or well-formed CSV history files."""
-    return cleaning.clean_history(_spark(), args.inputs, args.output, multiline=args.multiline)
+    """Save the first row of each transaction in Parquet or CSV history files."""
+    return cleaning.clean_history(_spark(), args.inputs, args.output, _csv_options(args))
 
 
 def _clean_csv(args: argparse.Namespace) -> DataFrame:
     """Clean untrusted CSV files into OUTPUT/cleaned, with bad lines in OUTPUT/rejected."""
-    return cleaning.clean_csv_paths(_spark(), args.inputs, args.output)
+    missing = args.missing or MISSING_MARKERS
+    return cleaning.clean_csv_paths(_spark(), args.inputs, args.output, missing)
+
+
+def _import_csv(args: argparse.Namespace) -> DataFrame:
+    """Import CSV files of any schema into OUTPUT/imported, and profile the result."""
+    missing = args.missing or MISSING_MARKERS
+    imported = importing.import_csv_paths(_spark(), args.inputs, args.output, missing)
+    return importing.profile_import(imported)
+
+
+def _standardize(args: argparse.Namespace) -> DataFrame:
+    """Repair the spelling in a cleaned table into OUTPUT/transactions, and show OUTPUT/changes."""
+    standardizing.standardize(read_parquet(_spark(), args.cleaned), args.output)
+    return _spark().read.parquet(f"{args.output}/changes")
+
+
+def _backtest(args: argparse.Namespace) -> DataFrame:
+    """Try the alert rules on a cleaned table, and save their alerts."""
+    return backtest.backtest(read_parquet(_spark(), args.cleaned), args.output)
 
 
 def _export(args: argparse.Namespace) -> DataFrame:
@@ -66,6 +102,18 @@ def _export(args: argparse.Namespace) -> DataFrame:
     return star.export_star(_spark(), args.cleaned, args.output).transactions
 
 
+def _export_masked(args: argparse.Namespace) -> DataFrame:
+    """Export the warehouse as four CSV folders, without what identifies a card holder."""
+    tables = Warehouse.open(_spark(), args.warehouse).star()
+    return masking.export_masked(tables, args.output).customer
+
+
+def _diff(args: argparse.Namespace) -> DataFrame:
+    """Save the differences between two builds or exports of the star, and count them."""
+    found = star_diff.diff_builds(_spark(), args.old, args.new, args.output)
+    return found.groupBy("table_name", "change_type").count()
+
+
 def _check(args: argparse.Namespace) -> DataFrame:
     """Count the violations of each declared rule in a CSV export."""
     return validation.all_violations(star.read_export(_spark(), args.export))
@@ -80,7 +128,7 @@ def _load(args: argparse.Namespace) -> DataFrame:
 def _rebuild(args: argparse.Namespace) -> DataFrame:
     """Go from history files to the warehouse's next release, resuming a stopped run."""
     return rebuild.control_totals(
-        rebuild.rebuild_warehouse(_spark(), args.inputs, args.warehouse, multiline=args.multiline)
+        rebuild.rebuild_warehouse(_spark(), args.inputs, args.warehouse, _csv_options(args))
     )
 
 
@@ -92,10 +140,10 @@ def _update(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Fold the warehouse's updates into one folder per table, which makes reads cheaper."""
+    """Fold the warehouse's updates into its tables and months, which makes reads cheaper."""
     release = Warehouse.open(_spark(), args.warehouse)
     for name in WAREHOUSE_TABLES:
-        print(release.table(name).compact())
+        print(*release.table(name).compact(), sep="\n")
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
@@ -149,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": _FEED_JOBS},
         "name": {"choices": all_queries(), "metavar": "name"},
         "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV values"},
+        "--missing": {"action": "append", "help": "CSV text that means null; may be repeated"},
+        "--set-aside": {"metavar": "PATH", "help": "save unreadable CSV lines here and go on"},
         "--interval": {"default": "1 minute", "help": "time between batches"},
     }
 
@@ -158,13 +208,19 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             subparser.add_argument(parameter, **options.get(parameter, {}))
 
-    command("profile", _profile, "inputs", "--multiline")
-    command("clean", _clean, "inputs", "output", "--multiline")
-    command("clean-csv", _clean_csv, "inputs", "output")
+    csv = ("--missing", "--multiline", "--set-aside")
+    command("profile", _profile, "inputs", *csv)
+    command("clean", _clean, "inputs", "output", *csv)
+    command("clean-csv", _clean_csv, "inputs", "output", "--missing")
+    command("import-csv", _import_csv, "inputs", "output", "--missing")
+    command("standardize", _standardize, "cleaned", "output")
+    command("backtest", _backtest, "cleaned", "output")
     command("export", _export, "cleaned", "output")
+    command("export-masked", _export_masked, "warehouse", "output")
+    command("diff", _diff, "old", "new", "output")
     command("check", _check, "export")
     command("load", _load, "export", "warehouse")
-    command("rebuild", _rebuild, "inputs", "warehouse", "--multiline")
+    command("rebuild", _rebuild, "inputs", "warehouse", *csv)
     command("update", _update, "feed", "warehouse")
     command("compact", _compact, "warehouse")
     command("sql", _sql, "warehouse", "statement")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import normal_form
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, matched
 from starmart.operators.ordering import with_ordinal
 from starmart.scratch import checkpoint, stage
 
@@ -57,6 +57,20 @@ def likely_typos(frequencies: DataFrame, ratio: int = 10) -> DataFrame:
     )
 
 
+def last_suggestions(typos: DataFrame) -> DataFrame:
+    """Follow each `suggestion` of `likely_typos` on to a value that has none.
+
+    Each step multiplies the count, so chains are short, and each pass doubles the steps taken.
+    """
+    steps = stage(typos.select("column_name", "value", "suggestion"))
+    onward = {"column_name": "column_name", "suggestion": "value"}
+    while not matched(steps, steps, onward).isEmpty():
+        further = lookup(steps, steps.withColumnRenamed("suggestion", "beyond"), onward)
+        farthest = F.coalesce("beyond", "suggestion").alias("suggestion")
+        steps = stage(further.select("column_name", "value", farthest))
+    return steps
+
+
 def _edit_patterns(values: DataFrame) -> DataFrame:
     """Hash the text `before` and `after` each character and each gap between characters.
 

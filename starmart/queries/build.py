@@ -5,9 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import CUSTOMERS, INPUT_ORDER, MERCHANTS, TIME, TRANSACTION_COLUMNS
 from starmart.operators.dimensions import calendar
 from starmart.operators.reshape import select_columns
-from starmart.plans import cleaning, rebuild, star, warehouse
-from starmart.queries.dataset import Dataset
-from starmart.scratch import scratch_folder
+from starmart.plans import (
+    cleaning,
+    masking,
+    rebuild,
+    reports,
+    standardizing,
+    star,
+    star_diff,
+    warehouse,
+)
+from starmart.queries.dataset import HISTORY, Dataset
+from starmart.scratch import scratch_folder, stage
+from starmart.session import concurrently
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +27,15 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(saved, TRANSACTION_COLUMNS)
 
 
+def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair spelling variants and typos, save the table with a change log, and return it."""
+    output = f"{scratch_folder(spark, 'clean')}/standardized"
+    saved = standardizing.standardize(stage(Dataset(spark, data_dir).cleaned()), output)
+    numbered = MERCHANTS.attach_id(saved, stage(MERCHANTS.build(saved, INPUT_ORDER)))
+    repaired = standardizing.RESPELLED_COLUMNS
+    return select_columns(numbered, ["trans_num", *repaired, "changed_columns", "merchant_id"])
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar over the whole years that the cleaned transactions span."""
     return calendar(Dataset(spark, data_dir).cleaned(), TIME)
@@ -50,6 +69,26 @@ def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(joined, [*fact, *customer, *merchant])
 
 
+def export_masked_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the warehouse without identifying details, and return its customers with totals."""
+    output = f"{scratch_folder(spark, 'export')}/masked"
+    exported = masking.export_masked(Dataset(spark, data_dir).warehouse(), output)
+    return reports.with_customer_totals(exported)
+
+
+def diff_star_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stars without and with the newer history file, renumbered rows set apart."""
+    folder, files = scratch_folder(spark, "builds"), Dataset(spark, data_dir).tables(*HISTORY)
+    inputs = {f"{folder}/old": files[1:], f"{folder}/new": files}
+
+    def build(path: str) -> None:
+        star.save_star(stage(cleaning.clean(cleaning.combine(inputs[path]))), path)
+
+    concurrently(spark, build, inputs)
+    found = star_diff.diff_builds(spark, *inputs, f"{folder}/differences")
+    return found.drop("old_values", "new_values")
+
+
 def reconcile_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove per category that raw rows and money equal the star's plus the dropped copies."""
     combined = Dataset(spark, data_dir).combined()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 from starmart.operators.reshape import select_columns
-from starmart.plans import cleaning
+from starmart.plans import cleaning, importing
 from starmart.queries.dataset import Dataset
 from starmart.scratch import scratch_folder
 from starmart.sources import csv_lines
@@ -17,6 +17,12 @@ def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(saved, ["line_id", *TRANSACTION_COLUMNS])
 
 
+def import_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import files of unknown schema as one typed table, and profile its columns."""
+    output = f"{scratch_folder(spark, 'import')}/delivery"
+    return importing.profile_import(importing.import_delivery(_lines(spark, data_dir), output))
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that cannot be read as transactions, with the reason."""
     return csv_lines.rejected(csv_lines.parse_records(_lines(spark, data_dir), TRANSACTION_TYPES))

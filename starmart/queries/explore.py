@@ -7,6 +7,7 @@ from starmart.model import CATEGORICAL_COLUMNS, HOLDER_COLUMNS, INPUT_ORDER, TRA
 from starmart.operators import ordering, profiling, sketches, spelling
 from starmart.operators.reshape import select_columns, union_all
 from starmart.plans import audits, cleaning
+from starmart.plans.standardizing import RESPELLED_COLUMNS, TYPO_COLUMNS
 from starmart.queries.dataset import HISTORY, Dataset, source_name
 
 
@@ -86,15 +87,14 @@ def customer_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find categorical values that differ only in case, spacing or Unicode form."""
-    columns = ["merchant", "category", "gender", "city", "state"]
-    counts = profiling.frequencies(Dataset(spark, data_dir).cleaned(), columns)
+    counts = profiling.frequencies(Dataset(spark, data_dir).cleaned(), RESPELLED_COLUMNS)
     return spelling.spelling_variants(counts)
 
 
 def likely_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rare merchants, categories and cities one edit away from a much more common one."""
-    columns = ["merchant", "category", "city"]
-    return spelling.likely_typos(profiling.frequencies(Dataset(spark, data_dir).cleaned(), columns))
+    counts = profiling.frequencies(Dataset(spark, data_dir).cleaned(), TYPO_COLUMNS)
+    return spelling.likely_typos(counts)
 
 
 def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:

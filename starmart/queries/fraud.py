@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import NothingToLearnError
 from starmart.operators.ordering import keep_first
-from starmart.plans import anomalies, card_activity, classifier, networks, reports
+from starmart.plans import anomalies, backtest, card_activity, classifier, networks, reports
 from starmart.queries.dataset import Dataset
 from starmart.scratch import checkpoint, scratch_folder
 
@@ -34,6 +34,12 @@ def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_activity.fraud_episodes(Dataset(spark, data_dir).cleaned())
 
 
+def backtest_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the alert rules on the labelled history: false alarms, fraud caught and later losses."""
+    alerts = f"{scratch_folder(spark, 'backtest')}/alerts"
+    return backtest.backtest(Dataset(spark, data_dir).cleaned(), alerts)
+
+
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find merchants where several cards were used shortly before their first fraud."""
     return card_activity.common_purchase_points(Dataset(spark, data_dir).cleaned())

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.csv
 import pyarrow.parquet
@@ -58,3 +59,39 @@ def test_named_queries_are_listed_and_run(spark, sample_dir, capsys):
     main(["query", "profile_shape", sample_dir])
     shown = capsys.readouterr().out
     assert "fraud_rings" in shown and "total_columns" in shown
+
+
+def test_markers_reach_every_command_that_reads_history(spark, tmp_path):
+    folder, answer = tmp_path / "history", str(tmp_path / "answer")
+    folder.mkdir()
+    text = Path(_as_csv(write_history(tmp_path)[0])).read_text()
+    (folder / "1.csv").write_text(text.replace("1.005", "NA", 1))
+
+    main(["--save", answer, "profile", str(folder), "--missing", "NA"])
+    amounts = spark.read.parquet(answer).where("column_name = 'amt'")
+    assert_rows(amounts.select("data_type", "missing_values"), [("double", 1)])
+    main(["clean", str(folder), answer, "--missing", "NA"])
+    assert_rows(spark.read.parquet(answer).select("amt"), [(None,), (1.005,), (1.005,)])
+    main(["--save", answer, "rebuild", str(folder), str(tmp_path / "warehouse"), "--missing", "NA"])
+    assert_rows(spark.read.parquet(answer).selectExpr("sum(transactions)"), [(2,)])
+
+
+def test_two_exports_are_compared(spark, tmp_path):
+    history, cleaned = write_history(tmp_path), str(tmp_path / "cleaned")
+    for name, inputs in (("old", history[1:]), ("new", history)):
+        main(["clean", *inputs, cleaned])
+        main(["export", cleaned, str(tmp_path / name)])
+    main(["diff", *[str(tmp_path / name) for name in ("old", "new", "found")]])
+
+    found = spark.read.parquet(str(tmp_path / "found"))
+    assert_rows(
+        found.where("row_key IN ('900', '555', '100', 't4')").select(found.columns[1:5]),
+        [
+            ("900", None, "changed", "street"),
+            ("555", None, "removed", None),
+            ("100", None, "added", None),
+            ("t4", None, "renumbered", None),
+        ],
+    )
+    moved = found.where("row_key = '900'").first()
+    assert "7 Old St" in moved.old_values and "9 New St" in moved.new_values
