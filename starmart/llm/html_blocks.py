@@ -20,6 +20,11 @@ _UNREAD_TAGS = frozenset(
 )
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Tags, roles, ids and class names that mark the main region of a page, and an article.
+_MAIN_NAME = re.compile("main|(main|page)?[-_]?content", re.IGNORECASE)
+_ARTICLE_NAME = re.compile("(article|entry|post|story)[-_]*(body|content|text)?", re.IGNORECASE)
+_REGION_TAGS = ("div", "section", "td")
+
 # Tags, roles and words in class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
@@ -44,14 +49,15 @@ _LONG_REFERENCE = re.compile("&#([0-9]{10,})")
 class Place(NamedTuple):
     """What the open elements say about some text.
 
-    `heading` is its level, or 0. `furniture` is declared to be no part of the article. `suspicion`
-    counts the forms, and the elements whose names hint at the same but which may wrap a whole page.
+    `heading` is its level, or 0. `article` is 1 in the page's main region and 2 in an article.
+    `furniture` is declared to be no part of one. `suspicion` counts the forms, and the elements
+    whose names hint at the same but which may wrap a whole page.
     """
 
     unread: bool = False
     link: bool = False
     heading: int = 0
-    article: bool = False
+    article: int = 0
     furniture: bool = False
     suspicion: int = 0
 
@@ -145,9 +151,12 @@ class _BlockReader(HTMLParser):
 
 
 def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
-    role, names = attributes.get("role"), set()
+    role, names, article = attributes.get("role"), set(), {"main": 1, "article": 2}.get(tag, 0)
     if attributes and tag not in ("html", "body", "main"):
-        label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        for level, pattern in enumerate((_MAIN_NAME, _ARTICLE_NAME), start=1):
+            if tag in _REGION_TAGS and any(map(pattern.fullmatch, label.split())):
+                article = level
         # The classes of an article often name its topics, so only whole ones count there.
         words = label.split() if tag == "article" else re.findall("[A-Z]?[a-z]+|[A-Z]+", label)
         names = set(map(str.lower, words))
@@ -160,7 +169,7 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         unread=outer.unread or tag in _UNREAD_TAGS or hidden,
         link=outer.link or (tag == "a" and "href" in attributes),
         heading=_HEADING_LEVELS.get(tag, 0) if tag in _BLOCK_TAGS else outer.heading,
-        article=outer.article or tag in ("article", "main") or role in ("article", "main"),
+        article=max(outer.article, article),
         furniture=outer.furniture or declared,
         suspicion=outer.suspicion + suspect,
     )

@@ -51,17 +51,20 @@ class BlockRules:
         return LIKELY if article or density >= self.few_stop_words else BAD
 
     def _first_pass(self, blocks: list[Block]) -> list[str]:
+        """Judge each block, and rule out what lies outside the element with the page's prose."""
         labels = list(map(self.judge, blocks))
         possible = [block.place for block, label in zip(blocks, labels) if label != BAD]
         good = [block.place for block, label in zip(blocks, labels) if label == GOOD]
+        titles = [place for place in possible if place.heading == 1]
 
         # Suspect elements that enclose all of a page's titles and articles only wrap the page.
-        anchors = [place for place in possible if place.article or place.heading == 1]
+        anchors = titles + [place for place in possible if place.article]
         anchors += [place for place in good if not place.suspicion]
         wrappers = min((place.suspicion for place in anchors), default=0)
-        declared = any(place.article and place.suspicion <= wrappers for place in good)
+        core = [place.article for place in good + titles if place.suspicion <= wrappers]
+        innermost = max(core, default=0)
         return [
-            BAD if place.suspicion > wrappers or declared and not place.article else label
+            BAD if place.suspicion > wrappers or place.article < innermost else label
             for (_, _, place), label in zip(blocks, labels)
         ]
 
@@ -110,10 +113,10 @@ def _last_decided(pairs: Iterable[tuple[Block, str]]) -> list[str]:
 
     What the markup sets apart within an article, such as an advert, does not interrupt it.
     """
-    found, last, in_article = [], BAD, False
+    found, last, region = [], BAD, 0
     for (_, _, place), label in pairs:
-        if place.article != in_article:
-            last, in_article = GOOD if place.article else BAD, place.article
+        if place.article != region:
+            last, region = GOOD if place.article else BAD, place.article
         found.append(last)
         set_apart = place.article and (place.furniture or place.suspicion)
         if label == GOOD or label == BAD and not set_apart:

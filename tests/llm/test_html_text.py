@@ -43,6 +43,9 @@ def test_the_articles_of_the_pages_come_out_whole(spark, corpus_dir):
         (f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}</table>", [A, B]),
         (f"<article><p>{A}<h3>See also</h3>{LINKS}</article><p>{B}", [A]),
         (f"<main><p>Hi.</main>{LINKS}", ["Hi."]),
+        (f"<main><p>{B}<article><h1>T</h1><p>Hi.</article><p>Top</main>", ["T", "Hi."]),
+        (f"<p>Log in<div class='x entry-content'><p>Hi.<p>{A}<p>Bye.</div>{B}", ["Hi.", A, "Bye."]),
+        (f"<p>{A}<div class=comment><div class=content>{B}</div></div>", [A]),
         (f"<body class=with-sidebar><form><h1>T</h1><p>{A}<div id=ad>{B}</div></form>", ["T", A]),
         (f"<div id=comments><h3>Comments</h3><p>{A}</div>", []),
         (f"<article class='post tag-social has-comments'><p>{A}</article><h3>More</h3>", [A]),
@@ -78,7 +81,7 @@ def test_what_surrounds_or_interrupts_an_article_goes(template):
 
 
 def test_references_are_decoded_once_and_white_space_is_tidied():
-    page = "<article><p>\n caf&eacute;&nbsp;&#x26;\t<b>bo</b>ld &amp;lt; 1 < 2<br>on <a href=x>it</a>"
+    page = "<article>\n caf&eacute;&nbsp;&#x26;\t<b>bo</b>ld &amp;lt; 1 < 2<br>on <a href=x>it</a>"
     assert _lines(page) == ["café & bold &lt; 1 < 2 on it"]
 
 
