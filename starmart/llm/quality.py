@@ -84,7 +84,7 @@ RULES = (
     Rule(1, "repeated_phrases", "100 * n_repeat_words > 50 * n_words"),
     Rule(2, "many_symbols", "100 * n_symbols > 10 * n_words"),
     Rule(3, "odd_word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule(4, "repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
+    Rule(4, "repeated_lines", "n_dup_lines >= 5 AND 100 * n_dup_lines > 30 * n_lines"),
     Rule(5, "shouting", "100 * n_capitals > 50 * (word_chars - n_non_letters)"),
     Rule(6, "few_letters", "100 * n_non_letters > 30 * word_chars"),
     Rule(7, "no_stop_words", "n_stop_words < 2"),

@@ -39,7 +39,7 @@ WITH split AS (
                + 2 * (100 * n_repeat_words > 50 * n_words)::INT
                + 4 * (100 * n_symbols > 10 * n_words)::INT
                + 8 * (word_chars NOT BETWEEN 3 * n_words AND 10 * n_words)::INT
-               + 16 * (100 * n_dup_lines > 30 * n_lines)::INT
+               + 16 * (n_dup_lines >= 5 AND 100 * n_dup_lines > 30 * n_lines)::INT
                + 32 * (100 * n_capitals > 50 * (word_chars - n_non_letters))::INT
                + 64 * (100 * n_non_letters > 30 * word_chars)::INT
                + 128 * (n_stop < 2)::INT
