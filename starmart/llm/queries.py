@@ -26,7 +26,7 @@ from starmart.llm import (
 from starmart.llm.frames import utf8
 from starmart.llm.words import STOP_WORDS
 from starmart.operators.joins import matched
-from starmart.scratch import scratch_folder
+from starmart.scratch import scratch_folder, stage
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_THRESHOLD = 0.3
@@ -70,7 +70,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()[0]
     training = docs.where(~held_out)
-    toxic = matched(training, labels.where("toxic = 1").select("doc_id").distinct(), ["doc_id"])
+    confirmed = stage(labels.where("toxic = 1").select("doc_id").distinct())
+    toxic = matched(training, confirmed, ["doc_id"])
     return toxicity.score(docs, toxicity.fit(toxic, training, prior)).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -73,16 +73,15 @@ def fit(
     with scratch_scope():
         positives = _sample(toxic, text, max_toxic).withColumn("toxic", F.lit(True))
         others = _sample(unlabelled, text, max_unlabelled).withColumn("toxic", F.lit(False))
-        sample = stage(positives.unionByName(others).repartition("text"))
+        sample = positives.unionByName(others)
         terms = _telling_terms(sample, prior, max_terms)
         if not terms:
             return ToxicityModel({}, bias)
         columns = {term: column for column, term in enumerate(terms)}
         cells = per_value(partial(_cells, columns), "array<struct<column: int, value: float>>")
-        features = sample.withColumns({"order": F.xxhash64("text"), "cells": cells("text")})
-        table = features.drop("text").toArrow()
+        table = sample.select("toxic", "draw", cells("text").alias("cells")).toArrow()
 
-    table = table.sort_by([("toxic", "ascending"), ("order", "ascending")])
+    table = table.sort_by([("toxic", "ascending"), ("draw", "ascending")])
     lists = table["cells"].combine_chunks()
     entries = map(np.asarray, (pc.list_parent_indices(lists), *lists.flatten().flatten()))
     start = np.append(np.zeros(len(terms)), bias)
@@ -131,11 +130,13 @@ def risk_slopes(margins: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndar
 
 
 def _sample(docs: DataFrame, text: str, limit: int) -> DataFrame:
-    """At most `limit` distinct texts. A filter on their hash leaves few more than that to sort."""
+    """At most `limit` distinct texts: those of least hash, among about that many candidates."""
     texts = Given(docs, text=text).rows.select(utf8("text").alias("text"))
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
-    likely = texts.where(draw <= limit / max(texts.count(), 1)).distinct()
-    return likely.orderBy(draw).limit(limit)
+    drawn = texts.withColumn("draw", F.xxhash64("text"))
+    likely = F.col("draw") / 2.0**64 + 0.5 <= limit / max(texts.count(), 1)
+    candidates = stage(drawn.where(likely).distinct())
+    last = candidates.select("draw").orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
+    return candidates.where(F.col("draw") <= last)
 
 
 def _telling_terms(sample: DataFrame, prior: float, limit: int) -> list[str]:
