@@ -3,14 +3,20 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of `documents`. Null and empty texts go in the first stage, though every
 stage accepts them, as it does null or repeated ids, further columns and an empty table.
+
+Run it as `python corpus_pipeline.py DATA_DIR OUTPUT`, or hand it to spark-submit.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, mixing, quality, repeated_spans, simhash
 from starmart.llm.queries import VOCABULARY_FILE, read_table, rotating_weights
 from starmart.scratch import scratch_folder, scratch_scope
+from starmart.session import build_session
+from starmart.sources.parquet import write_parquet
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -77,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to save the token ids, as Parquet")
+    arguments = parser.parse_args()
+    write_parquet(run(build_session(), arguments.data_dir), arguments.output)
