@@ -15,7 +15,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which no white-space character begins in UTF-8.
 _NEVER_SPACE = ~np.isin(np.arange(256), [*b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"])
 
-_BYTES_AT_ONCE = 2**23
+# The arrays made from a portion of text take about forty times its size.
+_BYTES_AT_ONCE = 2**22
 
 
 class Words(NamedTuple):
@@ -31,7 +32,9 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
     for batch in batches:
         portion = pc.binary_length(batch[column]).to_numpy().cumsum() // _BYTES_AT_ONCE
         starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Words:

@@ -75,7 +75,7 @@ def test_cutting_at_spaces_first_changes_no_word(texts):
 
 
 def test_large_batches_are_worked_in_portions():
-    batch = pa.record_batch({"text": ["x" * 5_000_000] * 4 + [""]})
+    batch = pa.record_batch({"text": ["x" * 2_500_000] * 4 + [""]})
     assert [len(part) for part in in_portions([batch, batch[:0]], "text")] == [1, 2, 2]
 
 
