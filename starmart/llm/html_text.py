@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.llm.frames import Given, per_value, utf8
 from starmart.llm.html_blocks import Block, split_blocks
@@ -31,10 +32,14 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_text(self, html: bytes) -> str:
-        """The good blocks of a UTF-8 page, one per line."""
+        """The kept blocks of a UTF-8 page, one per line."""
+        return "\n".join(text for text, _, kept in self.verdicts(html) if kept)
+
+    def verdicts(self, html: bytes) -> list[tuple[str, str, bool]]:
+        """Each block's text, its label after the first pass, and whether the second keeps it."""
         blocks = split_blocks(html.decode(errors="replace"))
-        kept = _inherit_labels(blocks, self._first_pass(blocks))
-        return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+        labels = self._first_pass(blocks)
+        return list(zip([block.text for block in blocks], labels, _inherit_labels(blocks, labels)))
 
     def judge(self, block: Block) -> str:
         """Label a block by itself. Within a declared article, only a block of links is bad."""
@@ -82,6 +87,16 @@ def extract_main_text(
     return given.restore(given.rows, text=per_value(rules.main_text, "string")(utf8("html")))
 
 
+def label_blocks(
+    pages: DataFrame, rules: BlockRules = BlockRules(), page_id: str = "page_id", html: str = "html"
+) -> DataFrame:
+    """For tuning the rules, a row per block: its page, `position`, `text`, `label` and `kept`."""
+    verdicts = per_value(rules.verdicts, "array<struct<text:string, label:string, kept:boolean>>")
+    blocks = F.posexplode(verdicts(utf8("html"))).alias("position", "block")
+    rows = Given(pages, id=page_id, html=html).rows.select("id", blocks)
+    return rows.select(F.col("id").alias(page_id), "position", "block.*")
+
+
 def _inherit_labels(blocks: list[Block], labels: list[str]) -> list[bool]:
     """Decide the open blocks: a likely one needs a good neighbour, a short one needs two.
 

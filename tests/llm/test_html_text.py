@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
-from starmart.llm.html_text import BlockRules
-from tests.compare import assert_rows
+from starmart.llm.html_text import BlockRules, label_blocks
+from tests.compare import assert_rows, frame
 from tests.llm.corpus import prose, read_rows
 
 A, B, OTHER = (prose(seed, sentences=5) for seed in "abc")
@@ -80,6 +80,21 @@ def test_what_surrounds_or_interrupts_an_article_goes(template):
     assert _lines(f"{extra}<div>{A}</div>{extra}") == [A]
 
 
+def test_both_passes_can_be_inspected(spark):
+    page = f"<a href=/>Home</a><p>{A}<p>Short.<p>{MEDIUM}<p>Top"
+    pages = frame(spark, "page_id int, html string, position int", [(7, page, 0), (8, None, 0)])
+    assert_rows(
+        label_blocks(pages),
+        [
+            (7, 0, "Home", "bad", False),
+            (7, 1, A, "good", True),
+            (7, 2, "Short.", "short", True),
+            (7, 3, MEDIUM, "likely", True),
+            (7, 4, "Top", "short", False),
+        ],
+    )
+
+
 def test_references_are_decoded_once_and_white_space_is_tidied():
     page = "<article>\n caf&eacute;&nbsp;&#x26;\t<b>bo</b>ld &amp;lt; 1 < 2<br>on <a href=x>it</a>"
     assert _lines(page) == ["café & bold &lt; 1 < 2 on it"]
