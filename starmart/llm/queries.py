@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The DuckDB statement that gives what the query of this name returns."""
     statement = (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
     return statement.replace("{stop_words}", str(sorted(STOP_WORDS)))
@@ -68,11 +68,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()[0]
+    flags = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     training = docs.where(~held_out)
-    confirmed = stage(labels.where("toxic = 1").select("doc_id").distinct())
-    toxic = matched(training, confirmed, ["doc_id"])
-    return toxicity.score(docs, toxicity.fit(toxic, training, prior)).select(
+    toxic = matched(training, stage(flags.where("toxic")), ["doc_id"])
+    model = toxicity.fit(toxic, training, toxicity.estimate_prior(training, flags))
+    return toxicity.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

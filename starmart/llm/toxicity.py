@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.frames import Given, per_value, utf8
+from starmart.operators.joins import lookup
 from starmart.scratch import scratch_scope, stage
 
 _TOKEN = re.compile(r"\w+")
@@ -39,7 +40,10 @@ _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.1, 2.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per term and a bias. A term is a lower-case word, or its stem followed by `*`."""
+    """A weight per term and a bias. A term is a lower-case word, or its stem followed by `*`.
+
+    A weight multiplies the square root of its term's frequency, so length alone raises no score.
+    """
 
     weights: Mapping[str, float]
     bias: float
@@ -89,6 +93,21 @@ def fit(
     return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, bias)
 
 
+def estimate_prior(
+    docs: DataFrame, audit: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> float:
+    """The share of toxic texts, from an audit that gives randomly chosen ids a flag `toxic`.
+
+    Copies of a text count once, as they do in `fit`. Null ids and flags are ignored. The estimate
+    is never 0 or 1, and one half if no document was audited.
+    """
+    digests = Given(docs, id=doc_id, text=text).rows.select("id", F.xxhash64(utf8("text")))
+    flags = audit.select(doc_id, "toxic")
+    audited = lookup(digests.toDF("id", "digest"), flags, {"id": doc_id}, how="inner")
+    texts = audited.groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    return texts.selectExpr("(count_if(toxic) + 1) / (count(toxic) + 2)").first()[0]
+
+
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add to every row a `score` from 0 to 1. A null or empty text scores by the bias alone."""
     given = Given(docs, text=text)

@@ -24,7 +24,7 @@ _JUNK = {
 
 
 def test_the_ledger_matches_its_sql(spark, corpus_dir):
-    sql = queries.reference_sql("quality_ledger")
+    sql = queries.query_sql("quality_ledger")
     assert_matches_sql(queries.quality_ledger(spark, corpus_dir), sql, corpus_dir)
 
 

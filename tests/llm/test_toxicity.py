@@ -64,6 +64,13 @@ def test_without_examples_every_text_scores_the_prior(spark):
     assert model.probability(b"a") == pytest.approx(0.2)
 
 
+def test_many_copies_of_one_text_do_not_sway_the_prior(spark):
+    docs = texts_frame(spark, ["a", "b", "c", None, *["zorp"] * 100])
+    audit = docs.selectExpr("doc_id", "text = 'zorp' AS toxic")
+    assert toxicity.estimate_prior(docs, audit) == (1 + 1) / (4 + 2)
+    assert toxicity.estimate_prior(docs, audit.limit(0)) == 0.5
+
+
 def test_a_negative_risk_is_led_back_to_zero():
     toxic = np.array([True, False, False])
     honest = toxicity.risk_slopes(np.zeros(3), toxic, 0.3)

@@ -18,7 +18,7 @@ def _judged(spark, rules, urls, default="allow", **options):
 
 def test_verdicts_match_their_sql(spark, corpus_dir):
     judged = queries.url_verdicts(spark, corpus_dir)
-    assert_matches_sql(judged, queries.reference_sql("url_verdicts"), corpus_dir)
+    assert_matches_sql(judged, queries.query_sql("url_verdicts"), corpus_dir)
     assert "Exchange" not in plan_of(judged) and "html" not in plan_of(judged)
 
 
