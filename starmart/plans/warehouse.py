@@ -92,7 +92,7 @@ class Warehouse:
         def declare(spec: TableSpec) -> None:
             table, name = self.table(spec.name), f"IF NOT EXISTS {database}.{spec.name}"
             if contents[spec.name].upserts:
-                self.spark.sql(f"CREATE VIEW {name} AS {table.as_sql()}")
+                self.spark.sql(f"CREATE VIEW {name} AS {table.as_sql(contents[spec.name])}")
                 return
             # A copy may store its ids wider than they are declared.
             wide = {name for name, kind in table.read().dtypes if kind == "bigint"}

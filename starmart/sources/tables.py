@@ -118,9 +118,9 @@ class Table:
             upserts=files(upserts, f"{schema}, _live boolean").select("*", "_metadata.file_path"),
         )
 
-    def as_sql(self) -> str:
-        """A SQL query for what `read` returns now, from a table that has a snapshot."""
-        settled, changed, upserts = self.contents()
+    def as_sql(self, contents: Contents) -> str:
+        """A SQL query for the rows in some `contents` of the table that are not all upserts."""
+        settled, changed, upserts = contents
 
         def files(paths: list[str], columns: str = "*") -> str:
             scan = f"SELECT {columns} FROM parquet.`{self.pattern(paths or settled or changed)}`"

@@ -88,7 +88,7 @@ def test_a_batch_that_stopped_between_two_partitions_is_completed(spark, tmp_pat
         table.upsert(changes, 1)
     assert_rows(table.read([0, 2], before=1), [(1, "old"), (21, "old")])
     assert_rows(table.upsert(changes, 1), [(1, "new"), (11, "new")])
-    for rows in (table.read(), spark.sql(table.as_sql())):
+    for rows in (table.read(), spark.sql(table.as_sql(table.contents()))):
         assert_rows(rows, [(1, "new"), (11, "new"), (21, "old")])
 
 
