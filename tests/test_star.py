@@ -87,7 +87,8 @@ def test_unknown_columns_and_input_order_reach_the_saved_table(spark, history, t
 def test_csv_and_parquet_files_make_one_star_whatever_else_they_hold(spark, history, tmp_path):
     extra = tmp_path / "extra.csv"
     extra.write_text('trans_num,merchant,merchant_id\nt9,"Two\nlines",77\nt1,Late copy,78\n')
-    combined = cleaning.read_history(spark, [history[0], str(extra)], multiline=True)
+    options = cleaning.CsvOptions(multiline=True)
+    combined = cleaning.read_history(spark, [history[0], str(extra)], options)
     built = star.build_bare_star(cleaning.clean(combined))
     named = star.with_dimensions(built.transactions, built, merchant=["merchant_name"])
     assert_rows(
