@@ -10,6 +10,7 @@ token ids are ever shuffled.
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -234,22 +235,25 @@ def _merge_with_heap(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     """The same merges as the fold, in n log n steps. A piece is known by its first byte."""
     if word in ranks:
         return [ranks[word]]
-    size = len(word)
-    ends, previous, heap = list(range(1, size + 1)), list(range(-1, size)), []
+    size, heap = len(word), []
+    ends, previous = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+    def pair_rank(start: int) -> int | None:
+        has_pair = start >= 0 and 0 < ends[start] < size
+        return ranks.get(word[start : ends[ends[start]]]) if has_pair else None
 
     def offer(start: int) -> None:
-        if start >= 0 and ends[start] < size:
-            end = ends[ends[start]]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, end))
+        if (rank := pair_rank(start)) is not None:
+            heapq.heappush(heap, rank * size + start)
 
     for start in range(size):
         offer(start)
     while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = ends[start]
-        if 0 < middle < size and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, 0, start
+        rank, start = divmod(heapq.heappop(heap), size)
+        if pair_rank(start) == rank:
+            middle = ends[start]
+            ends[start], ends[middle] = ends[middle], 0
+            previous[ends[start]] = start
             offer(previous[start])
             offer(start)
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]

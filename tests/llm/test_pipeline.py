@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.compare import frame
+from tests.compare import frame, rows_of
+from tests.faults import losing_shuffles
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose, write_tables
 
 
@@ -43,3 +44,12 @@ def test_a_stage_takes_odd_rows_and_further_columns(spark, name, function):
     else:
         assert rows and result.dtypes == docs.dtypes
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+
+
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES[1:4])
+def test_a_stage_gives_the_same_rows_while_shuffles_are_lost(spark, name, function):
+    rows = [document(n, f"{prose(n % 40)}\n{prose(n % 3)}", "aab"[n % 3]) for n in range(150)]
+    docs = frame(spark, DOCUMENTS, rows)
+    expected = rows_of(function(spark, docs, ""))
+    with losing_shuffles(spark):
+        assert rows_of(function(spark, docs.repartition(5, "doc_id"), "")) == expected
