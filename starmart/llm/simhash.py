@@ -133,8 +133,9 @@ def drop_near_duplicates(
     firsts = _first_documents(_fingerprints(given.rows, shingle_words), max_distance)
     keepers = firsts.select(F.col("first").alias("key")).distinct()
     others = F.struct(*given.rows.drop("text").columns).cast("string")
-    rows = given.rows.withColumns({"key": document_key(), "tie": F.xxhash64(others)})
-    # An inner join stays above the window and shares its shuffle, where a semi join would not.
+    # With keys of the very same type, and as an inner join, the join shares the window's shuffle.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    rows = given.rows.withColumns({"key": key, "tie": F.xxhash64(others)})
     return given.restore(keep_first(rows, ["key"], ["tie"]).join(keepers, "key"))
 
 

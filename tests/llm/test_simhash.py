@@ -7,7 +7,7 @@ import xxhash
 
 from starmart.llm import queries, simhash
 from starmart.session import default_settings
-from tests.compare import assert_rows, frame, rows_of
+from tests.compare import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpus import prose, read_rows
 
 
@@ -79,3 +79,8 @@ def test_one_row_of_each_group_stays(spark):
     rows += [(9, None), (8, " "), (None, prose(3)), *[(number, other) for number in range(10, 500)]]
     kept = simhash.drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
     assert_rows(kept, [rows[1], (5, other), (8, " "), (None, prose(3))])
+
+
+def test_dropping_shuffles_the_texts_once(spark, sample_dir, nothing_is_small):
+    plan = plan_of(simhash.drop_near_duplicates(queries.read_table(spark, sample_dir, "documents")))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
