@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.llm.frames import Given, let, utf8
+from starmart.llm.frames import Given, choose, let, utf8
 from starmart.llm.literals import find, hash_table, with_literal
 from starmart.llm.pretokenize import SPLIT_PATTERN, in_portions, split_words
 from starmart.scratch import scratch_scope, stage
@@ -34,9 +34,10 @@ _NO_RANK = 2**31 - 1
 # Byte positions in a fold have this many bits. A fold takes time in the square of a word's length,
 # so longer words are better merged with a heap anyway.
 _POSITION_BITS = 7
-_LONGEST_FOLD = 2**_POSITION_BITS - 2
+_LONGEST_FOLD = 2**_POSITION_BITS - 3
 
 _LOOKED_UP = "runs array<array<int>>, rare array<binary>"
+_TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,9 @@ def encode(
     ranks = stage(_rank_table(spark, vocabulary))
     with scratch_scope():
         frequent = _frequent_words(rows.select("valid"), vocabulary.pattern, max_known_bytes)
-        known = with_literal(frequent, "ids", partial(_fold, F.col("word")), ranks).toArrow()
+        known = with_literal(frequent, "ids", partial(_word_ids, F.col("word")), ranks).toArrow()
 
-    shared = spark.sparkContext.broadcast((known.combine_chunks(), dict(vocabulary.ranks)))
+    shared = spark.sparkContext.broadcast((known, dict(vocabulary.ranks)))
     schema = StructType([*given.rows.schema, *StructType.fromDDL(_LOOKED_UP)])
     rows = rows.mapInArrow(partial(_look_up_words, vocabulary.pattern, shared), schema)
     return given.restore(with_literal(rows, "ids", _fill_in_rare_words, ranks), token_ids="ids")
@@ -102,16 +103,21 @@ def pack(
 def _concatenate_pieces(
     docs: DataFrame, token_ids: str, pieces: Mapping[int, bytes], unknown: bytes, name: str
 ) -> DataFrame:
-    def spelled(by_id: Column) -> Column:
-        other = F.lit(unknown).cast("string")
-        found = F.transform("ids", lambda token_id: F.coalesce(F.get(by_id, token_id), other))
-        return F.array_join(found, "").cast("binary")
-
-    table = pa.table({"pieces": [list(map(pieces.get, range(max(pieces) + 1)))]})
-    # Only strings can be joined in one step. The casts keep bytes that are not UTF-8.
-    strings = docs.sparkSession.createDataFrame(table).select(F.col("pieces").cast("array<string>"))
+    by_id = pa.array([pieces.get(token_id, unknown) for token_id in range(max(pieces) + 2)])
+
+    def join(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        found = by_id.take(np.where((ids < 0) | (ids >= len(by_id)), len(by_id) - 1, ids))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=lists.is_null()), b"")
+
+    @F.arrow_udf("binary")
+    def concatenated(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([join(lists.slice(start, _TEXTS_AT_ONCE)) for start in starts])
+
     given = Given(docs, ids=token_ids)
-    return given.restore(with_literal(given.rows, "bytes", spelled, strings), **{name: "bytes"})
+    return given.restore(given.rows, **{name: concatenated("ids")})
 
 
 def _rank_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -120,18 +126,30 @@ def _rank_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return hash_table(spark.createDataFrame(entries), len(ranks))
 
 
-def _fold(word: Column, ranks: Column) -> Column:
-    """The ids of a word's bytes.
+def _word_ids(word: Column, ranks: Column) -> Column:
+    """The ids of a word's bytes. A word that is a token needs no merges."""
+
+    def ids(bound: Column, whole: Column) -> Column:
+        merged = let(F.length(bound) + 1, partial(_fold, ranks, bound))
+        return choose(whole.isNull(), merged, F.array(whole))
+
+    return let(word, lambda bound: let(find(ranks, bound), partial(ids, bound)))
+
+
+def _fold(ranks: Column, word: Column, word_end: Column) -> Column:
+    """Merge a word's pieces until no two neighbours form a token, and give their ids.
 
     The state has one number per piece: the rank, start and end of the bytes that it forms with the
     next piece. The least number is thus the next merge, the leftmost one among equal ranks.
+    Positions count from 1, and an end is the position after the last byte.
     """
 
     def rank(start: Column, end: Column) -> Column:
-        return find(ranks, F.substring(word, start + 1, end - start))
+        return let(F.substring(word, start, end - start), partial(find, ranks))
 
     def pair(start: Column, end: Column) -> Column:
-        known = F.coalesce(F.when(end <= F.length(word), rank(start, end)), F.lit(_NO_RANK))
+        unknown = F.lit(_NO_RANK)
+        known = choose(end <= word_end, F.coalesce(rank(start, end), unknown), unknown)
         bounds = F.shiftleft(start, _POSITION_BITS).bitwiseOR(end)
         return F.shiftleft(known.cast("bigint"), 2 * _POSITION_BITS).bitwiseOR(bounds)
 
@@ -142,43 +160,41 @@ def _fold(word: Column, ranks: Column) -> Column:
         return end_of(F.shiftright(entry, _POSITION_BITS))
 
     def merge(pairs: Column, best: Column) -> Column:
-        def widened(entry: Column) -> Column:
-            start = F.array(F.least(start_of(entry), start_of(best)))
-            return F.zip_with(start, F.array(F.greatest(end_of(entry), end_of(best))), pair)[0]
+        """Drop the best pair, and widen the two beside it over its bytes."""
 
-        def without_best(before: Column) -> Column:
+        def between(left: Column, right: Column) -> Column:
             def updated(entry: Column, index: Column) -> Column:
-                is_neighbour = F.shiftright(index - before, 1) == 0
-                return F.when(is_neighbour, widened(entry)).otherwise(entry)
+                start = start_of(choose(index == left, entry, best))
+                end = end_of(choose(index == left, best, entry))
+                widened = let(start, lambda first: let(end, partial(pair, first)))
+                return choose(index.between(left, right), widened, entry)
 
             return F.transform(F.array_remove(pairs, best), updated)
 
-        shorter = let(F.array_position(pairs, best).cast("int") - 2, without_best)
-        return F.when(best < _NO_RANK << 2 * _POSITION_BITS, shorter).otherwise(pairs)
+        place = F.array_position(pairs, best).cast("int") - 1
+        shorter = let(place, lambda right: let(right - 1, lambda left: between(left, right)))
+        return choose(best < _NO_RANK << 2 * _POSITION_BITS, shorter, pairs)
 
     def ids(pairs: Column) -> Column:
         def piece_id(entry: Column, index: Column) -> Column:
-            end = F.coalesce(start_of(F.get(pairs, index + 1)), F.length(word))
-            return rank(start_of(entry), end)
+            return rank(start_of(entry), F.coalesce(start_of(F.get(pairs, index + 1)), word_end))
 
         return F.transform(pairs, piece_id)
 
-    places = F.sequence(F.lit(0), F.length(word) - 1)
-    merged = F.aggregate(
+    places = F.sequence(F.lit(1), word_end - 1)
+    return F.aggregate(
         places,
-        F.transform(places, lambda at: pair(at, at + 2)),
+        F.transform(places, lambda at: let(at + 2, partial(pair, at))),
         lambda pairs, _: let(F.array_min(pairs), partial(merge, pairs)),
         ids,
     )
-    whole = find(ranks, word)
-    return F.when(whole.isNull(), merged).otherwise(F.array(whole))
 
 
 def _fill_in_rare_words(ranks: Column) -> Column:
     """A text's ids: its `runs` of known ids, with one of its `rare` words between any two."""
 
     def with_word(run: Column, word: Column) -> Column:
-        return F.when(word.isNull(), F.array(run)).otherwise(F.array(run, _fold(word, ranks)))
+        return choose(word.isNull(), F.array(run), F.array(run, _word_ids(word, ranks)))
 
     return F.flatten(F.flatten(F.zip_with("runs", "rare", with_word)))
 

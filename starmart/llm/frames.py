@@ -54,8 +54,13 @@ def utf8(text: ColumnOrName) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate `value` once, however often `body` uses it: as the start of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
+def choose(condition: Column, then: Column, otherwise: Column) -> Column:
+    """SQL's `if`, which costs less than `when` in lambdas, where Spark generates no code."""
+    return F.call_function("if", condition, then, otherwise)
 
 
 def per_value(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:

@@ -48,7 +48,7 @@ def test_ids_do_not_depend_on_which_words_are_known(spark, vocabulary, max_known
     assigned = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
     spaces = [c for c in assigned if c.isspace()]
     texts = [*ODD_TEXTS, prose(1), prose(1), "<|endoftext|> they'll I'M 1234567 '' 's"]
-    texts += [letter * length for letter in "a é=" for length in (2, 3, 125, 126, 127, 128, 900)]
+    texts += [letter * length for letter in "a é=" for length in (2, 3, 124, 125, 126, 127, 900)]
     texts += ["".join(chance.choices("etaoinshr", k=20_000))]
     texts += ["".join(chance.choices(assigned, k=9000))]
     texts += ["".join(f"a {c}b{c}{c}c  {c} " for c in spaces)]
@@ -96,4 +96,4 @@ def test_unknown_ids_are_marked(spark, vocabulary):
 
 def test_texts_are_not_shuffled(spark, vocabulary, sample_dir):
     plan = plan_of(queries.bpe_round_trip(spark, sample_dir))
-    assert "Exchange" not in plan and plan.count("aggregate(") == 1
+    assert "Exchange" not in plan and plan.count("array_min(") == 1
