@@ -164,13 +164,14 @@ def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
 
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # No value is null. Saying so keeps a later join from repeating this work in null filters.
     return (
         spark.range(0, 2**bits, numPartitions=tasks)
         .selectExpr(f"{mirrored} AS point")
         .where(F.col("point") < bounds[-1])
-        .withColumn("source_no", F.aggregate(steps, F.lit(0), search))
-        .withColumn("low", F.get(starts, F.col("source_no")))
-        .withColumn("high", F.get(starts, F.col("source_no") + 1))
+        .withColumn("source_no", F.zeroifnull(F.aggregate(steps, F.lit(0), search)))
+        .withColumn("low", F.zeroifnull(F.get(starts, F.col("source_no"))))
+        .withColumn("high", F.zeroifnull(F.get(starts, F.col("source_no") + 1)))
         .selectExpr(
             f"{earlier_points_below(f'{bounds[-1]}L')} AS slot",
             "source_no",

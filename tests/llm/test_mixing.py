@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from starmart.llm import mixing, queries
-from tests.compare import assert_rows, frame, rows_of
+from tests.compare import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, document, prose, read_rows
 
 
@@ -60,6 +60,15 @@ def test_the_schedule_follows_the_van_der_corput_points(spark, blocks):
     assert_rows(mixing.schedule(spark, blocks), expected)
 
 
+def test_billions_of_slots_are_ranked_without_a_shuffle(spark):
+    slots = mixing.schedule(spark, [4 * 10**9, 8 * 10**9])
+    assert "Exchange" not in plan_of(slots)
+    first = slots.take(300)
+    assert [row.slot for row in first] == list(range(300))
+    blocks = [row.block for row in first if row.source_no == 0]
+    assert blocks == list(range(len(blocks))) and abs(len(blocks) - 100) <= 3
+
+
 def test_pieces_fill_equal_blocks_without_gaps(docs, many_slices):
     mix = mixing.plan_mix(docs, {"web": 3, "books": 1}, total=10_010, block_words=50)
     filled, sources, read = defaultdict(int), defaultdict(set), defaultdict(int)
