@@ -115,8 +115,9 @@ def label_components(
     text. A null id is never the least; a component that has no other gets null.
     """
     prints = _fingerprints(Given(docs, id=doc_id, text=text).rows, shingle_words)
-    labelled = lookup(prints, _first_documents(prints, max_distance), ["fingerprint"])
-    return labelled.select(
+    # Staged, this side gets a shuffle of its own, and Spark can split a hot fingerprint's rows.
+    firsts = stage(_first_documents(prints, max_distance))
+    return lookup(prints, firsts, ["fingerprint"]).select(
         F.col("key.id").alias(doc_id), "fingerprint", F.col("first.id").alias("component_id")
     )
 

@@ -84,3 +84,11 @@ def test_one_row_of_each_group_stays(spark):
 def test_dropping_shuffles_the_texts_once(spark, sample_dir, nothing_is_small):
     plan = plan_of(simhash.drop_near_duplicates(queries.read_table(spark, sample_dir, "documents")))
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_a_text_in_a_third_of_all_rows_is_labelled_by_many_tasks(spark, nothing_is_small):
+    text = "string(IF(id % 3 = 1, -1, id)) AS text"
+    labelled = simhash.label_components(spark.range(0, 9000, 1, 8).selectExpr("id AS doc_id", text))
+    rows = labelled.collect()
+    assert all(row.component_id == (1 if row.doc_id % 3 == 1 else row.doc_id) for row in rows)
+    assert "SortMergeJoin(skew=true)" in plan_of(labelled)
