@@ -201,6 +201,8 @@ class Table:
         dealt = rows.withColumn("part", F.expr(self.partition))
         if self.cluster_by and label in _WHOLE:
             dealt = dealt.orderBy("part", *self.cluster_by)
+        else:
+            dealt = dealt.hint("rebalance", "part")
         draft, paths = storage.TemporaryFolder(self.spark, self.path, "_draft"), []
         try:
             written = f"{draft.path}/rows"

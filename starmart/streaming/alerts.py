@@ -20,6 +20,8 @@ from starmart.model import TIME
 from starmart.operators.joins import lookup, matched
 from starmart.operators.sessions import number_sessions, slot
 from starmart.plans.card_activity import charges_after_fraud
+from starmart.scratch import scratch_folder
+from starmart.sources.parquet import write_once
 from starmart.sources.tables import Table
 from starmart.streaming.arrivals import count_arrivals, first_arrivals
 from starmart.streaming.feed import FEED_SCHEMA
@@ -76,7 +78,10 @@ class AlertJob(StreamJob):
         return self.results.read()
 
     def _admit(self, firsts: DataFrame, batch_id: int) -> None:
-        batch = self.admitted.append(firsts, batch_id)
+        # A stateful query runs without adaptive execution. Read back, the rows are written with it,
+        # as one file for a quiet day and as many as a busy one needs.
+        path = f"{scratch_folder(self.spark, 'batch')}/rows"
+        batch = self.admitted.append(write_once(self.spark, path, lambda: firsts), batch_id)
         if days := batch.selectExpr(self.admitted.partition).distinct().collect():
             self.fold(batch, {day for (day,) in days}, batch_id)
 
