@@ -11,7 +11,9 @@ from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ from starmart.llm.frames import Given, document_key, per_value, utf8
 from starmart.operators.joins import lookup
 
 _SENTENCE_END = re.compile(r"""(?:(?:[.!?]|…)(?:["')\]]|”|’|»)*\s|\n|。|！|？)\s*""".encode())
+_SPACED_WORD = re.compile(rb"\s*\S+\s*")
 _CUT = "text binary, n_sentences bigint, removed_sentences bigint, removed array<array<bigint>>"
 
 # Scripts that use no spaces are credited with one word for so many bytes.
 _BYTES_PER_WORD = 12
 
+# A sentence of more words than the first number is cut into clauses of at most the second.
+_RUN_ON_WORDS, _CLAUSE_WORDS = 50, 12
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -31,7 +37,9 @@ class SpanRule:
 
     A span is a run of at least `sentences` sentences and `min_words` words, or a run of any number
     of sentences with at least `long_words` words. A sentence ends at a line break, or at a full
-    stop, question or exclamation mark before white space.
+    stop, question or exclamation mark before white space. Where over 50 words pass without one, as
+    in a transcript, they are cut into clauses that count as sentences. With the default sizes, any
+    stretch of over 50 such words holds a span, whatever stands around it.
     """
 
     sentences: int = 3
@@ -85,7 +93,8 @@ def split_sentences(text: bytes) -> list[bytes]:
     if indent == len(text):
         return []
     ends = [match.end() for match in _SENTENCE_END.finditer(text, indent)]
-    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
+    sentences = (text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end)
+    return [clause for sentence in sentences for clause in _clauses(sentence)]
 
 
 def remove_repeated_spans(
@@ -120,6 +129,20 @@ def remove_repeated_spans(
     )
 
 
+def _clauses(sentence: bytes) -> list[bytes]:
+    """Cut a run-on sentence after the word of least hash in every window of words.
+
+    A cut depends on nearby words alone, so a passage is cut alike wherever it stands.
+    """
+    if len(sentence) <= 2 * _RUN_ON_WORDS or len(words := sentence.split()) <= _RUN_ON_WORDS:
+        return [sentence]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    least = sliding_window_view(hashes, _CLAUSE_WORDS).argmin(axis=1)
+    cuts = np.union1d(least + np.arange(len(least)) + 1, [0, len(words)]).tolist()
+    spaced = _SPACED_WORD.findall(sentence)
+    return [b"".join(spaced[start:end]) for start, end in pairwise(cuts)]
+
+
 def _normalised(sentences: list[bytes]) -> list[bytes]:
     return [b" ".join(sentence.split()) for sentence in sentences]
 

@@ -44,6 +44,29 @@ def test_a_long_passage_needs_no_punctuation_and_short_phrases_may_recur(spark):
     assert _cut(spark, texts)[1].text == f"{prose(1)}\n{phrases}\n{prose(2)}"
 
 
+def test_a_passage_is_found_anywhere_in_unpunctuated_text(spark):
+    def words(label, count):
+        return [f"{label}-{position}" for position in range(count)]
+
+    docs = [
+        words(f"before{n}", n % 17) + words(f"shared{n // 2}", 51) + words(f"after{n}", n % 23)
+        for n in range(400)
+    ]
+    rows = _cut(spark, map(" ".join, docs))
+    assert [row.text.split() for row in rows[::2]] == docs[::2]
+    for row, original in zip(rows[1::2], docs[1::2]):
+        gone = set(original) - set(row.text.split())
+        assert len(gone) >= 28 and all(word.startswith("shared") for word in gone)
+
+
+def test_a_run_on_sentence_is_cut_into_clauses_without_losing_a_byte():
+    text = (" \t" + prose(1, sentences=1, words=5000).replace(" the ", "  thé\t") + " \n").encode()
+    clauses = split_sentences(text)
+    assert b"".join(clauses) == text
+    assert {len(clause.split()) for clause in clauses} == set(range(1, 13))
+    assert len(split_sentences(prose(1, sentences=2, words=50).encode())) == 2
+
+
 def test_a_passage_in_most_documents_is_kept_once(spark, nothing_is_small):
     passage = prose("hot")
     rows = _cut(spark, [f"{prose(number, 2)}\n{passage}" for number in range(600)])
