@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
+from starmart.scratch import stage
 
 _SLICES_PER_TASK = 2
 
+# A slice is crowded at so many times the usual rows, which are taken to be at least so many.
+_CROWDING, _FEWEST_ROWS = 3, 1000
+
 
 def long_array(values: Sequence[int]) -> Column:
     """A constant array, sent to the JVM in one call rather than one per element."""
@@ -28,7 +32,8 @@ def with_offsets(
 
     Groups are numbered from 0. Each is cut into ranges of the 64-bit `order_hash`, as many as suit
     its share of the rows, so that a hot group is spread over many tasks. A range is summed by
-    itself, and shifted by the totals of the ranges before it. Shares affect speed alone.
+    itself, and shifted by the totals of the ranges before it. Shares affect speed alone. Very many
+    rows with one hash are taken to be copies: they are spread too, and follow in any order.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scale = tasks * _SLICES_PER_TASK / (sum(group_shares) or 1)
@@ -39,20 +44,49 @@ def with_offsets(
     hashed = rows.withColumn("_order", order_hash)
     sliced = hashed.withColumn("_slice", (first + within).cast("int"))
 
+    totals = _slice_totals(sliced, group, length)
+    most, all_rows = totals.selectExpr("nvl(max(rows), 0)", "nvl(sum(rows), 0)").first()
+    usual = max(all_rows // (tasks * _SLICES_PER_TASK), _FEWEST_ROWS)
+    if most > _CROWDING * usual:
+        sliced = _split_copies(sliced, usual)
+        totals = _slice_totals(sliced, group, length)
+
     earlier_slices = _before(Window.partitionBy(group).orderBy("_slice"))
-    starts = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.sum(length).alias("total"))
-        .select("_slice", F.sum("total").over(earlier_slices).alias("_start"))
-    )
+    starts = totals.select("_slice", F.sum("total").over(earlier_slices).alias("_start"))
     earlier_rows = _before(Window.partitionBy("_slice").orderBy("_order", *ties))
     placed = sliced.repartitionById(tasks, "_slice")
     summed = placed.withColumn("offset", F.sum(length).over(earlier_rows))
-    # One row per slice: at most one for each group and two for each task.
+    # One row per slice: at most one for each group and a few for each task.
     shifted = summed.join(F.broadcast(starts), "_slice")
     offset = F.zeroifnull("_start") + F.zeroifnull("offset")
     return shifted.select(*rows.columns, offset.alias("offset"))
 
 
+def _slice_totals(sliced: DataFrame, group: str, length: Column) -> DataFrame:
+    sums = F.count("*").alias("rows"), F.sum(length).alias("total")
+    return stage(sliced.groupBy(group, "_slice").agg(*sums))
+
+
+def _split_copies(sliced: DataFrame, usual: int) -> DataFrame:
+    """Deal each hash with more than the `usual` rows over new slices, and renumber the later ones.
+
+    There are no more such hashes than slices of the usual size. Copies have nothing to tell them
+    apart by, so each is given a number, which is saved so that every later read agrees on it.
+    """
+    counts = sliced.groupBy("_slice", "_order").count().where(F.col("count") > usual)
+    found = [[number, order, count // usual + 1] for number, order, count in counts.collect()]
+    crowds = F.from_json(F.lit(str(found)), "array<array<bigint>>")
+    is_copy = F.array_contains(long_array([order for _, order, _ in found]), F.col("_order"))
+    copies = stage(sliced.where(is_copy).withColumn("_copy", F.monotonically_increasing_id()))
+    rows = copies.unionByName(sliced.where(~is_copy), allowMissingColumns=True)
+
+    def shift(number: Column, crowd: Column) -> Column:
+        own, place, parts = F.array("_slice", "_order"), F.slice(crowd, 1, 2), crowd[2]
+        step = F.when(own > place, parts).when(own == place, F.pmod(F.xxhash64("_copy"), parts))
+        return number + step.otherwise(0).cast("int")
+
+    return rows.withColumn("_slice", F.aggregate(crowds, F.col("_slice"), shift))
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

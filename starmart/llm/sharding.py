@@ -53,8 +53,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add to every row its `shard`, and its `slot` there: from 0, without gaps, in shuffled order.
 
-    Rows with one key, null included, share a shard, and repeated rows get a slot each. The text
-    only breaks ties, so that the rows of a hot key are still numbered by many tasks.
+    Rows with one key, null included, share a shard, and repeated rows get neighbouring slots. The
+    text only breaks ties. The rows of a hot key are numbered by many tasks, even if all are equal.
     """
     given = Given(docs, key=key, text=text)
     rows = given.rows.withColumn("shard", shard_of("key", shards))

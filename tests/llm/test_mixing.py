@@ -98,6 +98,13 @@ def test_documents_are_repeated_whole(docs):
     assert_rows(mix.documents().drop("epoch", "slot"), expected)
 
 
+def test_a_row_that_fills_half_of_the_table_counts_every_time(spark):
+    columns = "id % 2 * id AS doc_id", "'a b' AS text", "'web' AS source"
+    docs = spark.range(12_000).selectExpr(*columns)
+    rows = mixing.plan_mix(docs, {"web": 1}, total=36_000).usage().collect()
+    assert Counter(row.taken for row in rows) == {2: 6000, 4: 6000}
+
+
 def test_sources_give_what_they_can_of_too_large_a_total():
     assert mixing.capped_targets({"a": 5, "b": 0}, {"a": 1, "b": 9}, 100, 2) == {"a": 10, "b": 0}
     with pytest.raises(ValueError, match="negative"):

@@ -64,6 +64,16 @@ def test_a_hot_key_is_numbered_by_many_tasks(docs):
     assert max(Counter(task for _, task in rows).values()) < 4000
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark, docs):
+    copies = spark.range(40_000).selectExpr("if(id % 2 = 0, NULL, 7L) AS doc_id", "'same' AS text")
+    sharded = sharding.assign_shards(docs.union(copies), 3)
+    rows = sharded.select("doc_id", "text", "shard", "slot", F.spark_partition_id()).collect()
+    in_one_task = "row_number() OVER (PARTITION BY shard ORDER BY xxhash64(doc_id, text)) - 1"
+    expected = sharded.selectExpr("doc_id", "text", "shard", in_one_task).collect()
+    assert Counter(row[:4] for row in rows) == Counter(map(tuple, expected))
+    assert max(Counter(row[4] for row in rows if row.doc_id is None).values()) < 5000
+
+
 def test_no_python_runs(docs):
     plan = plan_of(sharding.assign_shards(docs, 40))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD", "SinglePartition"))
