@@ -48,6 +48,16 @@ def document_key(doc_id: ColumnOrName = "id", text: ColumnOrName = "text") -> Co
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a saved table out to all cores if reading it would leave half of them idle.
+
+    Spark sizes its splits for scanning, and a few megabytes of text are seconds of work. A table
+    with enough splits is returned as it is, so a large one is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text; null has none."""
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")

@@ -128,6 +128,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     evaluated = F.lit(_mask(rules)).cast("bigint")
     given = Given(docs, text=text)
     measured = per_value(measure, ", ".join(f"{name} bigint" for name in Measurements._fields))
+    # Unmarked, the function would move with any filter on its result, below an earlier shuffle.
+    measured = measured.asNondeterministic()
     rows = given.rows.withColumn("measured", measured(utf8("text"))).select("*", "measured.*")
     bits = [F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0) for rule in rules]
     failures = reduce(lambda left, right: left.bitwiseOR(right), bits, F.lit(0).cast("bigint"))

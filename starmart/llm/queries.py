@@ -23,7 +23,7 @@ from starmart.llm import (
     toxicity,
     url_filter,
 )
-from starmart.llm.frames import utf8
+from starmart.llm.frames import spread, utf8
 from starmart.llm.words import STOP_WORDS
 from starmart.operators.joins import matched
 from starmart.scratch import scratch_folder, stage
@@ -49,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` and `text` of all documents, in enough partitions to keep the cores busy."""
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def query_sql(name: str) -> str:
     """The DuckDB statement that gives what the query of this name returns."""
     statement = (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
@@ -72,7 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     toxic = matched(training, stage(flags.where("toxic")), ["doc_id"])
     model = toxicity.fit(toxic, training, toxicity.estimate_prior(training, flags))
-    return toxicity.score(docs, model).select(
+    return toxicity.score(spread(docs), model).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -82,14 +87,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the passages that occurred before, and say what was cut."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_spans.remove_repeated_spans(docs)
+    return repeated_spans.remove_repeated_spans(read_texts(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = bpe.read_vocabulary(VOCABULARY_FILE)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir)
     return bpe.pack(bpe.decode(bpe.encode(docs, vocabulary), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -105,13 +109,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash, and the least id among its near duplicates."""
-    labelled = simhash.label_components(read_table(spark, data_dir, "documents"))
+    labelled = simhash.label_components(read_texts(spark, data_dir))
     return labelled.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and give the verdicts of the base policy and the one for prose."""
-    ledger = quality.build_ledger(read_table(spark, data_dir, "documents"))
+    ledger = quality.build_ledger(read_texts(spark, data_dir))
     return quality.apply_policy(ledger).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         quality.BASE_POLICY.rejects().alias("base_failed"),
@@ -122,7 +126,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many documents each quality rule rejects, and how many it alone rejects."""
-    return quality.ablations(quality.build_ledger(read_table(spark, data_dir, "documents")))
+    return quality.ablations(quality.build_ledger(read_texts(spark, data_dir)))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +153,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
-    pages = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = html_text.extract_main_text(spread(read_table(spark, data_dir, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
