@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, mixing, quality, repeated_spans, simhash
+from starmart.llm.frames import spread
 from starmart.llm.queries import VOCABULARY_FILE, read_table, rotating_weights
 from starmart.scratch import scratch_folder, scratch_scope
 from starmart.session import build_session
@@ -76,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages, saving each result as Parquet in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    docs, folder = spread(read_table(spark, sf_dir, "documents")), scratch_folder(spark, "corpus")
     for name, function in STAGES:
         with scratch_scope():
             result = function(spark, docs, sf_dir)
