@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import Given, document_key, per_value, utf8
 from starmart.operators.joins import lookup
 
-_SENTENCE_END = re.compile(r"""(?:(?:[.!?]|…)(?:["')\]]|”|’|»)*\s|\n|。|！|？)\s*""".encode())
+# Each alternative begins with a fixed byte, which lets the search skip all others quickly.
+_AFTER_MARK = r"""(?:["')\]]|”|’|»)*\s"""
+_ENDINGS = [*(re.escape(mark) + _AFTER_MARK for mark in ".!?…"), *"\n。！？"]
+_SENTENCE_END = re.compile(rf"(?:{'|'.join(_ENDINGS)})\s*".encode())
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
 _CUT = "text binary, n_sentences bigint, removed_sentences bigint, removed array<array<bigint>>"
 
@@ -138,7 +141,7 @@ def _clauses(sentence: bytes) -> list[bytes]:
         return [sentence]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
     least = sliding_window_view(hashes, _CLAUSE_WORDS).argmin(axis=1)
-    cuts = np.union1d(least + np.arange(len(least)) + 1, [0, len(words)]).tolist()
+    cuts = sorted({0, *(least + np.arange(1, len(least) + 1)).tolist(), len(words)})
     spaced = _SPACED_WORD.findall(sentence)
     return [b"".join(spaced[start:end]) for start, end in pairwise(cuts)]
 
