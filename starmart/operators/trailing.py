backtest_fraud_rules: set hot cards and frauds apart only once

Symptom: A backtest read twenty times as many rows as the history holds.
Evidence: On 800,000 rows it read 16,217,592 in 28 scans and 63 stages. Each of the three rules copied the cleaned table, counted its cards and scanned the whole copy twice more for the hot rows; the frauds were filtered out of the whole table three times.
Fix: The hot cards and the frauds are each taken out of the cleaned table once. The unchanged rules share that split, and the frauds are counted while they are saved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 721 s, shuffle 3.36 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 3.61 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2267 -> 2048 s, shuffle 20.69 -> 20.25 GB, spill 0.00 -> 0.00 GB, read 44.30 -> 21.90 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 808 -> 731 s, shuffle 3.82 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 3.95 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import named
 from starmart.functions.dates import micros, to_micros
-from starmart.operators.windows import RunningSum, over_slices, split_hot_keys
+from starmart.operators.windows import Rows, RunningSum, over_slices, split_hot_keys
 
 
 class TrailingSum(NamedTuple):
@@ -23,7 +23,7 @@ class TrailingSum(NamedTuple):
     span: timedelta
 
 
-def trailing_sums(df: DataFrame, keys: Sequence[str], time: str, **sums: TrailingSum) -> DataFrame:
+def trailing_sums(df: Rows, keys: Sequence[str], time: str, **sums: TrailingSum) -> DataFrame:
     """Add a column per sum, over the rows with equal `keys`. Rows tied in `time` count each other.
 
     A key that holds more than a partition's fair share of the rows takes a costlier route, which

@@ -6,14 +6,15 @@ windowed by itself, and a summary per group and slice carries over what the othe
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
 from starmart.operators.joins import lookup, matched, unmatched
-from starmart.scratch import checkpoint, stage_and_count
+from starmart.scratch import checkpoint, stage, stage_and_count
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -125,12 +126,43 @@ class Following(Previous):
         return F.lead(summary).over(slices)
 
 
+@dataclass(frozen=True)
+class SplitRows:
+    """Saved rows whose hot `keys`, if any, are already set apart.
+
+    Several windows over those keys can share them, each narrowing them as it would a table.
+    """
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    def where(self, condition: Column) -> "SplitRows":
+        """Keep the rows that meet a condition."""
+        return self._each(lambda rows: rows.where(condition))
+
+    def select(self, *columns: ColumnOrName) -> "SplitRows":
+        """Keep or derive columns. The keys must stay as they are."""
+        return self._each(lambda rows: rows.select(*columns))
+
+    def drop(self, *names: str) -> "SplitRows":
+        """Remove the named columns."""
+        return self._each(lambda rows: rows.drop(*names))
+
+    def _each(self, step: Callable[[DataFrame], DataFrame]) -> "SplitRows":
+        hot = None if self.hot is None else step(self.hot)
+        return SplitRows(self.keys, step(self.ordinary), hot)
+
+
+Rows = DataFrame | SplitRows
+
+
 def over_groups(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **functions: WindowFunction
+    df: Rows, keys: Sequence[str], order_by: Sequence[str], **functions: WindowFunction
 ) -> DataFrame:
     """Add a column per function, over the rows with equal `keys` in ascending `order_by`.
 
-    All columns of `df` are staged, so select those that are needed first.
+    Unless `df` is already split, all its columns are staged, so select those that are needed first.
     """
     ordinary, hot = split_hot_keys(df, keys)
     group = Window.partitionBy(*keys).orderBy(*order_by)
@@ -140,10 +172,27 @@ def over_groups(
     return plain.unionByName(over_slices(hot, keys, order_by, **functions))
 
 
-def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(df: Rows, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those, if any, of keys with more than a partition's share."""
+    if isinstance(df, SplitRows):
+        if df.keys != tuple(keys):
+            raise ValueError(f"the rows are split by {list(df.keys)}, not by {list(keys)}")
+        return df.ordinary, df.hot
     rows, count = stage_and_count(df)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _split(rows, keys, count)
+
+
+def shared_split(saved: DataFrame, keys: Sequence[str], count: int) -> SplitRows:
+    """Split `count` saved rows once for several windows.
+
+    Each window reads the hot rows twice to slice them, so they are staged apart from the others.
+    """
+    ordinary, hot = _split(saved, keys, count)
+    return SplitRows(tuple(keys), ordinary, None if hot is None else stage(hot))
+
+
+def _split(rows: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, DataFrame | None]:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot, hot_keys = stage_and_count(sizes.where(F.col("_rows") > max(count // partitions, 1)))
     if not hot_keys:

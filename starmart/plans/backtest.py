@@ -7,8 +7,9 @@ from starmart.functions.numbers import cents, money_total, total
 from starmart.model import INPUT_ORDER, MEASURE_COLUMNS, TIME
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import union_all, with_blank_rows
+from starmart.operators.windows import SplitRows
 from starmart.plans import card_activity
-from starmart.scratch import checkpoint, scratch_scope, stage
+from starmart.scratch import checkpoint, scratch_scope, stage, stage_and_count
 from starmart.session import concurrently
 from starmart.sources.parquet import write_parquet
 
@@ -30,9 +31,11 @@ def backtest(cleaned: DataFrame, alerts_path: str) -> DataFrame:
     such alert is `preventable_amt`.
     """
     needed = ["trans_num", "cc_num", "merchant", TIME, *MEASURE_COLUMNS, *INPUT_ORDER]
-    rows = stage(cleaned.select(needed))
-    alerts = write_parquet(raise_alerts(rows), alerts_path)
-    frauds = rows.where("is_fraud = 1")
+    rows, by_card = card_activity.stage_by_card(cleaned.select(needed))
+    alerts = write_parquet(raise_alerts(rows, by_card), alerts_path)
+    frauds, fraud_count = stage_and_count(
+        rows.where("is_fraud = 1").select("trans_num", "cc_num", TIME, "amt")
+    )
     entries = union_all([alerts.withColumn("alert", F.lit(1)), _caught(frauds, alerts)])
     hits, misses = F.expr("count_if(is_fraud = 1)"), F.expr("count_if(is_fraud = 0)")
     return checkpoint(
@@ -43,18 +46,22 @@ def backtest(cleaned: DataFrame, alerts_path: str) -> DataFrame:
             hits.alias("true_alerts"),
             misses.alias("false_alerts"),
             F.try_divide(hits, hits + misses).alias("alert_precision"),
-            F.try_divide(hits, F.lit(frauds.count())).alias("fraud_recall"),
+            F.try_divide(hits, F.lit(fraud_count)).alias("fraud_recall"),
             F.count("episode_no").alias("episodes_caught"),
             money_total("later_amt").alias("preventable_amt"),
         )
     )
 
 
-def raise_alerts(rows: DataFrame) -> DataFrame:
-    """One row per `rule` and alerted transaction, with the label, which the rules do not see."""
+def raise_alerts(rows: DataFrame, by_card: SplitRows | None = None) -> DataFrame:
+    """One row per `rule` and alerted transaction, with the label, which the rules do not see.
+
+    Given the same rows split `by_card`, the rules share that split instead of each making its own.
+    """
+    unlabelled = (by_card or rows).drop("is_fraud")
 
     def alerts_of(name: str) -> DataFrame:
-        return RULES[name](rows.drop("is_fraud")).select("trans_num", F.lit(name).alias("rule"))
+        return RULES[name](unlabelled).select("trans_num", F.lit(name).alias("rule"))
 
     raised = union_all(concurrently(rows.sparkSession, alerts_of, RULES))
     rules = raised.groupBy("trans_num").agg(F.collect_set("rule").alias("rules"))

@@ -6,7 +6,7 @@ Rows without a card or a time take no part, and equal times are in input order.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import all_present, named
@@ -22,9 +22,12 @@ from starmart.operators.windows import (
     GroupSum,
     Previous,
     RowNumber,
+    Rows,
     RunningMax,
     RunningSum,
+    SplitRows,
     over_groups,
+    shared_split,
 )
 from starmart.scratch import checkpoint, stage
 
@@ -32,7 +35,14 @@ _TIME_ORDER = (TIME, *INPUT_ORDER)
 _HOUR, _DAY = timedelta(hours=1), timedelta(hours=24)
 
 
-def velocity(cleaned: DataFrame) -> DataFrame:
+def stage_by_card(cleaned: DataFrame) -> tuple[DataFrame, SplitRows]:
+    """Stage all rows, and split those on a card once for any number of the rules below."""
+    written, uses = Observation(), F.count_if(_is_card_use()).alias("uses")
+    rows = stage(cleaned.observe(written, uses))
+    return rows, shared_split(_on_a_card(rows), ["cc_num"], written.get["uses"])
+
+
+def velocity(cleaned: Rows) -> DataFrame:
     """Each transaction's card activity in the hour and the day up to and including its time."""
     amount = F.coalesce(cents("amt"), F.lit(0)).alias("amt")
     activity = trailing_sums(
@@ -47,7 +57,7 @@ def velocity(cleaned: DataFrame) -> DataFrame:
 
 
 def impossible_travel(
-    cleaned: DataFrame, min_km: float = 100, max_km_per_hour: float = 900
+    cleaned: Rows, min_km: float = 100, max_km_per_hour: float = 900
 ) -> DataFrame:
     """Uses of a card too far from its previous use for the time between them."""
     rows = _on_a_card(cleaned).where(on_globe("merch_lat", "merch_long"))
@@ -67,7 +77,7 @@ def impossible_travel(
     ).where(f"distance_km >= {min_km} AND distance_km * 3600 > {max_km_per_hour} * gap_seconds")
 
 
-def repeat_charges(cleaned: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
+def repeat_charges(cleaned: Rows, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Charges that closely follow one of the same amount, on the same card at the same merchant."""
     rows = _on_a_card(cleaned).where(F.expr("merchant IS NOT NULL AND amt > 0") & is_finite("amt"))
     neighbours = over_groups(
@@ -182,8 +192,12 @@ def charges_after_fraud(
     )
 
 
-def _on_a_card(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where(all_present("cc_num", TIME))
+def _on_a_card(cleaned: Rows) -> Rows:
+    return cleaned.where(_is_card_use())
+
+
+def _is_card_use() -> Column:
+    return all_present("cc_num", TIME)
 
 
 def _span() -> list[Column]:
