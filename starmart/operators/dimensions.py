@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
@@ -70,3 +70,12 @@ def days_of_years(span: DataFrame) -> DataFrame:
 def calendar(df: DataFrame, column: str) -> DataFrame:
     """The calendar over the whole years that a column spans, idle days and years included."""
     return days_of_years(year_span(df, column)).withColumns(dates.calendar_attributes("full_date"))
+
+
+def calendar_between(
+    spark: SparkSession, first_year: int | None, last_year: int | None
+) -> DataFrame:
+    """The `calendar` of rows whose `year_span` is known, so that they need not be read for it."""
+    new_years = [dates.first_day_of(F.lit(year)) for year in (first_year, last_year)]
+    ends = spark.range(1, numPartitions=1).select(F.explode(F.array(*new_years)).alias("day"))
+    return calendar(ends, "day")

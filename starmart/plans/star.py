@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import storage
 from starmart.errors import ReconciliationError
 from starmart.functions.columns import named
-from starmart.functions.dates import date_key, time_of_day
+from starmart.functions.dates import date_key, time_of_day, year_of_key
 from starmart.functions.numbers import cents, money_total, total
 from starmart.model import (
     CUSTOMERS,
@@ -21,7 +21,7 @@ from starmart.model import (
     TRANSACTIONS_TABLE,
     Star,
 )
-from starmart.operators.dimensions import Dimension, calendar
+from starmart.operators.dimensions import Dimension, calendar, calendar_between
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import later_copies
 from starmart.operators.reshape import select_columns, union_all
@@ -34,7 +34,7 @@ from starmart.sources.csv_files import (
     read_written_csv,
     write_csv,
 )
-from starmart.sources.parquet import read_parquet
+from starmart.sources.parquet import read_parquet, write_parquet
 
 FACT_COLUMNS = ("trans_num", *TRANSACTIONS_TABLE.foreign_keys, "trans_time", *MEASURE_COLUMNS)
 FACT_INPUTS = ("trans_num", TIME, *CUSTOMERS.keys, *MERCHANTS.keys, *MEASURE_COLUMNS)
@@ -71,17 +71,21 @@ def fact_table(cleaned: DataFrame, customer: DataFrame, merchant: DataFrame) ->
     return select_columns(split_time(keyed), FACT_COLUMNS)
 
 
-def build_star(cleaned: DataFrame, customers: Dimension = CUSTOMERS) -> Star:
+def build_star(
+    cleaned: DataFrame, customers: Dimension = CUSTOMERS, folder: str | None = None
+) -> Star:
     """Build all four tables. `cleaned` is read several times, so it should be a saved table.
 
-    The dimensions are staged: knowing their true size, Spark leaves the transactions unshuffled
-    for as long as a dimension is small enough to broadcast.
+    Customers and merchants are saved in `folder`, or else staged: knowing their true size, Spark
+    leaves the transactions unshuffled for as long as a dimension is small enough to broadcast.
     """
-    customer, merchant = concurrently(
-        cleaned.sparkSession,
-        lambda dimension: stage(dimension.build(cleaned, INPUT_ORDER)),
-        [customers, MERCHANTS],
-    )
+    dimensions = {"customer": customers, "merchant": MERCHANTS}
+
+    def saved(name: str) -> DataFrame:
+        members = dimensions[name].build(cleaned, INPUT_ORDER)
+        return write_parquet(members, f"{folder}/{name}") if folder else stage(members)
+
+    customer, merchant = concurrently(cleaned.sparkSession, saved, dimensions)
     return Star(
         calendar(cleaned, TIME), customer, merchant, fact_table(cleaned, customer, merchant)
     )
@@ -95,10 +99,17 @@ def build_bare_star(cleaned: DataFrame) -> Star:
 
 @scratch_scope()
 def save_star(cleaned: DataFrame, output_path: str) -> None:
-    """Build the star, and save it as four Parquet folders in place of any earlier ones."""
-    spark, tables = cleaned.sparkSession, build_star(cleaned)._asdict()
+    """Build the star, and save it as four Parquet folders in place of any earlier ones.
+
+    The calendar's years are noted while the transactions are written, which spares it a scan.
+    """
+    spark, span = cleaned.sparkSession, Observation()
+    first, last = year_of_key(F.min("date_id")), year_of_key(F.max("date_id"))
     with storage.replacing(spark, output_path) as draft:
-        concurrently(spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
+        facts = build_star(cleaned, folder=draft).transactions
+        facts = facts.observe(span, first.alias("first_year"), last.alias("last_year"))
+        facts.write.parquet(f"{draft}/transactions")
+        calendar_between(spark, **span.get).write.parquet(f"{draft}/date")
 
 
 @scratch_scope()

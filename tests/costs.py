@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 
 class Stage(NamedTuple):
-    """The rows that a stage read from files, and the bytes that it shuffled."""
+    """The rows that a stage read from files, and those that it wrote to tables."""
 
     rows_read: int
-    bytes_shuffled: int
+    rows_written: int
 
 
 @contextmanager
@@ -28,4 +28,4 @@ def stages_run(spark):
         # Spark soon forgets a stage that it skipped.
         if tracker.getStageInfo(number):
             stage = core.statusStore().lastStageAttempt(number)
-            stages.append(Stage(stage.inputRecords(), stage.shuffleWriteBytes()))
+            stages.append(Stage(stage.inputRecords(), stage.outputRecords()))

@@ -8,14 +8,16 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import TIME
+from starmart.model import TIME, Star
 from starmart.operators import windows
-from starmart.plans import backtest, card_activity
+from starmart.plans import backtest, card_activity, star
 from starmart.queries import all_sql
 from starmart.queries.dataset import Dataset
+from starmart.scratch import stage
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.costs import stages_run
+from tests.faults import Stopped, stop_after_commit
 
 ROWS, START = 2000, datetime(2020, 3, 7, 12)
 
@@ -42,7 +44,7 @@ def history(spark, tmp_path_factory):
 
 
 def _full_scans(stages):
-    return sum(stage.rows_read // ROWS for stage in stages)
+    return sum(one.rows_read // ROWS for one in stages)
 
 
 def test_the_rules_of_a_backtest_share_their_passes(spark, history, tmp_path):
@@ -93,3 +95,49 @@ def test_a_split_serves_only_windows_over_its_own_keys(spark):
     split = windows.shared_split(spark.range(9).withColumn("card", F.lit(1)), ["id"], 9)
     with pytest.raises(ValueError, match="split by"):
         windows.over_groups(split, ["card"], ["id"], n=windows.RowNumber())
+
+
+def test_a_star_is_saved_without_a_scan_for_its_calendar_or_a_copy(spark, history, tmp_path):
+    cleaned, path = stage(history.cleaned()), str(tmp_path / "star")
+    with stages_run(spark) as stages:
+        star.save_star(cleaned, path)
+    # Customers, merchants and transactions.
+    assert _full_scans(stages) == 3
+    saved = sum(table.count() for table in star.read_build(spark, path))
+    assert sum(one.rows_written for one in stages) == saved
+
+
+ODD_TIMES = {
+    "no rows": ([], 0),
+    "no times": ([("t1", None), (None, None)], 0),
+    "late copies": (
+        [("t1", START), ("t1", datetime(2030, 1, 1)), (None, None), (None, datetime(1999, 1, 1))],
+        366,
+    ),
+    "an idle year": ([("t1", datetime(2019, 1, 1)), ("t2", datetime(2021, 12, 31, 23, 59))], 1096),
+}
+
+
+def _history_at(spark, folder, times):
+    rows = [{"row_no": n, "trans_num": key, TIME: time} for n, (key, time) in enumerate(times)]
+    return Dataset(spark, write_tables(folder, {"txn_train": rows}))
+
+
+@pytest.mark.parametrize("times, days", ODD_TIMES.values(), ids=ODD_TIMES)
+def test_a_saved_star_equals_the_built_one(spark, tmp_path, times, days):
+    cleaned, path = _history_at(spark, tmp_path, times).cleaned(), str(tmp_path / "star")
+    star.save_star(cleaned, path)
+    saved = star.read_build(spark, path)
+    assert saved.date.count() == days
+    for table, built in zip(saved, star.build_star(cleaned)):
+        assert table.dtypes == built.dtypes
+        assert_rows(table, rows_of(built))
+
+
+def test_a_stopped_save_leaves_the_earlier_star(spark, history, tmp_path):
+    path = str(tmp_path / "star")
+    star.save_star(history.cleaned().where("_row < 3"), path)
+    with pytest.raises(Stopped), stop_after_commit("/merchant$"):
+        star.save_star(history.cleaned(), path)
+    assert [table.count() for table in star.read_build(spark, path)] == [366, 3, 3, 3]
+    assert {one.name for one in tmp_path.rglob("*") if one.is_dir()} == {"star", *Star._fields}
