@@ -1,6 +1,6 @@
 """Comparing two builds of the star, whose ids need not mean the same."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import all_of, names_where
@@ -37,22 +37,25 @@ def differences(old: Star, new: Star) -> DataFrame:
 
 
 def _with_meaning(star: Star, name: str) -> DataFrame:
-    """Each row's `stored` values, and its `meaning`, in which natural keys stand for the ids."""
+    """Each row's `stored` values, and beside them the natural keys that its ids stand for."""
     rows = nan_to_null(getattr(star, name))
     columns = rows.columns
     if name == "transactions":
         members = {table: _NATURAL_KEYS[table] for table in ("customer", "merchant")}
         rows = with_dimensions(rows, star, **members)
-    meaning = [F.struct(*_ID_MEANINGS.get(column, [column])).alias(column) for column in columns]
-    return rows.select(F.struct(*columns).alias("stored"), F.struct(*meaning).alias("meaning"))
+    meanings = [key for column in columns for key in _ID_MEANINGS.get(column, [])]
+    return rows.select(F.struct(*columns).alias("stored"), *meanings)
+
+
+def _differs_in_meaning(column: str) -> Column:
+    names = _ID_MEANINGS.get(column, [f"stored.{column}"])
+    return ~all_of(F.equal_null(f"old.{name}", f"new.{name}") for name in names)
 
 
 def _compare(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     keys, columns = _NATURAL_KEYS[name], old.schema["stored"].dataType.names
     same_key = all_of(F.equal_null(f"old.stored.{key}", f"new.stored.{key}") for key in keys)
-    changed = names_where(
-        {c: ~F.equal_null(f"old.meaning.{c}", f"new.meaning.{c}") for c in columns}
-    )
+    changed = names_where({column: _differs_in_meaning(column) for column in columns})
     change_type = (
         F.when(F.isnull("old.stored"), "added")
         .when(F.isnull("new.stored"), "removed")
