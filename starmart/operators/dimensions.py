@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
@@ -53,9 +53,12 @@ class Dimension:
 
 def year_span(df: DataFrame, column: str) -> DataFrame:
     """One row with the `first_year` and `last_year` of a date or timestamp column."""
-    return df.agg(
-        F.year(F.min(column)).alias("first_year"), F.year(F.max(column)).alias("last_year")
-    )
+    return df.agg(*outer_years(column))
+
+
+def outer_years(column: str) -> list[Column]:
+    """The two aggregates of a `year_span`."""
+    return [F.year(F.min(column)).alias("first_year"), F.year(F.max(column)).alias("last_year")]
 
 
 def days_of_years(span: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """The whole job: from raw history files to a published, validated warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ReconciliationError
 from starmart.model import CUSTOMERS, INPUT_ORDER, MERCHANTS, TIME, Star
-from starmart.operators.dimensions import calendar
+from starmart.operators.dimensions import calendar_between, outer_years
 from starmart.operators.reshape import union_all
 from starmart.plans.cleaning import CsvOptions, clean, read_history
 from starmart.plans.star import fact_table
-from starmart.plans.warehouse import Warehouse, load_release
+from starmart.plans.warehouse import Load, Warehouse, load_release
 from starmart.scratch import scratch_scope
 from starmart.session import concurrently
-from starmart.sources.parquet import write_once
+from starmart.sources.parquet import write_once_and_measure
 from starmart.sources.tables import commits, committing
 
 
@@ -31,14 +31,17 @@ def rebuild_warehouse(
     releases = commits(spark, root)
     if not releases or releases[-1].label != build:
         stages = f"{root}/builds/{build}"
-        cleaned = write_once(
-            spark, f"{stages}/cleaned", lambda: clean(read_history(spark, input_paths, csv))
+        cleaned, figures = write_once_and_measure(
+            spark,
+            f"{stages}/cleaned",
+            lambda: clean(read_history(spark, input_paths, csv)),
+            _row_count(),
+            *outer_years(TIME),
         )
-        star = _saved_star(cleaned, stages)
+        star, sizes = _saved_star(cleaned, figures, stages)
         with committing(spark, root, build) as draft:
-            release = Warehouse(spark, draft)
-            load_release(star, release, from_build=True)
-            _check_nothing_lost(cleaned, release)
+            facts = load_release(star, Warehouse(spark, draft), from_build=True, sizes=sizes)
+            _check_nothing_lost(figures["rows"], facts)
     return Warehouse.open(spark, root)
 
 
@@ -70,25 +73,35 @@ def _fingerprint(spark: SparkSession, paths: Sequence[str], csv: CsvOptions) ->
     return files.select(F.hex(F.xxhash64(F.bit_xor("state"), F.lit(repr(csv))))).first()[0]
 
 
-def _saved_star(cleaned: DataFrame, stages: str) -> Star:
-    spark = cleaned.sparkSession
+def _saved_star(
+    cleaned: DataFrame, years: Mapping[str, int | None], stages: str
+) -> tuple[Star, dict[str, int]]:
+    """The four saved tables, and the number of rows in each."""
+    spark, sizes = cleaned.sparkSession, {}
+
+    def saved(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table, figures = write_once_and_measure(spark, f"{stages}/{name}", build, _row_count())
+        sizes[name] = figures["rows"]
+        return table
+
     builders = {
-        "date": lambda: calendar(cleaned, TIME),
+        "date": lambda: calendar_between(spark, years["first_year"], years["last_year"]),
         "customer": lambda: CUSTOMERS.build(cleaned, INPUT_ORDER),
         "merchant": lambda: MERCHANTS.build(cleaned, INPUT_ORDER),
     }
     date, customer, merchant = concurrently(
-        spark, lambda name: write_once(spark, f"{stages}/{name}", builders[name]), builders
-    )
-    transactions = write_once(
-        spark, f"{stages}/transactions", lambda: fact_table(cleaned, customer, merchant)
+        spark, lambda name: saved(name, builders[name]), builders
     )
-    return Star(date, customer, merchant, transactions)
+    transactions = saved("transactions", lambda: fact_table(cleaned, customer, merchant))
+    return Star(date, customer, merchant, transactions), sizes
+
+
+def _row_count() -> Column:
+    return F.count("*").alias("rows")
 
 
-def _check_nothing_lost(cleaned: DataFrame, release: Warehouse) -> None:
-    tables = [release.table("transactions").read(), release.quarantine("transactions").read()]
-    expected, loaded, rejected = concurrently(release.spark, DataFrame.count, [cleaned, *tables])
+def _check_nothing_lost(expected: int, facts: Load) -> None:
+    _, loaded, rejected = facts
     if loaded + rejected != expected:
         raise ReconciliationError(
             f"{expected} cleaned transactions became {loaded} loaded and {rejected} rejected ones"

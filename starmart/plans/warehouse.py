@@ -5,7 +5,9 @@ publishes it with one rename, so readers never meet tables of two different load
 """
 
 import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,14 @@ class Warehouse:
         return database
 
 
+class Load(NamedTuple):
+    """A loaded table's rows, and how many were found in its files and in its quarantine."""
+
+    rows: DataFrame
+    loaded: int
+    rejected: int
+
+
 def load_warehouse(star: Star, root: str) -> Warehouse:
     """Publish an unchecked star as a new release, without the rows that break a rule."""
     spark = star.transactions.sparkSession
@@ -116,18 +126,28 @@ def load_warehouse(star: Star, root: str) -> Warehouse:
 
 
 @scratch_scope()
-def load_release(star: Star, release: Warehouse, *, from_build: bool = False) -> None:
+def load_release(
+    star: Star,
+    release: Warehouse,
+    *,
+    from_build: bool = False,
+    sizes: Mapping[str, int] | None = None,
+) -> Load:
     """Check every row, then write the faulty ones to quarantine and the others to their table.
 
     Identical rows count once, and differing rows with one key all fail. Dimensions go first, and a
     transaction fails with the member it points at. Raises `ReconciliationError` unless every row
     is either loaded or rejected. A star `from_build` is saved and has no repeated key, so it is
-    neither copied nor searched for repeats.
+    neither copied nor searched for repeats, nor counted if `sizes` gives the rows of each table.
+    Returns the load of the transactions.
     """
 
-    def load(spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    def load(spec: TableSpec, parents: dict[str, DataFrame]) -> Load:
         rows = constraints.align(getattr(star, spec.name), spec)
-        rows, given = (rows, rows.count()) if from_build else stage_and_count(rows.distinct())
+        if from_build:
+            given = sizes[spec.name] if sizes else rows.count()
+        else:
+            rows, given = stage_and_count(rows.distinct())
         marked = constraints.mark_bad_values(rows, spec)
         if not from_build:
             marked = constraints.mark_shared_keys(marked, spec)
@@ -137,12 +157,16 @@ def load_release(star: Star, release: Warehouse, *, from_build: bool = False) ->
         bad_keys = rejected.select(spec.key).distinct()
         sound = unmatched(rows, bad_keys, [spec.key], match_nulls=True)
         loaded = release.table(spec.name).replace(constraints.convert(sound, spec))
-        if (written := loaded.select().union(rejected.select()).count()) != given:
+        outcomes = union_all([loaded.select(), rejected.select("fault")])
+        written, kept_out = outcomes.agg(F.count("*"), F.count("fault")).first()
+        if written != given:
             raise ReconciliationError(f"{given} distinct rows of {spec.name} became {written}")
-        return loaded
+        return Load(loaded, written - kept_out, kept_out)
 
-    loaded = concurrently(release.spark, lambda spec: (spec.name, load(spec, {})), DIMENSION_TABLES)
-    load(TRANSACTIONS_TABLE, dict(loaded))
+    members = concurrently(
+        release.spark, lambda spec: (spec.name, load(spec, {}).rows), DIMENSION_TABLES
+    )
+    return load(TRANSACTIONS_TABLE, dict(members))
 
 
 def rejection_impact(release: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart import storage
 
@@ -28,3 +28,17 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     with storage.creating(spark, path) as draft:
         df.write.parquet(draft)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_once_and_measure(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], *figures: Column
+) -> tuple[DataFrame, dict]:
+    """Like `write_once`, and compute named aggregates of the rows while they are written.
+
+    Only a table that an earlier run finished has to be read for them.
+    """
+    if storage.exists(spark, path):
+        rows = write_once(spark, path, build)
+        return rows, rows.agg(*figures).first().asDict()
+    written = Observation()
+    return write_once(spark, path, lambda: build().observe(written, *figures)), written.get

@@ -8,16 +8,17 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.errors import ReconciliationError
 from starmart.model import TIME, Star
 from starmart.operators import windows
-from starmart.plans import backtest, card_activity, star
+from starmart.plans import backtest, card_activity, rebuild, star, warehouse
 from starmart.queries import all_sql
 from starmart.queries.dataset import Dataset
 from starmart.scratch import stage
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.costs import stages_run
-from tests.faults import Stopped, stop_after_commit
+from tests.faults import Stopped, losing_shuffles, stop_after_commit
 
 ROWS, START = 2000, datetime(2020, 3, 7, 12)
 
@@ -141,3 +142,49 @@ def test_a_stopped_save_leaves_the_earlier_star(spark, history, tmp_path):
         star.save_star(history.cleaned(), path)
     assert [table.count() for table in star.read_build(spark, path)] == [366, 3, 3, 3]
     assert {one.name for one in tmp_path.rglob("*") if one.is_dir()} == {"star", *Star._fields}
+
+
+def test_a_rebuild_counts_and_dates_its_stages_as_it_writes_them(spark, history, tmp_path):
+    with stages_run(spark) as stages:
+        release = rebuild.rebuild_warehouse(spark, history.history_paths(), str(tmp_path))
+    # One to clean, three to build, one to validate, two to sort, and one to count the result.
+    assert _full_scans(stages) == 8
+    totals = rebuild.control_totals(release)
+    assert_matches_sql(totals, all_sql()["rebuild_warehouse"], history.folder)
+
+
+@pytest.mark.parametrize("restarted", [False, True])
+@pytest.mark.parametrize("times, days", ODD_TIMES.values(), ids=ODD_TIMES)
+def test_a_rebuild_dates_and_accounts_for_odd_rows(spark, tmp_path, times, days, restarted):
+    paths, root = _history_at(spark, tmp_path, times).history_paths(), str(tmp_path / "warehouse")
+    if restarted:
+        with pytest.raises(Stopped), stop_after_commit("/cleaned$"):
+            rebuild.rebuild_warehouse(spark, paths, root)
+    release = rebuild.rebuild_warehouse(spark, paths, root)
+    assert release.table("date").read().count() == days
+    assert_rows(
+        release.quarantine("transactions").read().select("transaction_id", "fault"),
+        [(key, "not_null" if key else "primary_key") for key in dict(times)],
+    )
+
+
+@pytest.mark.parametrize("key, given", [("customer_id", 41), ("transaction_id", ROWS)])
+def test_a_restarted_rebuild_notices_rows_lost_in_the_load(
+    spark, history, tmp_path, monkeypatch, key, given
+):
+    with pytest.raises(Stopped), stop_after_commit("builds/.*/transactions$"):
+        rebuild.rebuild_warehouse(spark, history.history_paths(), str(tmp_path))
+    monkeypatch.setattr(
+        warehouse, "unmatched", lambda rows, _, on, **__: rows.limit(5) if key in on else rows
+    )
+    with pytest.raises(ReconciliationError, match=f"{given} distinct rows of .* became 5"):
+        rebuild.rebuild_warehouse(spark, history.history_paths(), str(tmp_path))
+
+
+def test_a_rebuild_counts_no_row_twice_while_shuffles_are_lost(
+    spark, awkward_dir, tmp_path, nothing_is_small
+):
+    paths = Dataset(spark, awkward_dir).history_paths()
+    with losing_shuffles(spark):
+        release = rebuild.rebuild_warehouse(spark, paths, str(tmp_path))
+    assert_matches_sql(rebuild.control_totals(release), all_sql()["rebuild_warehouse"], awkward_dir)
